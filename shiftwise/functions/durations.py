@@ -4,16 +4,46 @@ Two calculators exist.  The live one splits the stored ``Event_Duration`` by
 its overlap with the standard window of the start date; the legacy one derives
 both buckets from the start and end hours.  Both are pure projections, so a
 calculation over any number of rows needs no shuffle.
+
+The rules are expressed as ordered *steps*: each step adds one helper column
+that later steps reference by name.  Nesting the whole rule in one expression
+would repeat the overlap computation in every branch and grow the generated
+code past the JVM's method size limit; steps keep every expression small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.functions.columns import flag_is, hours_after_midnight, midnight, seconds_between
 from shiftwise.policy import DEFAULT_POLICY, Policy
 
+Steps = list[tuple[str, Column]]
+
+_BIG0 = F.lit(0).cast("bigint")
+_BIGNULL = F.lit(None).cast("bigint")
+
+# Names of the helper columns added by the steps.
+OVERLAP = "_sw_overlap"
+STD = "_sw_std"
+GRV = "_sw_grv"
+ADJ_STD = "_sw_adj_std"
+ADJ_GRV = "_sw_adj_grv"
+
+LEDGER_NAMES = ["std_bill_dur", "grav_bill_duration", "std_payroll_dur", "grav_payroll_dur"]
+
+
+def with_steps(df: DataFrame, steps: Steps) -> DataFrame:
+    """Add each step's column in order."""
+    for name, expr in steps:
+        df = df.withColumn(name, expr)
+    return df
+
+
+def drop_helpers(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_sw_")])
+
 
 def standard_overlap(policy: Policy = DEFAULT_POLICY) -> Column:
     """Signed seconds from max(start, window start) to min(end, window end).
@@ -30,44 +60,33 @@ def standard_overlap(policy: Policy = DEFAULT_POLICY) -> Column:
     return F.when(start.isNotNull() & end.isNotNull(), overlap)
 
 
-def live_buckets(policy: Policy = DEFAULT_POLICY) -> tuple[Column, Column]:
-    """(standard, graveyard) seconds of the live calculator.
+def live_bucket_steps(policy: Policy = DEFAULT_POLICY) -> Steps:
+    """(standard, graveyard) seconds of the live calculator into STD / GRV.
 
     First match wins: NULL duration -> (0, NULL); no overlap -> (0, d);
     a one-second remainder moves to standard -> (d, 0); else (o, d - o).
     The two always add up to the duration when it is known.
     """
-    d = F.col("Event_Duration")
-    o = standard_overlap(policy)
-    std = (
-        F.when(d.isNull(), F.lit(0).cast("bigint"))
-        .when(o < 0, F.lit(0).cast("bigint"))
-        .when(d - o == 1, d)
-        .otherwise(o)
-    )
-    grv = (
-        F.when(d.isNull(), F.lit(None).cast("bigint"))
-        .when(o < 0, d)
-        .when(d - o == 1, F.lit(0).cast("bigint"))
-        .otherwise(d - o)
-    )
-    return std, grv
+    d, o = F.col("Event_Duration"), F.col(OVERLAP)
+    std = F.when(d.isNull() | (o < 0), _BIG0).when(d - o == 1, d).otherwise(o)
+    grv = F.when(d.isNull(), _BIGNULL).when(o < 0, d).when(d - o == 1, _BIG0).otherwise(d - o)
+    return [(OVERLAP, standard_overlap(policy)), (STD, std), (GRV, grv)]
 
 
-def _adjusted(bucket: Column, adj_type: int) -> Column:
-    adj = F.col("Adjustment")
-    moved = F.when(bucket > 0, bucket + adj).otherwise(bucket - adj)
-    return F.when(F.col("Adj_Type") == adj_type, moved).otherwise(bucket)
+def _adjusted(bucket: str, adj_type: int) -> Column:
+    b, adj = F.col(bucket), F.col("Adjustment")
+    moved = F.when(b > 0, b + adj).otherwise(b - adj)
+    return F.when(F.col("Adj_Type") == adj_type, moved).otherwise(b)
 
 
-def adjusted_buckets(std: Column, grv: Column) -> tuple[Column, Column]:
+def adjustment_steps() -> Steps:
     """Apply ``Adjustment`` to the bucket named by ``Adj_Type`` (0 standard,
     1 graveyard): b + a when b > 0, else b - a.  No floor at zero; other
     types change nothing; a NULL adjustment makes the named bucket NULL."""
-    return _adjusted(std, 0), _adjusted(grv, 1)
+    return [(ADJ_STD, _adjusted(STD, 0)), (ADJ_GRV, _adjusted(GRV, 1))]
 
 
-def live_ledgers(adj_std: Column, adj_grv: Column) -> dict[str, Column]:
+def live_ledger_steps() -> Steps:
     """Signed billing and payroll seconds of the live calculator.
 
     A ledger is its adjusted bucket when the flag upper-cases to 'TRUE' and
@@ -80,25 +99,39 @@ def live_ledgers(adj_std: Column, adj_grv: Column) -> dict[str, Column]:
     pay_ok = bill_ok & F.col("Payable").isNotNull()
     bill_sign = F.when(flag_is("Billable", "TRUE"), F.lit(1)).otherwise(F.lit(-1))
     pay_sign = F.when(flag_is("Payable", "TRUE"), F.lit(1)).otherwise(F.lit(-1))
-    return {
-        "std_bill_dur": F.when(bill_ok, adj_std * bill_sign),
-        "grav_bill_duration": F.when(bill_ok, adj_grv * bill_sign),
-        "std_payroll_dur": F.when(pay_ok, adj_std * pay_sign),
-        "grav_payroll_dur": F.when(pay_ok, adj_grv * pay_sign),
-    }
+    a_std, a_grv = F.col(ADJ_STD), F.col(ADJ_GRV)
+    return [
+        ("_sw_std_bill", F.when(bill_ok, a_std * bill_sign)),
+        ("_sw_grav_bill", F.when(bill_ok, a_grv * bill_sign)),
+        ("_sw_std_pay", F.when(pay_ok, a_std * pay_sign)),
+        ("_sw_grav_pay", F.when(pay_ok, a_grv * pay_sign)),
+    ]
+
+
+def live_steps(policy: Policy = DEFAULT_POLICY) -> Steps:
+    """Every step of the live calculator."""
+    return live_bucket_steps(policy) + adjustment_steps() + live_ledger_steps()
+
+
+# The six calculator outputs and the helper column that holds each.
+CALCULATOR_OUTPUTS = {
+    "std_hours_duration": STD,
+    "graveyard_duration": GRV,
+    "std_bill_dur": "_sw_std_bill",
+    "grav_bill_duration": "_sw_grav_bill",
+    "std_payroll_dur": "_sw_std_pay",
+    "grav_payroll_dur": "_sw_grav_pay",
+}
 
 
-def live_calculation(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
-    """All six calculator outputs: buckets before adjustment, ledgers after."""
-    std, grv = live_buckets(policy)
-    adj_std, adj_grv = adjusted_buckets(std, grv)
-    out = {"std_hours_duration": std, "graveyard_duration": grv}
-    out.update(live_ledgers(adj_std, adj_grv))
-    return out
+def _valid(v: Column, policy: Policy) -> Column:
+    return F.when(F.col("UpdatedAt").isNull(), _BIGNULL).when(
+        v.between(0, policy.legacy_max_seconds), v
+    ).otherwise(_BIG0)
 
 
-def legacy_buckets(policy: Policy = DEFAULT_POLICY) -> tuple[Column, Column]:
-    """(standard, graveyard) seconds of the legacy calculator.
+def legacy_bucket_steps(policy: Policy = DEFAULT_POLICY) -> Steps:
+    """(standard, graveyard) seconds of the legacy calculator into STD / GRV.
 
     Start C and end U are *day* when their hour is within the standard
     window, *night* otherwise; Dc and Du are their midnights.  The four
@@ -107,17 +140,14 @@ def legacy_buckets(policy: Policy = DEFAULT_POLICY) -> tuple[Column, Column]:
     """
     c, u = F.col("CreatedAt"), F.col("UpdatedAt")
     lo, hi = policy.standard_start_hour, policy.standard_end_hour
-    dc, du = midnight(c), midnight(u)
-    c_day = F.hour(c).between(lo, hi - 1)
-    u_day = F.hour(u).between(lo, hi - 1)
+    c_day, u_day = F.col("_sw_c_day"), F.col("_sw_u_day")
     dc_lo, dc_hi = hours_after_midnight(c, lo), hours_after_midnight(c, hi)
     du_lo, du_hi = hours_after_midnight(u, lo), hours_after_midnight(u, hi)
-
     std = (
         F.when(c_day & u_day, seconds_between(c, u))
         .when(c_day, seconds_between(c, du_hi))
         .when(u_day, seconds_between(dc_lo, u))
-        .otherwise(seconds_between(dc, du))
+        .otherwise(seconds_between(midnight(c), midnight(u)))
     )
     grv = (
         F.when(c_day & u_day, seconds_between(dc_hi, du_lo))
@@ -125,37 +155,37 @@ def legacy_buckets(policy: Policy = DEFAULT_POLICY) -> tuple[Column, Column]:
         .when(u_day, seconds_between(c, du_hi))
         .otherwise(seconds_between(c, u))
     )
-
-    def valid(v: Column) -> Column:
-        return F.when(u.isNull(), F.lit(None).cast("bigint")).when(
-            v.between(0, policy.legacy_max_seconds), v
-        ).otherwise(F.lit(0).cast("bigint"))
-
-    return valid(std), valid(grv)
-
-
-def _legacy_ledger(bucket: Column, flag: str, adj_type: int) -> Column:
-    signed = F.when(flag_is(flag, "FALSE"), -bucket).otherwise(bucket)
+    return [
+        ("_sw_c_day", F.hour(c).between(lo, hi - 1)),
+        ("_sw_u_day", F.hour(u).between(lo, hi - 1)),
+        ("_sw_raw_std", std),
+        ("_sw_raw_grv", grv),
+        (STD, _valid(F.col("_sw_raw_std"), policy)),
+        (GRV, _valid(F.col("_sw_raw_grv"), policy)),
+    ]
+
+
+def _legacy_ledger(bucket: str, flag: str, adj_type: int) -> Column:
+    b = F.col(bucket)
+    signed = F.when(flag_is(flag, "FALSE"), -b).otherwise(b)
     adj = F.col("Adjustment")
     moved = F.when(signed < 0, signed - adj).otherwise(signed + adj)
     return F.when(F.col("Adj_Type") == adj_type, moved).otherwise(signed)
 
 
-def legacy_ledgers(std: Column, grv: Column) -> dict[str, Column]:
+def legacy_ledger_steps() -> Steps:
     """Signed ledgers of the legacy calculator: the bucket is negated only
     when its flag upper-cases to 'FALSE' (NULL flags keep the sign), then the
-    adjustment is added away from zero to the ledger named by ``Adj_Type``."""
-    return {
-        "std_bill_dur": _legacy_ledger(std, "Billable", 0),
-        "grav_bill_duration": _legacy_ledger(grv, "Billable", 1),
-        "std_payroll_dur": _legacy_ledger(std, "Payable", 0),
-        "grav_payroll_dur": _legacy_ledger(grv, "Payable", 1),
-    }
-
-
-def legacy_calculation(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
-    """All six outputs of the legacy calculator."""
-    std, grv = legacy_buckets(policy)
-    out = {"std_hours_duration": std, "graveyard_duration": grv}
-    out.update(legacy_ledgers(std, grv))
-    return out
+    adjustment is added away from zero to the ledger named by ``Adj_Type``
+    (a NULL adjustment makes that ledger NULL)."""
+    return [
+        ("_sw_std_bill", _legacy_ledger(STD, "Billable", 0)),
+        ("_sw_grav_bill", _legacy_ledger(GRV, "Billable", 1)),
+        ("_sw_std_pay", _legacy_ledger(STD, "Payable", 0)),
+        ("_sw_grav_pay", _legacy_ledger(GRV, "Payable", 1)),
+    ]
+
+
+def legacy_steps(policy: Policy = DEFAULT_POLICY) -> Steps:
+    """Every step of the legacy calculator."""
+    return legacy_bucket_steps(policy) + legacy_ledger_steps()

@@ -13,17 +13,23 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions.columns import add_seconds, date_literal, ntz_literal
 from shiftwise.functions.durations import (
-    adjusted_buckets,
-    legacy_buckets,
-    legacy_calculation,
-    legacy_ledgers,
-    live_buckets,
-    live_calculation,
-    live_ledgers,
+    ADJ_GRV,
+    ADJ_STD,
+    CALCULATOR_OUTPUTS,
+    GRV,
+    STD,
+    adjustment_steps,
+    drop_helpers,
+    legacy_bucket_steps,
+    legacy_steps,
+    live_bucket_steps,
+    live_steps,
+    with_steps,
 )
 from shiftwise.operators.breaks import run_date
 from shiftwise.operators.updates import update_where
 from shiftwise.policy import DEFAULT_POLICY, Policy
+from shiftwise.schema import LEDGER_COLUMNS
 
 _CLOSED = F.col("UpdatedAt").isNotNull()
 
@@ -62,22 +68,31 @@ def pending_events_legacy(ev: DataFrame, as_of, days: int = 2) -> DataFrame:
 
 def split_durations(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Standard and graveyard seconds of each closed event: rec_id, std_s, grave_s."""
-    std, grv = live_buckets(policy)
-    return ev.filter(_CLOSED).select("rec_id", std.alias("std_s"), grv.alias("grave_s"))
+    staged = with_steps(ev.filter(_CLOSED), live_bucket_steps(policy))
+    return staged.select("rec_id", F.col(STD).alias("std_s"), F.col(GRV).alias("grave_s"))
 
 
 def apply_adjustments(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Buckets after the adjustment of each closed event: rec_id, adj_std_s, adj_grave_s."""
-    std, grv = live_buckets(policy)
-    a_std, a_grv = adjusted_buckets(std, grv)
-    return ev.filter(_CLOSED).select("rec_id", a_std.alias("adj_std_s"), a_grv.alias("adj_grave_s"))
+    staged = with_steps(ev.filter(_CLOSED), live_bucket_steps(policy) + adjustment_steps())
+    return staged.select("rec_id", F.col(ADJ_STD).alias("adj_std_s"), F.col(ADJ_GRV).alias("adj_grave_s"))
+
+
+def _ledgers(staged: DataFrame) -> DataFrame:
+    return staged.select(
+        "rec_id", *[F.col(CALCULATOR_OUTPUTS[n]).alias(n) for n in LEDGER_COLUMNS]
+    )
 
 
 def billing_payroll(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Signed billing and payroll seconds of each closed event."""
-    std, grv = live_buckets(policy)
-    ledgers = live_ledgers(*adjusted_buckets(std, grv))
-    return ev.filter(_CLOSED).select("rec_id", *[v.alias(k) for k, v in ledgers.items()])
+    return _ledgers(with_steps(ev.filter(_CLOSED), live_steps(policy)))
+
+
+def _calculate(ev: DataFrame, cond: Column, steps) -> DataFrame:
+    staged = with_steps(ev, steps)
+    values = {out: F.col(helper) for out, helper in CALCULATOR_OUTPUTS.items()}
+    return drop_helpers(update_where(staged, cond, values))
 
 
 def calculate_durations(ev: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -87,7 +102,7 @@ def calculate_durations(ev: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -
     its buckets; the ledgers that depend on the missing input stay NULL
     (``calculation_report`` names the reason).
     """
-    return update_where(ev, pending_condition(as_of, policy), live_calculation(policy))
+    return _calculate(ev, pending_condition(as_of, policy), live_steps(policy))
 
 
 def calculation_report(ev: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -104,16 +119,15 @@ def calculation_report(ev: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) ->
 
 def split_durations_legacy(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Legacy standard and graveyard seconds of every event (NULL when open)."""
-    std, grv = legacy_buckets(policy)
-    return ev.select("rec_id", std.alias("std_s"), grv.alias("grave_s"))
+    staged = with_steps(ev, legacy_bucket_steps(policy))
+    return staged.select("rec_id", F.col(STD).alias("std_s"), F.col(GRV).alias("grave_s"))
 
 
 def billing_payroll_legacy(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Legacy signed ledgers of every event: sign first, then adjust."""
-    ledgers = legacy_ledgers(*legacy_buckets(policy))
-    return ev.select("rec_id", *[v.alias(k) for k, v in ledgers.items()])
+    return _ledgers(with_steps(ev, legacy_steps(policy)))
 
 
 def calculate_durations_legacy(ev: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The whole table with the legacy calculator applied to its scope."""
-    return update_where(ev, legacy_pending_condition(as_of), legacy_calculation(policy))
+    return _calculate(ev, legacy_pending_condition(as_of), legacy_steps(policy))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from shiftwise.operators import breaks, durations, employees, rollover, selection
+from shiftwise.operators import breaks, durations, employees, intervals, rollover, selection
 from shiftwise.plans import defaults
 from shiftwise.session import new_run_dir
 from shiftwise.sources import events as sources
@@ -215,3 +215,22 @@ def daily_verification(spark: SparkSession, data_dir: str, day=defaults.DAY,
     path = f"{out_dir}/day={day}"
     save_table(result, path)
     return read_table(spark, path, like=result)
+
+
+# Intervals ----------------------------------------------------------------------
+
+
+def overlapping_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.overlapping_events(events(spark, data_dir))
+
+
+def merge_work_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.merge_work_intervals(events(spark, data_dir))
+
+
+def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.hourly_staffing(events(spark, data_dir))
+
+
+def shift_length_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.shift_length_outliers(events(spark, data_dir))
