@@ -21,8 +21,14 @@ from shiftwise.policy import DEFAULT_POLICY, Policy
 
 Steps = list[tuple[str, Column]]
 
-_BIG0 = F.lit(0).cast("bigint")
-_BIGNULL = F.lit(None).cast("bigint")
+
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
+
+
+def _null() -> Column:
+    return F.lit(None).cast("bigint")
+
 
 # Names of the helper columns added by the steps.
 OVERLAP = "_sw_overlap"
@@ -31,7 +37,6 @@ GRV = "_sw_grv"
 ADJ_STD = "_sw_adj_std"
 ADJ_GRV = "_sw_adj_grv"
 
-LEDGER_NAMES = ["std_bill_dur", "grav_bill_duration", "std_payroll_dur", "grav_payroll_dur"]
 
 
 def with_steps(df: DataFrame, steps: Steps) -> DataFrame:
@@ -68,8 +73,8 @@ def live_bucket_steps(policy: Policy = DEFAULT_POLICY) -> Steps:
     The two always add up to the duration when it is known.
     """
     d, o = F.col("Event_Duration"), F.col(OVERLAP)
-    std = F.when(d.isNull() | (o < 0), _BIG0).when(d - o == 1, d).otherwise(o)
-    grv = F.when(d.isNull(), _BIGNULL).when(o < 0, d).when(d - o == 1, _BIG0).otherwise(d - o)
+    std = F.when(d.isNull() | (o < 0), _zero()).when(d - o == 1, d).otherwise(o)
+    grv = F.when(d.isNull(), _null()).when(o < 0, d).when(d - o == 1, _zero()).otherwise(d - o)
     return [(OVERLAP, standard_overlap(policy)), (STD, std), (GRV, grv)]
 
 
@@ -94,7 +99,7 @@ def live_ledger_steps() -> Steps:
     adjustment, leaves all four NULL; NULL ``Payable`` leaves payroll NULL;
     a NULL graveyard bucket leaves its two ledgers NULL.
     """
-    missing_adj = F.col("Adj_Type").isin(0, 1) & F.col("Adjustment").isNull()
+    missing_adj = F.coalesce(F.col("Adj_Type").isin(0, 1), F.lit(False)) & F.col("Adjustment").isNull()
     bill_ok = F.col("Billable").isNotNull() & ~missing_adj
     pay_ok = bill_ok & F.col("Payable").isNotNull()
     bill_sign = F.when(flag_is("Billable", "TRUE"), F.lit(1)).otherwise(F.lit(-1))
@@ -125,9 +130,9 @@ CALCULATOR_OUTPUTS = {
 
 
 def _valid(v: Column, policy: Policy) -> Column:
-    return F.when(F.col("UpdatedAt").isNull(), _BIGNULL).when(
+    return F.when(F.col("UpdatedAt").isNull(), _null()).when(
         v.between(0, policy.legacy_max_seconds), v
-    ).otherwise(_BIG0)
+    ).otherwise(_zero())
 
 
 def legacy_bucket_steps(policy: Policy = DEFAULT_POLICY) -> Steps:

@@ -28,11 +28,12 @@ from shiftwise.functions.columns import (
 from shiftwise.operators.updates import update_by_key
 from shiftwise.policy import DEFAULT_POLICY, Policy
 
-_DUR = F.coalesce(F.col("Event_Duration"), F.lit(0))
+def _dur() -> Column:
+    return F.coalesce(F.col("Event_Duration"), F.lit(0))
 
 
-def _sum_if(cond: Column, value: Column = _DUR) -> Column:
-    return F.sum(F.when(cond, value).otherwise(F.lit(0))).cast("bigint")
+def _sum_if(cond: Column) -> Column:
+    return F.sum(F.when(cond, _dur()).otherwise(F.lit(0))).cast("bigint")
 
 
 def tier_of(shift_s: Column, policy: Policy = DEFAULT_POLICY) -> Column:
@@ -252,7 +253,7 @@ def daily_break_totals(ev: DataFrame, first_day=None, last_day=None, since=None)
             F.min("emp_id").alias("emp_id"),
             F.min("rec_id").alias("break_id"),
             _sum_if(is_shift()).alias("shift_s"),
-            F.sum(_DUR).cast("bigint").alias("break_s"),
+            F.sum(_dur()).cast("bigint").alias("break_s"),
         )
     )
 

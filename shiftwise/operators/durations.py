@@ -31,7 +31,8 @@ from shiftwise.operators.updates import update_where
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.schema import LEDGER_COLUMNS
 
-_CLOSED = F.col("UpdatedAt").isNotNull()
+def _closed() -> Column:
+    return F.col("UpdatedAt").isNotNull()
 
 
 def pending_condition(as_of, policy: Policy = DEFAULT_POLICY) -> Column:
@@ -40,7 +41,7 @@ def pending_condition(as_of, policy: Policy = DEFAULT_POLICY) -> Column:
     start = F.col("CreatedAt")
     now = ntz_literal(as_of)
     return (
-        _CLOSED
+        _closed()
         & (start >= add_seconds(now, -policy.settle_max_hours * 3600))
         & (start < add_seconds(now, -policy.settle_min_hours * 3600))
         & (F.col("std_hours_duration").isNull() | F.col("graveyard_duration").isNull())
@@ -68,13 +69,13 @@ def pending_events_legacy(ev: DataFrame, as_of, days: int = 2) -> DataFrame:
 
 def split_durations(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Standard and graveyard seconds of each closed event: rec_id, std_s, grave_s."""
-    staged = with_steps(ev.filter(_CLOSED), live_bucket_steps(policy))
+    staged = with_steps(ev.filter(_closed()), live_bucket_steps(policy))
     return staged.select("rec_id", F.col(STD).alias("std_s"), F.col(GRV).alias("grave_s"))
 
 
 def apply_adjustments(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Buckets after the adjustment of each closed event: rec_id, adj_std_s, adj_grave_s."""
-    staged = with_steps(ev.filter(_CLOSED), live_bucket_steps(policy) + adjustment_steps())
+    staged = with_steps(ev.filter(_closed()), live_bucket_steps(policy) + adjustment_steps())
     return staged.select("rec_id", F.col(ADJ_STD).alias("adj_std_s"), F.col(ADJ_GRV).alias("adj_grave_s"))
 
 
@@ -86,7 +87,7 @@ def _ledgers(staged: DataFrame) -> DataFrame:
 
 def billing_payroll(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Signed billing and payroll seconds of each closed event."""
-    return _ledgers(with_steps(ev.filter(_CLOSED), live_steps(policy)))
+    return _ledgers(with_steps(ev.filter(_closed()), live_steps(policy)))
 
 
 def _calculate(ev: DataFrame, cond: Column, steps) -> DataFrame:

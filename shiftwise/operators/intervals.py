@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions.columns import add_seconds, emp_key, is_shift, seconds_between
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_seconds(c: str | Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a wall-clock time."""
-    return seconds_between(EPOCH, F.col(c) if isinstance(c, str) else c)
+    return seconds_between(_epoch(), F.col(c) if isinstance(c, str) else c)
 
 
 def from_epoch_seconds(c: Column) -> Column:
-    return add_seconds(EPOCH, c)
+    return add_seconds(_epoch(), c)
 
 
 def _prefix(marks: DataFrame, queries: DataFrame, values: dict[str, tuple[str, bool, str]],

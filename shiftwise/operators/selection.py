@@ -19,7 +19,9 @@ from shiftwise.functions.columns import (
 from shiftwise.operators.breaks import run_date
 from shiftwise.policy import DEFAULT_POLICY, Policy
 
-OPEN = F.col("UpdatedAt").isNull()
+
+def _open():
+    return F.col("UpdatedAt").isNull()
 
 
 def classify_events(ev: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def classify_events(ev: DataFrame) -> DataFrame:
 
 def open_events(ev: DataFrame) -> DataFrame:
     """Events still running: no end time and a known employee."""
-    return ev.filter(OPEN & F.col("emp_id").isNotNull())
+    return ev.filter(_open() & F.col("emp_id").isNotNull())
 
 
 def closed_on(ev: DataFrame, day) -> DataFrame:
@@ -54,7 +56,7 @@ def lookup_events(ev: DataFrame, ids: DataFrame) -> DataFrame:
 def open_employees(ev: DataFrame) -> DataFrame:
     """Employees with an open event and how many they have (NULL id included)."""
     return (
-        ev.filter(OPEN)
+        ev.filter(_open())
         .groupBy(emp_key().alias("emp_key"))
         .agg(F.min("emp_id").alias("emp_id"), F.count(F.lit(1)).alias("n_open"))
         .select("emp_id", "n_open")
@@ -96,7 +98,7 @@ def open_event_aging(ev: DataFrame, as_of) -> DataFrame:
     """How long each open event has run at ``as_of`` and how many midnights
     it has crossed (NULL employee included)."""
     now = ntz_literal(as_of)
-    return ev.filter(OPEN).select(
+    return ev.filter(_open()).select(
         "rec_id", "emp_id", "Event", "CreatedAt",
         seconds_between(F.col("CreatedAt"), now).alias("age_s"),
         F.date_diff(F.to_date(now), F.to_date("CreatedAt")).cast("int").alias("midnights"),
