@@ -31,6 +31,13 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return ev, emp
 
 
+def _snapshot(spark: SparkSession, ev: DataFrame, out_dir: str) -> DataFrame:
+    """Save ``ev`` once and read it back: every branch of a job then reads
+    the same rows, de-duplicated once, with filters pushed to the scan."""
+    save_events(ev, f"{out_dir}/snapshot")
+    return read_saved_events(spark, f"{out_dir}/snapshot")
+
+
 # Single steps ---------------------------------------------------------------
 
 
@@ -69,10 +76,7 @@ def daily_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: str,
     and lets a failed step restart from the previous one.  Pass
     ``take_snapshot=False`` when ``ev`` is already a saved, immutable table.
     """
-    snapshot = ev
-    if take_snapshot:
-        save_events(ev, f"{out_dir}/snapshot")
-        snapshot = read_saved_events(spark, f"{out_dir}/snapshot")
+    snapshot = _snapshot(spark, ev, out_dir) if take_snapshot else ev
     rolled = rollover_job(spark, snapshot, emp, f"{out_dir}/rollover", as_of, policy)
     adjusted = adjustment_job(spark, rolled, f"{out_dir}/adjustment", as_of, policy)
     return calculation_job(spark, adjusted, f"{out_dir}/calculation", as_of, policy)
@@ -113,13 +117,15 @@ def backfill_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: st
 def roll_over_shifts(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     """Midnight rollover of the folder's events at ``as_of``."""
     ev, emp = _inputs(spark, data_dir)
-    return rollover_job(spark, ev, emp, new_run_dir(spark, "roll_over_shifts"), as_of)
+    out = new_run_dir(spark, "roll_over_shifts")
+    return rollover_job(spark, _snapshot(spark, ev, out), emp, out, as_of)
 
 
 def adjust_excess_breaks(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     """Yesterday's excess-break deduction on the folder's events."""
     ev, _ = _inputs(spark, data_dir)
-    return adjustment_job(spark, ev, new_run_dir(spark, "adjust_excess_breaks"), as_of)
+    out = new_run_dir(spark, "adjust_excess_breaks")
+    return adjustment_job(spark, _snapshot(spark, ev, out), out, as_of)
 
 
 def calculate_durations(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:

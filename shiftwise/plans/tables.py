@@ -8,8 +8,12 @@ Row filters are applied before de-duplication so they reach the Parquet scan
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiftwise.functions.columns import on_days, since_day
 from shiftwise.operators import breaks, durations, employees, intervals, rollover, selection
 from shiftwise.plans import defaults
 from shiftwise.session import new_run_dir
@@ -18,13 +22,27 @@ from shiftwise.sources.sinks import read_table, save_table
 
 
 def events(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    """The folder's events, optionally filtered, one row per ``rec_id``."""
+    """The folder's events, optionally filtered, one row per ``rec_id``.
+
+    ``where`` runs before the de-duplication, so it reaches the Parquet scan
+    and only the selected rows are shuffled.  Callers pass the same row
+    selection their operator applies; the operator applies it again, which
+    changes nothing.
+    """
     ev = sources.read_events(spark, sources.table_path(data_dir, "clock_events"))
     if where is not None:
         ev = ev.filter(where)
     return sources.dedupe_events(ev)
 
 
+def _ended(spark: SparkSession, data_dir: str, first_day, last_day) -> DataFrame:
+    return events(spark, data_dir, on_days("UpdatedAt", first_day, last_day))
+
+
+def _started(spark: SparkSession, data_dir: str, day) -> DataFrame:
+    return events(spark, data_dir, on_days("CreatedAt", day))
+
+
 def employee_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.read_employees(spark, sources.table_path(data_dir, "employee_master"))
 
@@ -42,32 +60,35 @@ def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.open_events(events(spark, data_dir))
+    return selection.open_events(events(spark, data_dir, F.col("UpdatedAt").isNull()))
 
 
 def closed_on(spark: SparkSession, data_dir: str, day=defaults.DAY) -> DataFrame:
-    return selection.closed_on(events(spark, data_dir), day)
+    return selection.closed_on(events(spark, data_dir, on_days("UpdatedAt", day)), day)
 
 
 def closed_since(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
                  days: int = defaults.LOOKBACK_DAYS) -> DataFrame:
-    return selection.closed_since(events(spark, data_dir), as_of, days)
+    first = breaks.run_date(as_of) - _dt.timedelta(days=days)
+    return selection.closed_since(events(spark, data_dir, since_day("UpdatedAt", first)), as_of, days)
 
 
 def pending_events(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
-    return durations.pending_events(events(spark, data_dir), as_of)
+    return durations.pending_events(events(spark, data_dir, durations.pending_condition(as_of)), as_of)
 
 
 def pending_events_legacy(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
-    return durations.pending_events_legacy(events(spark, data_dir), as_of)
+    return durations.pending_events_legacy(
+        events(spark, data_dir, durations.legacy_pending_condition(as_of)), as_of
+    )
 
 
 def open_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.open_employees(events(spark, data_dir))
+    return selection.open_employees(events(spark, data_dir, F.col("UpdatedAt").isNull()))
 
 
 def open_event_aging(spark: SparkSession, data_dir: str, as_of=defaults.EXPORT_TIME) -> DataFrame:
-    return selection.open_event_aging(events(spark, data_dir), as_of)
+    return selection.open_event_aging(events(spark, data_dir, F.col("UpdatedAt").isNull()), as_of)
 
 
 def duration_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,48 +104,48 @@ def unsplit_overnight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_totals(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                  last_day=defaults.LAST_DAY) -> DataFrame:
-    return breaks.daily_totals(events(spark, data_dir), first_day, last_day)
+    return breaks.daily_totals(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def excess_breaks(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                   last_day=defaults.LAST_DAY) -> DataFrame:
-    return breaks.excess_breaks(events(spark, data_dir), first_day, last_day)
+    return breaks.excess_breaks(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def break_tier_daily_counts(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                             last_day=defaults.LAST_DAY) -> DataFrame:
-    return breaks.break_tier_daily_counts(events(spark, data_dir), first_day, last_day)
+    return breaks.break_tier_daily_counts(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def latest_shift(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                  last_day=defaults.LAST_DAY) -> DataFrame:
-    return breaks.latest_shift(events(spark, data_dir), first_day, last_day)
+    return breaks.latest_shift(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def latest_break(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                  last_day=defaults.LAST_DAY) -> DataFrame:
-    return breaks.latest_break(events(spark, data_dir), first_day, last_day)
+    return breaks.latest_break(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def adjustment_report(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                       last_day=defaults.LAST_DAY) -> DataFrame:
-    return breaks.adjustment_report(events(spark, data_dir), first_day, last_day)
+    return breaks.adjustment_report(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def daily_break_totals(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                        last_day=defaults.LAST_DAY) -> DataFrame:
-    return breaks.daily_break_totals(events(spark, data_dir), first_day, last_day).select(
+    return breaks.daily_break_totals(_ended(spark, data_dir, first_day, last_day), first_day, last_day).select(
         "emp_id", "work_date", "break_id", "shift_s", "break_s"
     )
 
 
 def attach_latest_shift(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                         last_day=defaults.LAST_DAY) -> DataFrame:
-    return breaks.attach_latest_shift(events(spark, data_dir), first_day, last_day)
+    return breaks.attach_latest_shift(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def record_net_totals(spark: SparkSession, data_dir: str, day=defaults.DAY) -> DataFrame:
-    return breaks.record_net_totals(events(spark, data_dir), day)
+    return breaks.record_net_totals(_ended(spark, data_dir, day, day), day)
 
 
 # Durations --------------------------------------------------------------------
@@ -151,7 +172,7 @@ def billing_payroll_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calculation_report(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
-    return durations.calculation_report(events(spark, data_dir), as_of)
+    return durations.calculation_report(events(spark, data_dir, durations.pending_condition(as_of)), as_of)
 
 
 # Rollover pieces ----------------------------------------------------------------
@@ -168,7 +189,7 @@ def continuation_shifts(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF
 
 
 def rollover_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollover.rollover_report(events(spark, data_dir), employee_master(spark, data_dir))
+    return rollover.rollover_report(events(spark, data_dir, F.col("UpdatedAt").isNull()), employee_master(spark, data_dir))
 
 
 # Employees --------------------------------------------------------------------
@@ -196,13 +217,13 @@ def employee_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_force_closed(spark: SparkSession, data_dir: str, day=defaults.DAY) -> DataFrame:
-    return selection.audit_force_closed(events(spark, data_dir), day).select(
+    return selection.audit_force_closed(_started(spark, data_dir, day), day).select(
         "rec_id", "emp_id", "CreatedAt", "UpdatedAt", "Comment"
     )
 
 
 def audit_auto_adjusted(spark: SparkSession, data_dir: str, day=defaults.DAY) -> DataFrame:
-    return selection.audit_auto_adjusted(events(spark, data_dir), day).select(
+    return selection.audit_auto_adjusted(_started(spark, data_dir, day), day).select(
         "rec_id", "emp_id", "CreatedAt", "UpdatedAt", "Adjustment", "Adjuster", "adj_time", "Comment"
     )
 
@@ -211,7 +232,7 @@ def daily_verification(spark: SparkSession, data_dir: str, day=defaults.DAY,
                        out_dir: str | None = None) -> DataFrame:
     """Write the day's supervisor check list and return it."""
     out_dir = out_dir or new_run_dir(spark, "daily_verification")
-    result = selection.daily_verification(events(spark, data_dir), day)
+    result = selection.daily_verification(_started(spark, data_dir, day), day)
     path = f"{out_dir}/day={day}"
     save_table(result, path)
     return read_table(spark, path, like=result)
