@@ -42,27 +42,34 @@ def _snapshot(spark: SparkSession, ev: DataFrame, out_dir: str) -> DataFrame:
 
 
 def rollover_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: str, as_of,
-                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Write the rolled-over table and the rollover report; return the table."""
+                 policy: Policy = DEFAULT_POLICY, saved_input: bool = False) -> DataFrame:
+    """Write the rolled-over table and the rollover report; return the table.
+
+    ``saved_input`` tells that ``ev`` is a table written by ``save_events``,
+    so the output needs no re-clustering (the same holds for the other steps).
+    """
     save_table(rollover.rollover_report(ev, emp), f"{out_dir}/rollover_report")
-    save_events(rollover.roll_over_shifts(ev, emp, as_of, policy), f"{out_dir}/events")
+    save_events(rollover.roll_over_shifts(ev, emp, as_of, policy), f"{out_dir}/events",
+                clustered=not saved_input)
     return read_saved_events(spark, f"{out_dir}/events")
 
 
 def adjustment_job(spark: SparkSession, ev: DataFrame, out_dir: str, as_of,
-                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                   policy: Policy = DEFAULT_POLICY, saved_input: bool = False) -> DataFrame:
     """Write the adjusted table and the adjustment report; return the table."""
     day = breaks.previous_day(as_of)
     save_table(breaks.adjustment_report(ev, day, day, policy), f"{out_dir}/adjustment_report")
-    save_events(breaks.adjust_excess_breaks(ev, as_of, policy), f"{out_dir}/events")
+    save_events(breaks.adjust_excess_breaks(ev, as_of, policy), f"{out_dir}/events",
+                clustered=not saved_input)
     return read_saved_events(spark, f"{out_dir}/events")
 
 
 def calculation_job(spark: SparkSession, ev: DataFrame, out_dir: str, as_of,
-                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                    policy: Policy = DEFAULT_POLICY, saved_input: bool = False) -> DataFrame:
     """Write the calculated table and the calculation report; return the table."""
     save_table(durations.calculation_report(ev, as_of, policy), f"{out_dir}/calculation_report")
-    save_events(durations.calculate_durations(ev, as_of, policy), f"{out_dir}/events")
+    save_events(durations.calculate_durations(ev, as_of, policy), f"{out_dir}/events",
+                clustered=not saved_input)
     return read_saved_events(spark, f"{out_dir}/events")
 
 
@@ -77,9 +84,9 @@ def daily_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: str,
     ``take_snapshot=False`` when ``ev`` is already a saved, immutable table.
     """
     snapshot = _snapshot(spark, ev, out_dir) if take_snapshot else ev
-    rolled = rollover_job(spark, snapshot, emp, f"{out_dir}/rollover", as_of, policy)
-    adjusted = adjustment_job(spark, rolled, f"{out_dir}/adjustment", as_of, policy)
-    return calculation_job(spark, adjusted, f"{out_dir}/calculation", as_of, policy)
+    rolled = rollover_job(spark, snapshot, emp, f"{out_dir}/rollover", as_of, policy, saved_input=True)
+    adjusted = adjustment_job(spark, rolled, f"{out_dir}/adjustment", as_of, policy, saved_input=True)
+    return calculation_job(spark, adjusted, f"{out_dir}/calculation", as_of, policy, saved_input=True)
 
 
 def backfill_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: str,
@@ -118,14 +125,14 @@ def roll_over_shifts(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -
     """Midnight rollover of the folder's events at ``as_of``."""
     ev, emp = _inputs(spark, data_dir)
     out = new_run_dir(spark, "roll_over_shifts")
-    return rollover_job(spark, _snapshot(spark, ev, out), emp, out, as_of)
+    return rollover_job(spark, _snapshot(spark, ev, out), emp, out, as_of, saved_input=True)
 
 
 def adjust_excess_breaks(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     """Yesterday's excess-break deduction on the folder's events."""
     ev, _ = _inputs(spark, data_dir)
     out = new_run_dir(spark, "adjust_excess_breaks")
-    return adjustment_job(spark, _snapshot(spark, ev, out), out, as_of)
+    return adjustment_job(spark, _snapshot(spark, ev, out), out, as_of, saved_input=True)
 
 
 def calculate_durations(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:

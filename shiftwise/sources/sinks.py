@@ -20,18 +20,24 @@ PARTITIONED_EVENT_SCHEMA = T.StructType(
 )
 
 
-def save_events(ev: DataFrame, path: str, extra: list[str] | None = None) -> None:
-    """Write an events table partitioned by start date (fails if ``path`` exists)."""
+def save_events(ev: DataFrame, path: str, extra: list[str] | None = None, clustered: bool = True) -> None:
+    """Write an events table partitioned by start date (fails if ``path`` exists).
+
+    With ``clustered`` the rows are first range-partitioned on
+    (start_date, rec_id).  Pass ``clustered=False`` when ``ev`` comes from a
+    table written by this function through row-wise steps only: its tasks
+    already hold few start dates each, so a sort inside each task suffices
+    and the write needs no shuffle.
+    """
     cols = EVENT_COLUMNS + (extra or [])
     out = ev.select(*cols)
     if START_DATE not in out.columns:
         out = out.withColumn(START_DATE, F.to_date("CreatedAt"))
-    (
-        out.repartitionByRange(START_DATE, "rec_id")
-        .write.mode("errorifexists")
-        .partitionBy(START_DATE)
-        .parquet(path)
-    )
+    if clustered:
+        out = out.repartitionByRange(START_DATE, "rec_id")
+    else:
+        out = out.sortWithinPartitions(START_DATE)
+    out.write.mode("errorifexists").partitionBy(START_DATE).parquet(path)
 
 
 def read_saved_events(spark: SparkSession, path: str, keep_start_date: bool = False) -> DataFrame:
