@@ -12,7 +12,8 @@ employee.  Those prefix values are split in two levels:
 
 ``bucket_seconds`` sets the width: smaller buckets bound the inner windows
 more tightly at the cost of more bucket rows.  No pairs of intervals are ever
-generated.
+generated.  The few projected columns of the input intervals are saved once
+in the checkpoint folder, since every branch of these plans reads them.
 """
 
 from __future__ import annotations
@@ -53,17 +54,11 @@ def _prefix(marks: DataFrame, queries: DataFrame, values: dict[str, tuple[str, b
     both = marks.select("k", "_b", "t", F.lit(None).cast("bigint").alias("qid"), *mark_cols).unionByName(
         queries.select("k", "_b", "t", "qid", *[F.lit(None).cast("bigint").alias(c) for c in mark_cols])
     )
-    # Bucket totals over marks and queries alike, so that every bucket a
-    # query falls in has a row carrying the totals of all earlier buckets.
-    level1 = both.groupBy("k", "_b").agg(
-        *[agg_fn[how](col).alias(f"_bt_{name}") for name, (col, _, how) in values.items()]
-    )
-    earlier = Window.partitionBy("k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    level1 = level1.select(
-        "k", "_b", *[agg_fn[how](f"_bt_{name}").over(earlier).alias(f"_prior_{name}")
-                     for name, (_, _, how) in values.items()]
-    )
+    # One pass over (employee, bucket): the prefix inside the bucket and the
+    # bucket's total.  Queries count in the totals as empty rows, so every
+    # bucket a query falls in has a total row.
     inner = Window.partitionBy("k", "_b").orderBy("t")
+    whole = Window.partitionBy("k", "_b")
     within = both.select(
         "k", "_b", "qid",
         *[
@@ -71,7 +66,16 @@ def _prefix(marks: DataFrame, queries: DataFrame, values: dict[str, tuple[str, b
             .alias(f"_in_{name}")
             for name, (col, inclusive, how) in values.items()
         ],
-    ).filter(F.col("qid").isNotNull())
+        *[agg_fn[how](col).over(whole).alias(f"_bt_{name}") for name, (col, _, how) in values.items()],
+    )
+    # Totals of all earlier buckets: one row per (employee, bucket), bounded
+    # by the time span.
+    earlier = Window.partitionBy("k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    level1 = within.select("k", "_b", *[f"_bt_{name}" for name in values]).distinct().select(
+        "k", "_b", *[agg_fn[how](f"_bt_{name}").over(earlier).alias(f"_prior_{name}")
+                     for name, (_, _, how) in values.items()]
+    )
+    within = within.filter(F.col("qid").isNotNull())
 
     joined = within.join(level1, ["k", "_b"])
     outs = []
@@ -96,7 +100,7 @@ def overlapping_events(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         is_shift() & F.col("emp_id").isNotNull() & F.col("UpdatedAt").isNotNull()
         & (F.col("UpdatedAt") > F.col("CreatedAt"))
     ).select("rec_id", "emp_id", emp_key().alias("k"),
-             epoch_seconds("CreatedAt").alias("s"), epoch_seconds("UpdatedAt").alias("e"))
+             epoch_seconds("CreatedAt").alias("s"), epoch_seconds("UpdatedAt").alias("e")).checkpoint()
     one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
     marks = shifts.select("k", F.col("s").alias("t"), one.alias("is_s"), zero.alias("is_e")).unionByName(
         shifts.select("k", F.col("e").alias("t"), zero.alias("is_s"), one.alias("is_e"))
@@ -128,7 +132,7 @@ def merge_work_intervals(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame
         F.col("emp_id").isNotNull() & F.col("UpdatedAt").isNotNull() & F.col("CreatedAt").isNotNull()
         & (F.col("UpdatedAt") >= F.col("CreatedAt"))
     ).select("rec_id", "emp_id", emp_key().alias("k"),
-             epoch_seconds("CreatedAt").alias("s"), epoch_seconds("UpdatedAt").alias("e"))
+             epoch_seconds("CreatedAt").alias("s"), epoch_seconds("UpdatedAt").alias("e")).checkpoint()
     one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
     marks = rows.select("k", F.col("s").alias("t"), one.alias("is_s"), zero.alias("is_e")).unionByName(
         rows.select("k", F.col("e").alias("t"), zero.alias("is_s"), one.alias("is_e"))
