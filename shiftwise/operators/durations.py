@@ -132,3 +132,25 @@ def billing_payroll_legacy(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 def calculate_durations_legacy(ev: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The whole table with the legacy calculator applied to its scope."""
     return _calculate(ev, legacy_pending_condition(as_of), legacy_steps(policy))
+
+
+def stored_bucket_drift(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Closed events whose stored buckets differ from what the live rules
+    give today (for example buckets written by an older, minute-rounding
+    calculator): rec_id, emp_id, stored and computed buckets, and the
+    differences.  Rows with no stored bucket are left out."""
+    stored_std, stored_grv = F.col("std_hours_duration"), F.col("graveyard_duration")
+    staged = with_steps(
+        ev.filter(_closed() & (stored_std.isNotNull() | stored_grv.isNotNull())),
+        live_bucket_steps(policy),
+    )
+    return staged.select(
+        "rec_id", "emp_id",
+        stored_std.alias("stored_std_s"), stored_grv.alias("stored_grave_s"),
+        F.col(STD).alias("std_s"), F.col(GRV).alias("grave_s"),
+        (stored_std - F.col(STD)).alias("std_diff_s"),
+        (stored_grv - F.col(GRV)).alias("grave_diff_s"),
+    ).filter(
+        ~F.col("stored_std_s").eqNullSafe(F.col("std_s"))
+        | ~F.col("stored_grave_s").eqNullSafe(F.col("grave_s"))
+    )

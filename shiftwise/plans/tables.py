@@ -159,6 +159,10 @@ def apply_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.apply_adjustments(events(spark, data_dir))
 
 
+def stored_bucket_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durations.stored_bucket_drift(events(spark, data_dir, F.col("UpdatedAt").isNotNull()))
+
+
 def billing_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.billing_payroll(events(spark, data_dir))
 
