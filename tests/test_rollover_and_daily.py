@@ -177,3 +177,30 @@ def test_interval_queries_never_pair_rows(spark, two_nights):
         plan = _plan(df)
         assert "NestedLoopJoin" not in plan and "Cartesian" not in plan
         assert "EvalPython" not in plan
+
+
+def _compose(ev, emp, as_of):
+    step = rollover.roll_over_shifts(ev, emp, as_of)
+    step = breaks.adjust_excess_breaks(step, as_of)
+    return durations.calculate_durations(step, as_of)
+
+
+def _table_inputs(spark, folder):
+    from shiftwise.plans import tables
+    return tables.events(spark, folder), tables.employee_master(spark, folder)
+
+
+def test_nightly_job_on_the_event_tables(spark, sf001):
+    ev, emp = _table_inputs(spark, sf001)
+    base = f"{work_dir(spark)}/tests-{uuid.uuid4().hex[:8]}"
+    as_of = "2025-04-16 00:05:00"
+    got = daily_job(spark, ev, emp, base, as_of)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, _compose(ev, emp, as_of).collect()))
+
+
+def test_backfill_on_the_event_tables(spark, sf0001):
+    ev, emp = _table_inputs(spark, sf0001)
+    base = f"{work_dir(spark)}/tests-{uuid.uuid4().hex[:8]}"
+    got = backfill_job(spark, ev, emp, base, "2025-04-10", "2025-04-11")
+    want = _compose(_compose(ev, emp, "2025-04-10 00:05:00").checkpoint(), emp, "2025-04-11 00:05:00")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
