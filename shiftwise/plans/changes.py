@@ -10,7 +10,7 @@ from shiftwise.plans.nightly import daily_job
 from shiftwise.session import new_run_dir
 from shiftwise.sources.events import (
     dedupe_changes,
-    dedupe_events,
+    dedupe_full_rows,
     read_changes,
     read_employees,
     read_events,
@@ -25,7 +25,7 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe_events(read_events(spark, table_path(data_dir, "clock_events")))
+    return dedupe_full_rows(read_events(spark, table_path(data_dir, "clock_events")))
 
 
 def apply_event_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

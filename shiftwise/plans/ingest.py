@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.operators.employees import employee_dimension
 from shiftwise.session import new_run_dir
-from shiftwise.sources.events import dedupe_events, read_employees, read_events, table_path
+from shiftwise.sources.events import dedupe_full_rows, read_employees, read_events, table_path
 from shiftwise.sources.sinks import read_saved_events, read_table, save_events, save_table
 
 EMPLOYEE_DIMENSION_COLUMNS = ["EmpID", "LOB", "Team", "Campaign", "Location", "Role", "n_rows"]
@@ -26,7 +26,7 @@ def ingest_events_file(spark: SparkSession, source: str, out_dir: str) -> DataFr
     ``read_events`` raises ``SchemaMismatch`` for a missing column or a
     column of another type, before any output exists.
     """
-    ev = dedupe_events(read_events(spark, source))
+    ev = dedupe_full_rows(read_events(spark, source))
     save_table(
         ev.filter(F.col("CreatedAt").isNull()).withColumn("reason", F.lit("null_start")),
         f"{out_dir}/quarantine",

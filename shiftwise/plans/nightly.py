@@ -21,12 +21,12 @@ from shiftwise.operators import breaks, durations, rollover
 from shiftwise.plans import defaults
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.session import new_run_dir, path_exists
-from shiftwise.sources.events import dedupe_events, read_employees, read_events, table_path
+from shiftwise.sources.events import dedupe_full_rows, read_employees, read_events, table_path
 from shiftwise.sources.sinks import read_saved_events, save_events, save_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    ev = dedupe_events(read_events(spark, table_path(data_dir, "clock_events")))
+    ev = dedupe_full_rows(read_events(spark, table_path(data_dir, "clock_events")))
     emp = read_employees(spark, table_path(data_dir, "employee_master"))
     return ev, emp
 

@@ -21,18 +21,20 @@ from shiftwise.sources import events as sources
 from shiftwise.sources.sinks import read_table, save_table
 
 
-def events(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+def events(spark: SparkSession, data_dir: str, where: Column | None = None,
+           full_rows: bool = False) -> DataFrame:
     """The folder's events, optionally filtered, one row per ``rec_id``.
 
     ``where`` runs before the de-duplication, so it reaches the Parquet scan
     and only the selected rows are shuffled.  Callers pass the same row
     selection their operator applies; the operator applies it again, which
-    changes nothing.
+    changes nothing.  ``full_rows`` picks the de-duplication for results that
+    keep every column.
     """
     ev = sources.read_events(spark, sources.table_path(data_dir, "clock_events"))
     if where is not None:
         ev = ev.filter(where)
-    return sources.dedupe_events(ev)
+    return sources.dedupe_full_rows(ev) if full_rows else sources.dedupe_events(ev)
 
 
 def _ended(spark: SparkSession, data_dir: str, first_day, last_day) -> DataFrame:
@@ -52,7 +54,7 @@ def employee_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events table with one row per ``rec_id``."""
-    return events(spark, data_dir)
+    return events(spark, data_dir, full_rows=True)
 
 
 def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,26 +62,28 @@ def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.open_events(events(spark, data_dir, F.col("UpdatedAt").isNull()))
+    return selection.open_events(events(spark, data_dir, F.col("UpdatedAt").isNull(), full_rows=True))
 
 
 def closed_on(spark: SparkSession, data_dir: str, day=defaults.DAY) -> DataFrame:
-    return selection.closed_on(events(spark, data_dir, on_days("UpdatedAt", day)), day)
+    return selection.closed_on(events(spark, data_dir, on_days("UpdatedAt", day), full_rows=True), day)
 
 
 def closed_since(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
                  days: int = defaults.LOOKBACK_DAYS) -> DataFrame:
     first = breaks.run_date(as_of) - _dt.timedelta(days=days)
-    return selection.closed_since(events(spark, data_dir, since_day("UpdatedAt", first)), as_of, days)
+    return selection.closed_since(events(spark, data_dir, since_day("UpdatedAt", first), full_rows=True), as_of, days)
 
 
 def pending_events(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
-    return durations.pending_events(events(spark, data_dir, durations.pending_condition(as_of)), as_of)
+    return durations.pending_events(
+        events(spark, data_dir, durations.pending_condition(as_of), full_rows=True), as_of
+    )
 
 
 def pending_events_legacy(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     return durations.pending_events_legacy(
-        events(spark, data_dir, durations.legacy_pending_condition(as_of)), as_of
+        events(spark, data_dir, durations.legacy_pending_condition(as_of), full_rows=True), as_of
     )
 
 
@@ -183,7 +187,7 @@ def calculation_report(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF)
 
 
 def close_open_events(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
-    return rollover.close_open_events(events(spark, data_dir), as_of)
+    return rollover.close_open_events(events(spark, data_dir, full_rows=True), as_of)
 
 
 def continuation_shifts(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:

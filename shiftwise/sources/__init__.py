@@ -4,6 +4,7 @@ from shiftwise.sources.events import (
     SchemaMismatch,
     dedupe_changes,
     dedupe_events,
+    dedupe_full_rows,
     load_changes,
     load_employees,
     load_events,
@@ -18,6 +19,7 @@ __all__ = [
     "SchemaMismatch",
     "dedupe_changes",
     "dedupe_events",
+    "dedupe_full_rows",
     "load_changes",
     "load_employees",
     "load_events",

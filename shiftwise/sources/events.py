@@ -64,14 +64,27 @@ def dedupe_events(ev: DataFrame) -> DataFrame:
     return ev.dropDuplicates(["rec_id"])
 
 
+def dedupe_full_rows(ev: DataFrame) -> DataFrame:
+    """One row per ``rec_id`` when every column is kept.
+
+    Rows sharing an id are exact copies, so a distinct over whole rows is
+    exact.  Shuffling on ``rec_id`` first places all copies of a row in one
+    task and lets the distinct run as a hash aggregate without a second
+    shuffle; the result stays partitioned by ``rec_id``.  Prefer
+    ``dedupe_events`` when only a few columns are needed: it lets column
+    pruning through.
+    """
+    return ev.repartition("rec_id").distinct()
+
+
 def dedupe_changes(ch: DataFrame) -> DataFrame:
     """One row per ``change_id`` (repeated deliveries are exact copies)."""
     return ch.dropDuplicates(["change_id"])
 
 
 def load_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Checked events of a table folder, one row per id."""
-    return dedupe_events(read_events(spark, table_path(folder, "clock_events")))
+    """Checked events of a table folder, one row per id, every column."""
+    return dedupe_full_rows(read_events(spark, table_path(folder, "clock_events")))
 
 
 def load_raw_events(spark: SparkSession, folder: str) -> DataFrame:
