@@ -2,8 +2,9 @@
 
 Sources are folders of Parquet files read with the fixed schema; the engine
 records which files each micro-batch took in its checkpoint, so a stopped
-query restarts exactly after the last committed batch.  Sinks are Parquet
-tables maintained by ``upsert_latest`` (see ``shiftwise.streaming.merge``).
+query restarts exactly after the last committed batch.  Sinks are
+append-only versioned Parquet tables (see ``shiftwise.streaming.merge``): the
+current result is the highest version per key.
 
 * ``stream_event_changes`` keeps the latest image of every row of the shard
   (a delete keeps a tombstone, so a late, lower change cannot revive it).
@@ -28,12 +29,11 @@ from shiftwise.functions.durations import CALCULATOR_OUTPUTS, live_steps, with_s
 from shiftwise.operators.breaks import with_tier
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.schema import CHANGE_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
-from shiftwise.session import path_exists
-from shiftwise.streaming.merge import keep_latest, upsert_latest
+from shiftwise.streaming.merge import append_versions, current_versions, keep_latest
 
 ROW_BUCKET = "rec_bucket"
-# Ids of a range share one partition of a merged table; recent changes touch
-# recent ids, so a micro-batch rewrites few partitions.
+# Ids of a range share one partition of a sink table, so reading the current
+# state of recent rows touches few partitions.
 DEFAULT_BUCKET_WIDTH = 1_000_000
 
 
@@ -68,23 +68,30 @@ def _run(stream, checkpoint: str, on_batch: Callable[[DataFrame, int], None], mo
 # Change-log streams ----------------------------------------------------------
 
 
+def _change_rows(batch: DataFrame, project: Callable[[DataFrame], DataFrame], bucket_width: int) -> DataFrame:
+    latest = keep_latest(batch.dropDuplicates(["change_id"]).drop("change_ts", "ingested_at"),
+                         ["rec_id"], "change_id")
+    return project(latest).withColumn(ROW_BUCKET, F.expr(f"rec_id div {bucket_width}"))
+
+
 def _change_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                    project: Callable[[DataFrame], DataFrame], max_files: int | None,
-                   bucket_width: int, stop_after_batches: int | None) -> None:
+                   bucket_width: int, stop_after_batches: int | None) -> DataFrame:
+    """Run the stream; return the current rows (one per rec_id, latest change)."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = keep_latest(batch.dropDuplicates(["change_id"]).drop("change_ts", "ingested_at"),
-                             ["rec_id"], "change_id")
-        rows = project(latest).withColumn(ROW_BUCKET, F.expr(f"rec_id div {bucket_width}"))
-        upsert_latest(batch.sparkSession, rows, target, ["rec_id"], "change_id", ROW_BUCKET)
+        append_versions(_change_rows(batch, project, bucket_width), target, ["rec_id"], "change_id",
+                        ROW_BUCKET)
 
     _run(_source(spark, source, CHANGE_SCHEMA, max_files), checkpoint, on_batch,
          stop_after_batches=stop_after_batches)
+    schema = _change_rows(spark.createDataFrame([], CHANGE_SCHEMA), project, bucket_width).schema
+    return current_versions(spark, target, ["rec_id"], "change_id", schema)
 
 
-def _present(spark: SparkSession, target: str, columns: list[str], like: DataFrame) -> DataFrame:
-    if not path_exists(spark, target):
+def _present(spark: SparkSession, current: DataFrame | None, columns: list[str], like: DataFrame) -> DataFrame:
+    if current is None:
         return spark.createDataFrame([], like.select(*columns).schema)
-    return spark.read.parquet(target).filter("present").select(*columns)
+    return current.filter("present").select(*columns)
 
 
 def _image_rows(latest: DataFrame) -> DataFrame:
@@ -97,10 +104,9 @@ def stream_event_changes(spark: SparkSession, source: str, target: str, checkpoi
                          stop_after_batches: int | None = None) -> DataFrame:
     """Merge the change log landing in ``source`` into the table ``target``;
     return the current rows (deleted rows excluded)."""
-    _change_stream(spark, source, target, checkpoint, _image_rows, max_files, bucket_width,
-                   stop_after_batches)
-    empty = spark.createDataFrame([], EVENT_SCHEMA)
-    return _present(spark, target, EVENT_COLUMNS, empty)
+    current = _change_stream(spark, source, target, checkpoint, _image_rows, max_files, bucket_width,
+                             stop_after_batches)
+    return _present(spark, current, EVENT_COLUMNS, spark.createDataFrame([], EVENT_SCHEMA))
 
 
 def _calculated_rows(policy: Policy) -> Callable[[DataFrame], DataFrame]:
@@ -123,10 +129,10 @@ def stream_calculate_durations(spark: SparkSession, source: str, target: str, ch
                                stop_after_batches: int | None = None) -> DataFrame:
     """Buckets and ledgers of every closed row, recomputed whenever a later
     change of the row arrives."""
-    _change_stream(spark, source, target, checkpoint, _calculated_rows(policy), max_files,
-                   bucket_width, stop_after_batches)
+    current = _change_stream(spark, source, target, checkpoint, _calculated_rows(policy), max_files,
+                             bucket_width, stop_after_batches)
     like = spark.createDataFrame([], "rec_id bigint, " + ", ".join(f"{c} bigint" for c in CALCULATOR_OUTPUTS))
-    return _present(spark, target, CALCULATED_COLUMNS, like)
+    return _present(spark, current, CALCULATED_COLUMNS, like)
 
 
 def _open_rows(latest: DataFrame) -> DataFrame:
@@ -138,10 +144,10 @@ def stream_open_events(spark: SparkSession, source: str, target: str, checkpoint
                        max_files: int | None = None, bucket_width: int = DEFAULT_BUCKET_WIDTH,
                        stop_after_batches: int | None = None) -> DataFrame:
     """Rows of the shard whose latest image is still open."""
-    _change_stream(spark, source, target, checkpoint, _open_rows, max_files, bucket_width,
-                   stop_after_batches)
+    current = _change_stream(spark, source, target, checkpoint, _open_rows, max_files, bucket_width,
+                             stop_after_batches)
     like = spark.createDataFrame([], "rec_id bigint, emp_id string, Event string, CreatedAt timestamp_ntz")
-    return _present(spark, target, ["rec_id", "emp_id", "Event", "CreatedAt"], like)
+    return _present(spark, current, ["rec_id", "emp_id", "Event", "CreatedAt"], like)
 
 
 # Running totals over the events table -------------------------------------------
@@ -149,8 +155,7 @@ def stream_open_events(spark: SparkSession, source: str, target: str, checkpoint
 TOTAL_COLUMNS = ["emp_id", "work_date", "shift_s", "break_s", "n_rows"]
 
 
-def _totals_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    ev = _source(spark, source, EVENT_SCHEMA, max_files)
+def _totals(ev: DataFrame) -> DataFrame:
     closed = ev.filter(F.col("UpdatedAt").isNotNull()).dropDuplicates(["rec_id"])
     dur = F.coalesce(F.col("Event_Duration"), F.lit(0))
     return closed.groupBy(emp_key().alias("emp_key"), F.to_date("UpdatedAt").alias("work_date")).agg(
@@ -161,39 +166,47 @@ def _totals_stream(spark: SparkSession, source: str, max_files: int | None) -> D
     )
 
 
+TOTAL_KEY = ["emp_key", "null_emp", "work_date"]
+
+
+def _total_rows(batch: DataFrame, batch_id: int, policy: Policy) -> DataFrame:
+    rows = with_tier(batch, policy).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    # NULL employee ids form a group of their own: keep them keyed.
+    rows = rows.withColumn("emp_key", F.coalesce(F.col("emp_key"), F.lit("")))
+    return rows.withColumn("null_emp", F.col("emp_id").isNull())
+
+
 def _run_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
-                max_files: int | None, policy: Policy, stop_after_batches: int | None) -> None:
+                max_files: int | None, policy: Policy, stop_after_batches: int | None) -> DataFrame | None:
+    """Run the totals stream; return the current totals (latest batch per group)."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = with_tier(batch, policy).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        # NULL employee ids form a group of their own: keep them keyed.
-        rows = rows.withColumn("emp_key", F.coalesce(F.col("emp_key"), F.lit("")))
-        rows = rows.withColumn("null_emp", F.col("emp_id").isNull())
-        upsert_latest(batch.sparkSession, rows, target, ["emp_key", "null_emp", "work_date"],
-                      "batch_id", "work_date")
-
-    _run(_totals_stream(spark, source, max_files), checkpoint, on_batch, mode="update",
+        append_versions(_total_rows(batch, batch_id, policy), target, TOTAL_KEY, "batch_id", "work_date")
+
+    _run(_totals(_source(spark, source, EVENT_SCHEMA, max_files)), checkpoint, on_batch, mode="update",
          stop_after_batches=stop_after_batches)
+    schema = _total_rows(_totals(spark.createDataFrame([], EVENT_SCHEMA)), 0, policy).schema
+    return current_versions(spark, target, TOTAL_KEY, "batch_id", schema)
 
 
 def stream_daily_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
                         max_files: int | None = None, policy: Policy = DEFAULT_POLICY,
                         stop_after_batches: int | None = None) -> DataFrame:
     """Running shift and break totals per employee and end date."""
-    _run_totals(spark, source, target, checkpoint, max_files, policy, stop_after_batches)
-    like = spark.createDataFrame([], "emp_id string, work_date date, shift_s bigint, break_s bigint, n_rows bigint")
-    if not path_exists(spark, target):
-        return like
-    return spark.read.parquet(target).select(*TOTAL_COLUMNS)
+    current = _run_totals(spark, source, target, checkpoint, max_files, policy, stop_after_batches)
+    if current is None:
+        return spark.createDataFrame(
+            [], "emp_id string, work_date date, shift_s bigint, break_s bigint, n_rows bigint")
+    return current.select(*TOTAL_COLUMNS)
 
 
 def stream_excess_breaks(spark: SparkSession, source: str, target: str, checkpoint: str,
                          max_files: int | None = None, policy: Policy = DEFAULT_POLICY,
                          stop_after_batches: int | None = None) -> DataFrame:
     """Employee-days currently over their break allowance."""
-    _run_totals(spark, source, target, checkpoint, max_files, policy, stop_after_batches)
+    current = _run_totals(spark, source, target, checkpoint, max_files, policy, stop_after_batches)
     cols = ["emp_id", "work_date", "shift_s", "break_s", "tier", "allowance_s", "adjustment_s"]
-    if not path_exists(spark, target):
+    if current is None:
         return spark.createDataFrame(
             [], "emp_id string, work_date date, shift_s bigint, break_s bigint, tier int, "
                 "allowance_s bigint, adjustment_s bigint")
-    return spark.read.parquet(target).filter("flagged").select(*cols)
+    return current.filter("flagged").select(*cols)

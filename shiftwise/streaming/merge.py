@@ -1,18 +1,18 @@
-"""Idempotent upserts of micro-batches into a partitioned Parquet table.
-
-Parquet has no MERGE, so each micro-batch rewrites only the partitions it
-touches: the touched partitions are read, unioned with the batch, reduced to
-the highest version per key, materialised in the shared checkpoint folder
-and written back with dynamic partition overwrite.  Keeping the highest
-version is idempotent and order-independent, so a micro-batch replayed after
-a stop (Structured Streaming replays the last uncommitted batch with the same
-id) leaves the table exactly as one application would.
+"""Append-only versioned tables for streaming sinks.
+
+Parquet has no MERGE.  Each micro-batch therefore appends its rows, one per
+key with that key's version (a change-log position or the batch id), and the
+current table is the highest version per key.  Nothing is ever rewritten or
+removed: keeping the highest version is idempotent and order-independent, so
+a micro-batch that Structured Streaming replays after a stop (same batch id,
+same rows) leaves the current table exactly as one application would.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftwise.session import path_exists
 
@@ -25,26 +25,18 @@ def keep_latest(df: DataFrame, key: list[str], version: str) -> DataFrame:
     return df.groupBy(*key).agg(top).select(*key, f"_top.{version}", *[f"_top.{c}" for c in payload])
 
 
-def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, key: list[str],
-                  version: str, partition: str) -> None:
-    """Merge ``batch`` into the table at ``target`` keeping the highest
-    ``version`` per ``key``; ``partition`` is the table's partition column
-    (a function of the key, so one key always lives in one partition)."""
-    batch = keep_latest(batch, key, version)
-    columns = batch.columns
-    if not path_exists(spark, target):
-        batch.write.mode("overwrite").partitionBy(partition).parquet(target)
-        return
-    # The touched partition values: at most one per partition of the table.
-    touched = [r[0] for r in batch.select(partition).distinct().collect()]
-    if not touched:
+def append_versions(batch: DataFrame, target: str, key: list[str], version: str, partition: str) -> None:
+    """Append the latest row per key of ``batch`` to the table at ``target``,
+    partitioned by ``partition`` (a function of the key)."""
+    if batch.isEmpty():
         return
-    existing = spark.read.schema(batch.schema).parquet(target).filter(F.col(partition).isin(touched))
-    merged = keep_latest(existing.select(*columns).unionByName(batch), key, version).checkpoint()
-    (
-        merged.select(*columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(target)
-    )
+    keep_latest(batch, key, version).write.mode("append").partitionBy(partition).parquet(target)
+
+
+def current_versions(spark: SparkSession, target: str, key: list[str], version: str,
+                     schema: StructType) -> DataFrame | None:
+    """The current table: the highest version per key, or None before the
+    first append.  ``schema`` is the appended rows' schema."""
+    if not path_exists(spark, target):
+        return None
+    return keep_latest(spark.read.schema(schema).parquet(target), key, version)

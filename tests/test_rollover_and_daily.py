@@ -204,3 +204,11 @@ def test_backfill_on_the_event_tables(spark, sf0001):
     got = backfill_job(spark, ev, emp, base, "2025-04-10", "2025-04-11")
     want = _compose(_compose(ev, emp, "2025-04-10 00:05:00").checkpoint(), emp, "2025-04-11 00:05:00")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_rollover_without_open_rows(spark):
+    ev = events(spark, [closed(1, "E1", "2024-01-15 09:00:00", "2024-01-15 10:00:00", 3600)])
+    emp = employees(spark, [("E1", "Care", "Orion", "C1", "Harbor", "agent")])
+    out = rollover.roll_over_shifts(ev, emp, AS_OF)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, ev.collect()))
+    assert breaks.adjust_excess_breaks(ev, AS_OF).count() == 1
