@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.functions.columns import on_days, since_day
+from shiftwise.functions.columns import is_shift, on_days, since_day
 from shiftwise.operators import breaks, durations, employees, intervals, rollover, selection
 from shiftwise.plans import defaults
 from shiftwise.session import new_run_dir
@@ -41,6 +41,11 @@ def _ended(spark: SparkSession, data_dir: str, first_day, last_day) -> DataFrame
     return events(spark, data_dir, on_days("UpdatedAt", first_day, last_day))
 
 
+def _closed(spark: SparkSession, data_dir: str, shifts_only: bool = False) -> DataFrame:
+    cond = F.col("UpdatedAt").isNotNull()
+    return events(spark, data_dir, cond & is_shift() if shifts_only else cond)
+
+
 def _started(spark: SparkSession, data_dir: str, day) -> DataFrame:
     return events(spark, data_dir, on_days("CreatedAt", day))
 
@@ -156,11 +161,11 @@ def record_net_totals(spark: SparkSession, data_dir: str, day=defaults.DAY) -> D
 
 
 def split_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return durations.split_durations(events(spark, data_dir))
+    return durations.split_durations(_closed(spark, data_dir))
 
 
 def apply_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return durations.apply_adjustments(events(spark, data_dir))
+    return durations.apply_adjustments(_closed(spark, data_dir))
 
 
 def stored_bucket_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +173,7 @@ def stored_bucket_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billing_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    return durations.billing_payroll(events(spark, data_dir))
+    return durations.billing_payroll(_closed(spark, data_dir))
 
 
 def split_durations_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +222,7 @@ def duplicate_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return employees.employee_attribute_drift(
-        events(spark, data_dir), employee_master(spark, data_dir)
+        events(spark, data_dir, F.col("emp_id").isNotNull()), employee_master(spark, data_dir)
     )
 
 
@@ -250,16 +255,16 @@ def daily_verification(spark: SparkSession, data_dir: str, day=defaults.DAY,
 
 
 def overlapping_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.overlapping_events(events(spark, data_dir))
+    return intervals.overlapping_events(_closed(spark, data_dir, shifts_only=True))
 
 
 def merge_work_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.merge_work_intervals(events(spark, data_dir))
+    return intervals.merge_work_intervals(_closed(spark, data_dir))
 
 
 def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.hourly_staffing(events(spark, data_dir))
+    return intervals.hourly_staffing(_closed(spark, data_dir, shifts_only=True))
 
 
 def shift_length_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.shift_length_outliers(events(spark, data_dir))
+    return intervals.shift_length_outliers(_closed(spark, data_dir, shifts_only=True))
