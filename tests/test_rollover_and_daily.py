@@ -212,3 +212,10 @@ def test_rollover_without_open_rows(spark):
     out = rollover.roll_over_shifts(ev, emp, AS_OF)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, ev.collect()))
     assert breaks.adjust_excess_breaks(ev, AS_OF).count() == 1
+
+
+def test_adjustment_broadcasts_its_patches(spark, two_nights):
+    ev = two_nights[0]
+    plan = _plan(breaks.adjust_excess_breaks(ev, AS_OF))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
