@@ -163,8 +163,9 @@ def hourly_staffing(ev: DataFrame) -> DataFrame:
     """Distinct employees on shift and shift seconds per site and clock hour.
 
     Each shift [CreatedAt, UpdatedAt) is expanded into the clock hours it
-    overlaps by at least one second (bounded by its own length); the
-    distinct count is a two-level aggregate, combined map-side.
+    overlaps by at least one second (bounded by its own length).  Seconds are
+    first summed per (site, hour, employee), so the distinct count is a plain
+    count of the second aggregate; both levels combine map-side.
     """
     shifts = ev.filter(
         is_shift() & F.col("emp_id").isNotNull() & (F.col("UpdatedAt") > F.col("CreatedAt"))
@@ -176,9 +177,10 @@ def hourly_staffing(ev: DataFrame) -> DataFrame:
         "h", F.explode(F.sequence(F.floor(F.col("s") / 3600), F.floor((F.col("e") - 1) / 3600)))
     )
     overlap = F.least(F.col("e"), (F.col("h") + 1) * 3600) - F.greatest(F.col("s"), F.col("h") * 3600)
+    per_employee = hours.groupBy("Site_Location", "h", "k").agg(F.sum(overlap).alias("secs"))
     return (
-        hours.groupBy("Site_Location", "h")
-        .agg(F.count_distinct("k").alias("n_employees"), F.sum(overlap).cast("bigint").alias("shift_s"))
+        per_employee.groupBy("Site_Location", "h")
+        .agg(F.count(F.lit(1)).alias("n_employees"), F.sum("secs").cast("bigint").alias("shift_s"))
         .select("Site_Location", from_epoch_seconds(F.col("h") * 3600).alias("hour_start"),
                 "n_employees", "shift_s")
     )

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions.columns import emp_key, is_break, is_shift
 
-_LEDGERS = ["std_bill_dur", "grav_bill_duration", "std_payroll_dur", "grav_payroll_dur"]
-
-
 def _sum0(c: str):
     return F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint")
 
@@ -49,15 +46,20 @@ def campaign_daily_ledger(ev: DataFrame) -> DataFrame:
     z = F.lit(0)
     bill = F.coalesce(F.col("std_bill_dur"), z) + F.coalesce(F.col("grav_bill_duration"), z)
     pay = F.coalesce(F.col("std_payroll_dur"), z) + F.coalesce(F.col("grav_payroll_dur"), z)
-    return (
+    keys = ["Campaign_Name", "Lob", "Site_Location", "work_date"]
+    # Sum per employee first: the distinct employee count is then a count of
+    # non-NULL keys in the second aggregate.
+    per_employee = (
         ev.filter(F.col("CreatedAt").isNotNull())
-        .groupBy("Campaign_Name", "Lob", "Site_Location", F.to_date("CreatedAt").alias("work_date"))
-        .agg(
-            F.sum(bill).cast("bigint").alias("bill_s"),
-            F.sum(pay).cast("bigint").alias("payroll_s"),
-            F.count(F.lit(1)).alias("n_events"),
-            F.count_distinct(emp_key()).alias("n_employees"),
-        )
+        .groupBy("Campaign_Name", "Lob", "Site_Location", F.to_date("CreatedAt").alias("work_date"),
+                 emp_key().alias("k"))
+        .agg(F.sum(bill).alias("bill"), F.sum(pay).alias("pay"), F.count(F.lit(1)).alias("n"))
+    )
+    return per_employee.groupBy(*keys).agg(
+        F.sum("bill").cast("bigint").alias("bill_s"),
+        F.sum("pay").cast("bigint").alias("payroll_s"),
+        F.sum("n").cast("bigint").alias("n_events"),
+        F.count("k").alias("n_employees"),
     )
 
 
