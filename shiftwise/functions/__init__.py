@@ -13,7 +13,6 @@ from shiftwise.functions.columns import (
     on_days,
     seconds_between,
     since_day,
-    text_of,
 )
 
 __all__ = [
@@ -29,5 +28,4 @@ __all__ = [
     "on_days",
     "seconds_between",
     "since_day",
-    "text_of",
 ]

@@ -59,12 +59,6 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.timestamp_diff("SECOND", _col(start), _col(end))
 
 
-def text_of(c: ColumnOrName) -> Column:
-    """Render a value as text: integers in decimal, times as
-    'yyyy-MM-dd HH:mm:ss'; NULL stays NULL."""
-    return _col(c).cast("string")
-
-
 def ntz_literal(value) -> Column:
     """A ``timestamp_ntz`` literal from a ``datetime`` or an ISO string."""
     text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)

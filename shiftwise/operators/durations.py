@@ -154,3 +154,21 @@ def stored_bucket_drift(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
         ~F.col("stored_std_s").eqNullSafe(F.col("std_s"))
         | ~F.col("stored_grave_s").eqNullSafe(F.col("grave_s"))
     )
+
+
+def stored_ledger_drift(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Stored billing and payroll ledgers that differ from a fresh live
+    calculation of the same closed event, one row per (rec_id, ledger):
+    rec_id, emp_id, ledger, stored_s, computed_s.  Ledgers never stored are
+    left out."""
+    staged = with_steps(ev.filter(_closed()), live_steps(policy))
+    pairs = F.array(*[
+        F.struct(F.lit(name).alias("ledger"), F.col(name).alias("stored_s"),
+                 F.col(CALCULATOR_OUTPUTS[name]).alias("computed_s"))
+        for name in LEDGER_COLUMNS
+    ])
+    return (
+        staged.select("rec_id", "emp_id", F.explode(pairs).alias("p"))
+        .filter(F.col("p.stored_s").isNotNull() & ~F.col("p.stored_s").eqNullSafe(F.col("p.computed_s")))
+        .select("rec_id", "emp_id", "p.ledger", "p.stored_s", "p.computed_s")
+    )

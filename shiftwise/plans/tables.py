@@ -172,6 +172,10 @@ def stored_bucket_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.stored_bucket_drift(events(spark, data_dir, F.col("UpdatedAt").isNotNull()))
 
 
+def stored_ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durations.stored_ledger_drift(_closed(spark, data_dir))
+
+
 def billing_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.billing_payroll(_closed(spark, data_dir))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftwise.schema import (
     CHANGE_COLUMNS,
@@ -98,8 +97,3 @@ def load_employees(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_changes(spark, table_path(folder, "clock_event_changes"))
-
-
-def with_start_date(ev: DataFrame) -> DataFrame:
-    """Add the partition column ``start_date`` = date(CreatedAt)."""
-    return ev.withColumn("start_date", F.to_date("CreatedAt"))
