@@ -21,24 +21,33 @@ from shiftwise.sources import events as sources
 from shiftwise.sources.sinks import read_table, save_table
 
 
+# Columns the break totals read.
+BREAK_COLUMNS = ["rec_id", "emp_id", "UpdatedAt", "Event_type", "Event", "Event_Duration"]
+
+
 def events(spark: SparkSession, data_dir: str, where: Column | None = None,
-           full_rows: bool = False) -> DataFrame:
+           full_rows: bool = False, columns: list[str] | None = None) -> DataFrame:
     """The folder's events, optionally filtered, one row per ``rec_id``.
 
     ``where`` runs before the de-duplication, so it reaches the Parquet scan
     and only the selected rows are shuffled.  Callers pass the same row
     selection their operator applies; the operator applies it again, which
     changes nothing.  ``full_rows`` picks the de-duplication for results that
-    keep every column.
+    keep every column; ``columns`` keeps only those columns (with rec_id) and
+    de-duplicates them the same way, which is cheaper than de-duplicating by
+    id when the operator needs few columns.
     """
     ev = sources.read_events(spark, sources.table_path(data_dir, "clock_events"))
     if where is not None:
         ev = ev.filter(where)
+    if columns is not None:
+        return sources.dedupe_full_rows(ev.select(*dict.fromkeys(["rec_id", *columns])))
     return sources.dedupe_full_rows(ev) if full_rows else sources.dedupe_events(ev)
 
 
-def _ended(spark: SparkSession, data_dir: str, first_day, last_day) -> DataFrame:
-    return events(spark, data_dir, on_days("UpdatedAt", first_day, last_day))
+def _ended(spark: SparkSession, data_dir: str, first_day, last_day,
+           columns: list[str] | None = BREAK_COLUMNS) -> DataFrame:
+    return events(spark, data_dir, on_days("UpdatedAt", first_day, last_day), columns=columns)
 
 
 def _closed(spark: SparkSession, data_dir: str, shifts_only: bool = False) -> DataFrame:
@@ -154,7 +163,7 @@ def attach_latest_shift(spark: SparkSession, data_dir: str, first_day=defaults.F
 
 
 def record_net_totals(spark: SparkSession, data_dir: str, day=defaults.DAY) -> DataFrame:
-    return breaks.record_net_totals(_ended(spark, data_dir, day, day), day)
+    return breaks.record_net_totals(_ended(spark, data_dir, day, day, BREAK_COLUMNS + ["Adjustment"]), day)
 
 
 # Durations --------------------------------------------------------------------
