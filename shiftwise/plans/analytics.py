@@ -10,25 +10,31 @@ from shiftwise.sources.events import read_events, table_path
 
 
 def daily_shift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored ledgers per employee and start date, with uncalculated counts."""
     return reports.daily_shift_summary(events(spark, data_dir))
 
 
 def campaign_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing and payroll seconds per campaign, line, site and start date."""
     return reports.campaign_daily_ledger(events(spark, data_dir))
 
 
 def monthly_payroll_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll seconds per employee and month of the event start."""
     return reports.monthly_payroll_totals(events(spark, data_dir))
 
 
 def approx_daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct employees starting an event each day."""
     # A distinct count is unaffected by repeated rows: read without de-duplication.
     return reports.approx_daily_headcount(read_events(spark, table_path(data_dir, "clock_events")))
 
 
 def approx_shift_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile shift length per site."""
     return reports.approx_shift_length_quantiles(events(spark, data_dir))
 
 
 def approx_top_break_takers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The employees with the most break seconds."""
     return reports.top_break_takers(events(spark, data_dir), k)

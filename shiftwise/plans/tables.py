@@ -60,6 +60,7 @@ def _started(spark: SparkSession, data_dir: str, day) -> DataFrame:
 
 
 def employee_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's employee master, as stored."""
     return sources.read_employees(spark, sources.table_path(data_dir, "employee_master"))
 
 
@@ -72,48 +73,58 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift and break tags of every event, case ignored."""
     return selection.classify_events(events(spark, data_dir))
 
 
 def open_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events still running (no end time) of known employees."""
     return selection.open_events(events(spark, data_dir, F.col("UpdatedAt").isNull(), full_rows=True))
 
 
 def closed_on(spark: SparkSession, data_dir: str, day=defaults.DAY) -> DataFrame:
+    """Events that ended on ``day``."""
     return selection.closed_on(events(spark, data_dir, on_days("UpdatedAt", day), full_rows=True), day)
 
 
 def closed_since(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
                  days: int = defaults.LOOKBACK_DAYS) -> DataFrame:
+    """Events that ended on or after the run's date minus ``days``."""
     first = breaks.run_date(as_of) - _dt.timedelta(days=days)
     return selection.closed_since(events(spark, data_dir, since_day("UpdatedAt", first), full_rows=True), as_of, days)
 
 
 def pending_events(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Events the calculator would process at ``as_of``."""
     return durations.pending_events(
         events(spark, data_dir, durations.pending_condition(as_of), full_rows=True), as_of
     )
 
 
 def pending_events_legacy(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Events the legacy calculator would process at ``as_of``."""
     return durations.pending_events_legacy(
         events(spark, data_dir, durations.legacy_pending_condition(as_of), full_rows=True), as_of
     )
 
 
 def open_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees with open events and how many they have."""
     return selection.open_employees(events(spark, data_dir, F.col("UpdatedAt").isNull()))
 
 
 def open_event_aging(spark: SparkSession, data_dir: str, as_of=defaults.EXPORT_TIME) -> DataFrame:
+    """Age in seconds and midnights crossed of every open event at ``as_of``."""
     return selection.open_event_aging(events(spark, data_dir, F.col("UpdatedAt").isNull()), as_of)
 
 
 def duration_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed events whose stored duration is missing, negative or disagrees with their times."""
     return selection.duration_mismatches(events(spark, data_dir))
 
 
 def unsplit_overnight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed events that run past midnight without being split."""
     return selection.unsplit_overnight_rows(events(spark, data_dir))
 
 
@@ -122,36 +133,43 @@ def unsplit_overnight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_totals(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                  last_day=defaults.LAST_DAY) -> DataFrame:
+    """Shift and break seconds per employee and end date."""
     return breaks.daily_totals(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def excess_breaks(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                   last_day=defaults.LAST_DAY) -> DataFrame:
+    """Employee-days over their break allowance, with tier and deduction."""
     return breaks.excess_breaks(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def break_tier_daily_counts(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                             last_day=defaults.LAST_DAY) -> DataFrame:
+    """Flagged employees, deductions and break seconds per day and tier."""
     return breaks.break_tier_daily_counts(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def latest_shift(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                  last_day=defaults.LAST_DAY) -> DataFrame:
+    """Highest-id shift of each employee-day."""
     return breaks.latest_shift(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def latest_break(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                  last_day=defaults.LAST_DAY) -> DataFrame:
+    """Highest-id break of each employee-day."""
     return breaks.latest_break(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def adjustment_report(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                       last_day=defaults.LAST_DAY) -> DataFrame:
+    """Rows the break adjuster modifies per day, with the day's flagged count."""
     return breaks.adjustment_report(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def daily_break_totals(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                        last_day=defaults.LAST_DAY) -> DataFrame:
+    """Legacy totals over break rows per employee and end date."""
     return breaks.daily_break_totals(_ended(spark, data_dir, first_day, last_day), first_day, last_day).select(
         "emp_id", "work_date", "break_id", "shift_s", "break_s"
     )
@@ -159,10 +177,12 @@ def daily_break_totals(spark: SparkSession, data_dir: str, first_day=defaults.FI
 
 def attach_latest_shift(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                         last_day=defaults.LAST_DAY) -> DataFrame:
+    """Legacy break groups with the latest row named shift."""
     return breaks.attach_latest_shift(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
 def record_net_totals(spark: SparkSession, data_dir: str, day=defaults.DAY) -> DataFrame:
+    """Per-record raw and net shift and break seconds of rows ended on ``day``."""
     return breaks.record_net_totals(_ended(spark, data_dir, day, day, BREAK_COLUMNS + ["Adjustment"]), day)
 
 
@@ -170,34 +190,42 @@ def record_net_totals(spark: SparkSession, data_dir: str, day=defaults.DAY) -> D
 
 
 def split_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard and graveyard seconds of every closed event."""
     return durations.split_durations(_closed(spark, data_dir))
 
 
 def apply_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buckets of every closed event after its adjustment."""
     return durations.apply_adjustments(_closed(spark, data_dir))
 
 
 def stored_bucket_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed events whose stored buckets differ from the live split."""
     return durations.stored_bucket_drift(events(spark, data_dir, F.col("UpdatedAt").isNotNull()))
 
 
 def stored_ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored ledgers that differ from a fresh live calculation."""
     return durations.stored_ledger_drift(_closed(spark, data_dir))
 
 
 def billing_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed billing and payroll seconds of every closed event."""
     return durations.billing_payroll(_closed(spark, data_dir))
 
 
 def split_durations_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy standard and graveyard seconds of every event."""
     return durations.split_durations_legacy(events(spark, data_dir))
 
 
 def billing_payroll_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy signed ledgers of every event."""
     return durations.billing_payroll_legacy(events(spark, data_dir))
 
 
 def calculation_report(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Status of every event the calculator would process at ``as_of``."""
     return durations.calculation_report(events(spark, data_dir, durations.pending_condition(as_of)), as_of)
 
 
@@ -205,16 +233,19 @@ def calculation_report(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF)
 
 
 def close_open_events(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+    """The whole table with open events closed one second before midnight."""
     return rollover.close_open_events(events(spark, data_dir, full_rows=True), as_of)
 
 
 def continuation_shifts(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+    """The open shifts the rollover at ``as_of`` creates."""
     return rollover.continuation_shifts(
         events(spark, data_dir), employee_master(spark, data_dir), as_of
     )
 
 
 def rollover_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees the rollover acts on and whether the master knows them."""
     return rollover.rollover_report(events(spark, data_dir, F.col("UpdatedAt").isNull()), employee_master(spark, data_dir))
 
 
@@ -222,18 +253,22 @@ def rollover_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master attributes of every employee seen in the events."""
     return employees.enrich_employees(events(spark, data_dir), employee_master(spark, data_dir))
 
 
 def unknown_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee ids of the events that the master does not know."""
     return employees.unknown_employees(events(spark, data_dir), employee_master(spark, data_dir))
 
 
 def duplicate_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master ids listed more than once and how many versions they hold."""
     return employees.duplicate_employee_ids(employee_master(spark, data_dir))
 
 
 def employee_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event attributes that differ from the employee master."""
     return employees.employee_attribute_drift(
         events(spark, data_dir, F.col("emp_id").isNotNull()), employee_master(spark, data_dir)
     )
@@ -243,12 +278,14 @@ def employee_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_force_closed(spark: SparkSession, data_dir: str, day=defaults.DAY) -> DataFrame:
+    """Events started on ``day`` that the force-close job closed."""
     return selection.audit_force_closed(_started(spark, data_dir, day), day).select(
         "rec_id", "emp_id", "CreatedAt", "UpdatedAt", "Comment"
     )
 
 
 def audit_auto_adjusted(spark: SparkSession, data_dir: str, day=defaults.DAY) -> DataFrame:
+    """Events started on ``day`` that the automatic adjuster changed."""
     return selection.audit_auto_adjusted(_started(spark, data_dir, day), day).select(
         "rec_id", "emp_id", "CreatedAt", "UpdatedAt", "Adjustment", "Adjuster", "adj_time", "Comment"
     )
@@ -268,16 +305,20 @@ def daily_verification(spark: SparkSession, data_dir: str, day=defaults.DAY,
 
 
 def overlapping_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed shifts overlapping other shifts of the same employee."""
     return intervals.overlapping_events(_closed(spark, data_dir, shifts_only=True))
 
 
 def merge_work_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous periods of recorded time per employee."""
     return intervals.merge_work_intervals(_closed(spark, data_dir))
 
 
 def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct employees on shift and shift seconds per site and clock hour."""
     return intervals.hourly_staffing(_closed(spark, data_dir, shifts_only=True))
 
 
 def shift_length_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifts far shorter or longer than the employee's median shift."""
     return intervals.shift_length_outliers(_closed(spark, data_dir, shifts_only=True))
