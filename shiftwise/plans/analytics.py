@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftwise.operators import reports
-from shiftwise.plans.tables import events
+from shiftwise.plans.tables import INTERVAL_COLUMNS, LEDGER_COLUMNS, events
 from shiftwise.sources.events import read_events, table_path
 
 
 def daily_shift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ledgers per employee and start date, with uncalculated counts."""
-    return reports.daily_shift_summary(events(spark, data_dir))
+    return reports.daily_shift_summary(events(spark, data_dir, columns=["emp_id", "CreatedAt", *LEDGER_COLUMNS]))
 
 
 def campaign_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing and payroll seconds per campaign, line, site and start date."""
-    return reports.campaign_daily_ledger(events(spark, data_dir))
+    return reports.campaign_daily_ledger(events(
+        spark, data_dir, columns=["emp_id", "CreatedAt", "Campaign_Name", "Lob", "Site_Location", *LEDGER_COLUMNS]))
 
 
 def monthly_payroll_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payroll seconds per employee and month of the event start."""
-    return reports.monthly_payroll_totals(events(spark, data_dir))
+    return reports.monthly_payroll_totals(events(
+        spark, data_dir, columns=["emp_id", "CreatedAt", "std_payroll_dur", "grav_payroll_dur"]))
 
 
 def approx_daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +34,9 @@ def approx_daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_shift_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile shift length per site."""
-    return reports.approx_shift_length_quantiles(events(spark, data_dir))
+    return reports.approx_shift_length_quantiles(events(spark, data_dir, columns=INTERVAL_COLUMNS))
 
 
 def approx_top_break_takers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The employees with the most break seconds."""
-    return reports.top_break_takers(events(spark, data_dir), k)
+    return reports.top_break_takers(events(spark, data_dir, columns=["emp_id", "Event", "Event_Duration"]), k)

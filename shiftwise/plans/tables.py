@@ -23,6 +23,13 @@ from shiftwise.sources.sinks import read_table, save_table
 
 # Columns the break totals read.
 BREAK_COLUMNS = ["rec_id", "emp_id", "UpdatedAt", "Event_type", "Event", "Event_Duration"]
+# Columns the calculators read.
+CALC_COLUMNS = ["rec_id", "CreatedAt", "UpdatedAt", "Event_Duration", "Adjustment", "Adj_Type",
+                "Billable", "Payable"]
+# Columns of an interval: who, what and when.
+INTERVAL_COLUMNS = ["rec_id", "emp_id", "Event_type", "Event", "CreatedAt", "UpdatedAt",
+                    "Event_Duration", "Site_Location"]
+LEDGER_COLUMNS = ["std_bill_dur", "grav_bill_duration", "std_payroll_dur", "grav_payroll_dur"]
 
 
 def events(spark: SparkSession, data_dir: str, where: Column | None = None,
@@ -50,9 +57,10 @@ def _ended(spark: SparkSession, data_dir: str, first_day, last_day,
     return events(spark, data_dir, on_days("UpdatedAt", first_day, last_day), columns=columns)
 
 
-def _closed(spark: SparkSession, data_dir: str, shifts_only: bool = False) -> DataFrame:
+def _closed(spark: SparkSession, data_dir: str, shifts_only: bool = False,
+            columns: list[str] | None = None) -> DataFrame:
     cond = F.col("UpdatedAt").isNotNull()
-    return events(spark, data_dir, cond & is_shift() if shifts_only else cond)
+    return events(spark, data_dir, cond & is_shift() if shifts_only else cond, columns=columns)
 
 
 def _started(spark: SparkSession, data_dir: str, day) -> DataFrame:
@@ -74,7 +82,7 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift and break tags of every event, case ignored."""
-    return selection.classify_events(events(spark, data_dir))
+    return selection.classify_events(events(spark, data_dir, columns=["Event_type", "Event"]))
 
 
 def open_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,22 +118,26 @@ def pending_events_legacy(spark: SparkSession, data_dir: str, as_of=defaults.AS_
 
 def open_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with open events and how many they have."""
-    return selection.open_employees(events(spark, data_dir, F.col("UpdatedAt").isNull()))
+    return selection.open_employees(events(spark, data_dir, F.col("UpdatedAt").isNull(), columns=["emp_id", "UpdatedAt"]))
 
 
 def open_event_aging(spark: SparkSession, data_dir: str, as_of=defaults.EXPORT_TIME) -> DataFrame:
     """Age in seconds and midnights crossed of every open event at ``as_of``."""
-    return selection.open_event_aging(events(spark, data_dir, F.col("UpdatedAt").isNull()), as_of)
+    return selection.open_event_aging(
+        events(spark, data_dir, F.col("UpdatedAt").isNull(), columns=["emp_id", "Event", "CreatedAt", "UpdatedAt"]), as_of
+    )
 
 
 def duration_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed events whose stored duration is missing, negative or disagrees with their times."""
-    return selection.duration_mismatches(events(spark, data_dir))
+    return selection.duration_mismatches(events(
+        spark, data_dir, columns=["emp_id", "CreatedAt", "UpdatedAt", "Event_Duration"]))
 
 
 def unsplit_overnight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed events that run past midnight without being split."""
-    return selection.unsplit_overnight_rows(events(spark, data_dir))
+    return selection.unsplit_overnight_rows(events(
+        spark, data_dir, columns=["emp_id", "Event", "CreatedAt", "UpdatedAt"]))
 
 
 # Break totals -----------------------------------------------------------------
@@ -191,42 +203,45 @@ def record_net_totals(spark: SparkSession, data_dir: str, day=defaults.DAY) -> D
 
 def split_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard and graveyard seconds of every closed event."""
-    return durations.split_durations(_closed(spark, data_dir))
+    return durations.split_durations(_closed(spark, data_dir, columns=CALC_COLUMNS))
 
 
 def apply_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buckets of every closed event after its adjustment."""
-    return durations.apply_adjustments(_closed(spark, data_dir))
+    return durations.apply_adjustments(_closed(spark, data_dir, columns=CALC_COLUMNS))
 
 
 def stored_bucket_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed events whose stored buckets differ from the live split."""
-    return durations.stored_bucket_drift(events(spark, data_dir, F.col("UpdatedAt").isNotNull()))
+    return durations.stored_bucket_drift(_closed(
+        spark, data_dir, columns=CALC_COLUMNS + ["emp_id", "std_hours_duration", "graveyard_duration"]))
 
 
 def stored_ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ledgers that differ from a fresh live calculation."""
-    return durations.stored_ledger_drift(_closed(spark, data_dir))
+    return durations.stored_ledger_drift(_closed(spark, data_dir, columns=CALC_COLUMNS + ["emp_id"] + LEDGER_COLUMNS))
 
 
 def billing_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed billing and payroll seconds of every closed event."""
-    return durations.billing_payroll(_closed(spark, data_dir))
+    return durations.billing_payroll(_closed(spark, data_dir, columns=CALC_COLUMNS))
 
 
 def split_durations_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy standard and graveyard seconds of every event."""
-    return durations.split_durations_legacy(events(spark, data_dir))
+    return durations.split_durations_legacy(events(spark, data_dir, columns=CALC_COLUMNS))
 
 
 def billing_payroll_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy signed ledgers of every event."""
-    return durations.billing_payroll_legacy(events(spark, data_dir))
+    return durations.billing_payroll_legacy(events(spark, data_dir, columns=CALC_COLUMNS))
 
 
 def calculation_report(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     """Status of every event the calculator would process at ``as_of``."""
-    return durations.calculation_report(events(spark, data_dir, durations.pending_condition(as_of)), as_of)
+    return durations.calculation_report(events(
+        spark, data_dir, durations.pending_condition(as_of),
+        columns=CALC_COLUMNS + ["std_hours_duration", "graveyard_duration"]), as_of)
 
 
 # Rollover pieces ----------------------------------------------------------------
@@ -246,7 +261,8 @@ def continuation_shifts(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF
 
 def rollover_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees the rollover acts on and whether the master knows them."""
-    return rollover.rollover_report(events(spark, data_dir, F.col("UpdatedAt").isNull()), employee_master(spark, data_dir))
+    return rollover.rollover_report(events(spark, data_dir, F.col("UpdatedAt").isNull(), columns=["emp_id", "UpdatedAt"]),
+                                    employee_master(spark, data_dir))
 
 
 # Employees --------------------------------------------------------------------
@@ -254,12 +270,13 @@ def rollover_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master attributes of every employee seen in the events."""
-    return employees.enrich_employees(events(spark, data_dir), employee_master(spark, data_dir))
+    return employees.enrich_employees(events(spark, data_dir, columns=["emp_id"]), employee_master(spark, data_dir))
 
 
 def unknown_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee ids of the events that the master does not know."""
-    return employees.unknown_employees(events(spark, data_dir), employee_master(spark, data_dir))
+    return employees.unknown_employees(events(spark, data_dir, columns=["emp_id", "CreatedAt"]),
+                                       employee_master(spark, data_dir))
 
 
 def duplicate_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +287,9 @@ def duplicate_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event attributes that differ from the employee master."""
     return employees.employee_attribute_drift(
-        events(spark, data_dir, F.col("emp_id").isNotNull()), employee_master(spark, data_dir)
+        events(spark, data_dir, F.col("emp_id").isNotNull(),
+               columns=["emp_id", "Campaign_Name", "Lob", "Team", "Site_Location", "Role"]),
+        employee_master(spark, data_dir),
     )
 
 
@@ -306,19 +325,19 @@ def daily_verification(spark: SparkSession, data_dir: str, day=defaults.DAY,
 
 def overlapping_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed shifts overlapping other shifts of the same employee."""
-    return intervals.overlapping_events(_closed(spark, data_dir, shifts_only=True))
+    return intervals.overlapping_events(_closed(spark, data_dir, True, INTERVAL_COLUMNS))
 
 
 def merge_work_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous periods of recorded time per employee."""
-    return intervals.merge_work_intervals(_closed(spark, data_dir))
+    return intervals.merge_work_intervals(_closed(spark, data_dir, False, INTERVAL_COLUMNS))
 
 
 def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct employees on shift and shift seconds per site and clock hour."""
-    return intervals.hourly_staffing(_closed(spark, data_dir, shifts_only=True))
+    return intervals.hourly_staffing(_closed(spark, data_dir, True, INTERVAL_COLUMNS))
 
 
 def shift_length_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts far shorter or longer than the employee's median shift."""
-    return intervals.shift_length_outliers(_closed(spark, data_dir, shifts_only=True))
+    return intervals.shift_length_outliers(_closed(spark, data_dir, True, INTERVAL_COLUMNS))
