@@ -255,7 +255,8 @@ def close_open_events(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF)
 def continuation_shifts(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     """The open shifts the rollover at ``as_of`` creates."""
     return rollover.continuation_shifts(
-        events(spark, data_dir), employee_master(spark, data_dir), as_of
+        events(spark, data_dir, columns=["emp_id", "CreatedAt", "UpdatedAt"]),
+        employee_master(spark, data_dir), as_of
     )
 
 
