@@ -24,6 +24,17 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_changes(read_changes(spark, table_path(data_dir, "clock_event_changes")))
 
 
+def _change_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's positions, ops and times without the row images: repeated
+    deliveries are exact copies, so a hash distinct after a shuffle on the
+    log position removes them."""
+    ch = read_changes(spark, table_path(data_dir, "clock_event_changes"))
+    return ch.select(*POSITION_COLUMNS).repartition("change_id").distinct()
+
+
+POSITION_COLUMNS = ["change_id", "rec_id", "op", "change_ts", "ingested_at"]
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_full_rows(read_events(spark, table_path(data_dir, "clock_events")))
 
@@ -38,7 +49,7 @@ def apply_event_changes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def late_changes(spark: SparkSession, data_dir: str, max_lag_s: int = defaults.MAX_LAG_SECONDS) -> DataFrame:
     """Changes that landed more than ``max_lag_s`` seconds after their commit."""
-    return changes.late_changes(_changes(spark, data_dir), max_lag_s)
+    return changes.late_changes(_change_positions(spark, data_dir), max_lag_s)
 
 
 def change_feed_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +57,7 @@ def change_feed_validation(spark: SparkSession, data_dir: str, out_dir: str | No
     their full rows, to a quarantine table; return the list."""
     out_dir = out_dir or new_run_dir(spark, "change_feed_validation")
     ch = _changes(spark, data_dir)
-    issues = changes.change_feed_issues(ch)
+    issues = changes.change_feed_issues(_change_positions(spark, data_dir))
     save_table(issues, f"{out_dir}/issues")
     listed = read_table(spark, f"{out_dir}/issues", like=issues)
     save_table(

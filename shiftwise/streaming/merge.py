@@ -40,3 +40,14 @@ def current_versions(spark: SparkSession, target: str, key: list[str], version:
     if not path_exists(spark, target):
         return None
     return keep_latest(spark.read.schema(schema).parquet(target), key, version)
+
+
+def compact_versions(spark: SparkSession, target: str, key: list[str], version: str,
+                     schema: StructType, partition: str, out: str) -> None:
+    """Write the current table of ``target`` (one row per key) to the new
+    folder ``out``.  The old table is left in place; once ``out`` is complete
+    the caller points readers and later appends at it."""
+    current = current_versions(spark, target, key, version, schema)
+    if current is None:
+        return
+    current.write.mode("errorifexists").partitionBy(partition).parquet(out)
