@@ -61,3 +61,12 @@ def test_command_line_job_lookup_and_output(spark, sf001, monkeypatch):
     from shiftwise.__main__ import main
     main()
     assert spark.read.parquet(out).count() == tables.daily_totals(spark, sf001, "2025-04-01", "2025-04-02").count()
+
+
+def test_row_filters_reach_the_scan(spark, sf001):
+    plan = tables.excess_breaks(spark, sf001, "2025-04-01", "2025-04-02")._jdf.queryExecution() \
+        .executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scan and "UpdatedAt" in scan[0].split("PushedFilters:")[1]
+    # Only the columns the break totals read are scanned.
+    assert "Comment" not in scan[0]
