@@ -70,3 +70,11 @@ def test_row_filters_reach_the_scan(spark, sf001):
     assert scan and "UpdatedAt" in scan[0].split("PushedFilters:")[1]
     # Only the columns the break totals read are scanned.
     assert "Comment" not in scan[0]
+
+
+def test_distributed_numbering_is_dense_and_ordered(spark):
+    from shiftwise.operators.updates import number_in_order
+
+    keys = spark.range(0, 5000).select(F.format_string("E%07d", (F.col("id") * 7919) % 5000).alias("emp_id"))
+    numbered = number_in_order(keys, "emp_id", F.lit(100)).orderBy("emp_id").collect()
+    assert [r["rec_id"] for r in numbered] == list(range(101, 5101))
