@@ -5,9 +5,12 @@ Every function takes (spark, folder) and covers all rows and whole texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiftwise.llm import exact_dedup, host_rules, mixing, simhash, url_filter
+from shiftwise.llm import exact_dedup, host_rules, mixing, retrieval_packing, simhash, url_filter
 
 NEAR_COPY_WORDS = 3
 NEAR_COPY_BITS = 2
@@ -23,6 +26,11 @@ URL_RULES = {
 }
 
 
+def vocabulary_file() -> str:
+    """The byte-level vocabulary that sequences are packed with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
@@ -51,3 +59,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the URL rules allow."""
     rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
     return url_filter.judge_urls(read(spark, folder, "pages"), rules)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences."""
+    pieces = retrieval_packing.packed(read(spark, folder, "documents"), vocabulary_file())
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
