@@ -7,10 +7,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.llm import exact_dedup, host_rules, mixing, retrieval_packing, simhash, url_filter
+from shiftwise.llm import (
+    exact_dedup,
+    host_rules,
+    language_id,
+    mixing,
+    quality_model,
+    retrieval_packing,
+    secret_scan,
+    simhash,
+    url_filter,
+)
 
 NEAR_COPY_WORDS = 3
 NEAR_COPY_BITS = 2
@@ -35,6 +45,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def id_share(parts: int) -> Column:
+    """The part, 0 to parts - 1, that a document's id falls into."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are exact copies, and which of them stays."""
     return exact_dedup.exact_groups(read(spark, folder, "documents"))
@@ -65,3 +80,46 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
     pieces = retrieval_packing.packed(read(spark, folder, "documents"), vocabulary_file())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: counts and places of those in plain sight, and all places."""
+    found = secret_scan.find_secrets(read(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: ~s["decoded"])
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.withColumn("plain", plain).select(
+        "doc_id",
+        *[count(kind) for kind in secret_scan.KINDS],
+        F.sha2(places(F.col("plain")), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+        "unopened",
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; a third of the labels is held out."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    held_out = id_share(3) == 1
+    labelled = docs.select("doc_id", "text").join(
+        labels.filter(~held_out).select("doc_id", F.col("quality").alias("label")), "doc_id"
+    )
+    scores = quality_model.score_quality(docs, quality_model.fit_model(labelled))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out."""
+    docs = read(spark, folder, "documents")
+    held_out = id_share(4) == 2
+    network = language_id.fit_network(docs.filter(~held_out).select("doc_id", "text", "lang"))
+    return language_id.predict_languages(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
