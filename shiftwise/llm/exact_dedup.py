@@ -165,5 +165,6 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose id is in ``dropped`` (column doc_id)."""
-    dropped = save(dropped.select(F.col("doc_id").alias("_dropped_id")), "dropped-ids")
-    return docs.join(dropped, column(id_col).cast("long").eqNullSafe(F.col("_dropped_id")), "left_anti")
+    name = "_" + max(docs.columns, key=len)  # longer than any column it could clash with
+    dropped = save(dropped.select(F.col("doc_id").alias(name)), "dropped-ids")
+    return docs.join(dropped, column(id_col).cast("long").eqNullSafe(column(name)), "left_anti")

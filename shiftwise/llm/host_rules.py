@@ -21,7 +21,7 @@ WINDOW = 3
 # A host is rejected when its shrunk failure rate exceeds this.
 MAX_HOST_FAILURE = 0.9
 
-SYMBOLS = "[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 
 
 def with_repeated_words(df: DataFrame) -> DataFrame:
@@ -61,30 +61,30 @@ def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (n_repeat_words > MAX_REPEATED_SHARE * n_words)
 
 
-def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with the counts and base_failed; null texts have no words."""
-    text = whole(text_col)
+def text_counts(texts: DataFrame) -> DataFrame:
+    """The counts and base_failed of (doc_id, host, text); null texts have no words."""
+    text = whole("text")
     lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_replace(line, SPACE, "") != "")
-    df = docs.withColumn("_words", words(text)).withColumn("_lines", lines)
-    df = with_repeated_words(df)
-    return df.select(
-        *[column(c) for c in docs.columns],
+    counted = with_repeated_words(texts.withColumn("_words", words(text)).withColumn("_lines", lines))
+    return counted.select(
+        "doc_id",
+        "host",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS[1:-1], ""))).cast("long").alias("n_symbols"),
+        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
     ).withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
 
 
 def host_verdicts(judged: DataFrame) -> DataFrame:
-    """Per ``_host``: its texts, failures, shrunk failure rate and verdict.
+    """Per ``host``: its texts, failures, shrunk failure rate and verdict.
 
     The beta prior has the mean and variance of the hosts' failure rates, less
     the variance that chance alone gives them.  If chance explains all of it,
     every host gets the common rate.  Texts without a host form one host.
     """
-    hosts = judged.groupBy("_host").agg(
+    hosts = judged.groupBy("host").agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")
     )
     rate = F.col("n_failed") / F.col("n_docs")
@@ -103,20 +103,18 @@ def host_verdicts(judged: DataFrame) -> DataFrame:
     return hosts.withColumn("host_failure_rate", shrunk).withColumn("host_kept", shrunk <= MAX_HOST_FAILURE)
 
 
-def _with_verdicts(judged: DataFrame, host_col: str) -> DataFrame:
-    judged = judged.withColumn("_host", column(host_col))
-    hosts = save(host_verdicts(judged), "host-verdicts").withColumnRenamed("_host", "_judged_host")
-    return judged.join(hosts, F.col("_host").eqNullSafe(F.col("_judged_host")), "left").withColumn(
+def with_verdicts(judged: DataFrame) -> DataFrame:
+    """``judged`` (host, base_failed and others) with its hosts' rates and verdicts, and kept."""
+    hosts = save(host_verdicts(judged), "host-verdicts").withColumnRenamed("host", "judged_host")
+    return judged.join(hosts, F.col("host").eqNullSafe(F.col("judged_host")), "left").withColumn(
         "kept", ~F.col("base_failed") & F.col("host_kept")
     )
 
 
 def quality_report(docs: DataFrame, host_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its counts, base_failed, host_failure_rate, kept."""
-    counted = text_counts(
-        docs.select(column(id_col).alias("doc_id"), column(text_col).alias("text"), column(host_col).alias("host"))
-    ).drop("text")
-    return _with_verdicts(save(counted, "text-counts"), "host").select(
+    texts = docs.select(column(id_col).alias("doc_id"), column(host_col).alias("host"), column(text_col).alias("text"))
+    return with_verdicts(save(text_counts(texts), "text-counts")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "host_failure_rate", "kept",
     )
@@ -124,7 +122,12 @@ def quality_report(docs: DataFrame, host_col: str, id_col: str = "doc_id", text_
 
 def keep_good(docs: DataFrame, host_col: str, text_col: str = "text") -> DataFrame:
     """The documents that pass their own rules and their host's, with all their columns."""
-    counted = with_repeated_words(docs.withColumn("_words", words(whole(text_col))))
-    judged = counted.withColumn("base_failed", base_failed(F.size("_words"), F.col("n_repeat_words")))
-    judged = save(judged.select(*[column(c) for c in docs.columns], "base_failed"), "judged-texts")
-    return _with_verdicts(judged, host_col).filter("kept").select(*[column(c) for c in docs.columns])
+    rows = docs.select(
+        F.struct(*[column(c) for c in docs.columns]).alias("row"),
+        column(host_col).alias("host"),
+        words(whole(text_col)).alias("_words"),
+    )
+    judged = with_repeated_words(rows).select(
+        "row", "host", base_failed(F.size("_words"), F.col("n_repeat_words")).alias("base_failed")
+    )
+    return with_verdicts(save(judged, "judged-texts")).filter("kept").select("row.*")

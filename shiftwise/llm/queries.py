@@ -72,7 +72,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the URL rules allow."""
-    rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
+    pairs = F.create_map(*[F.lit(value) for pair in URL_RULES.items() for value in pair])
+    rules = spark.range(1).select(F.explode(pairs).alias("rule", "verdict"))
     return url_filter.judge_urls(read(spark, folder, "pages"), rules)
 
 
