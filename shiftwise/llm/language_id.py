@@ -13,16 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from shiftwise.llm.sampling import sample_classes
 from shiftwise.llm.text import column
 
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8  # of each width
-# The network is fitted to this many texts of each language at most, taken by
-# a hash of their ids, and to this many windows of each text.
+# The network is fitted to about this many texts of each language, and to this
+# many windows of each text, if there are as many.
 FIT_TEXTS = 400
 FIT_WINDOWS = 8
 EPOCHS = 6
@@ -124,18 +124,8 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 def fit_network(labelled: DataFrame) -> Network:
     """A network for the values of ``lang``, fitted to a bounded sample of (doc_id, text, lang)."""
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (
-        labelled.filter("text IS NOT NULL AND lang IS NOT NULL")
-        .select("doc_id", "lang", F.row_number().over(by_hash).alias("n"))
-        .filter(F.col("n") <= FIT_TEXTS)
-        .select("doc_id")
-    )
-    sample = sorted(
-        labelled.join(F.broadcast(ids), "doc_id", "left_semi").select("lang", "doc_id", "text").collect(),
-        key=lambda row: (row.lang, row.doc_id),
-    )
-    languages = sorted({row.lang for row in sample})
+    sample, sizes = sample_classes(labelled.filter("text IS NOT NULL"), "lang", FIT_TEXTS)
+    languages = sorted(sizes)
     network, random = Network(languages), np.random.default_rng(0)
     rows, labels = [], []
     for row in sample:

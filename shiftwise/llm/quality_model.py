@@ -15,9 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from shiftwise.llm.sampling import sample_classes
 from shiftwise.llm.text import column
 
 # Texts are compressed in parts of this many bytes, so that the dictionary
@@ -25,8 +25,8 @@ from shiftwise.llm.text import column
 PART_BYTES = 512
 DICTIONARY_BYTES = 32_768
 LEVEL = 3
-# Labelled texts of each class that the model is fitted to, at most, taken by a
-# hash of their ids: half for the dictionaries and half for the curve.
+# Labelled texts of each class that the model is fitted to, about, if there are
+# as many: half for the dictionaries and half for the curve.
 FIT_TEXTS = 2_000
 
 
@@ -95,13 +95,11 @@ def fit_model(labelled: DataFrame) -> Model:
     Rows without a text or label are left out.  Without any the score is 0.5.
     """
     known = labelled.filter("text IS NOT NULL AND label IN (0, 1)")
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "label", F.row_number().over(by_hash).alias("n")).filter(F.col("n") <= FIT_TEXTS)
-    sample = known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("doc_id", "label", "text")
-    totals = dict(known.groupBy("label").count().collect())
-    rows = sorted(sample.collect(), key=lambda row: row.doc_id)
-    texts = {label: [row.text for row in rows if row.label == label] for label in (1, 0)}
-    good, bad = (train_dictionary(texts[label][::2]) for label in (1, 0))
+    rows, sizes = sample_classes(known, "label", FIT_TEXTS)
+    if not rows:
+        return Model(b"", b"", 0.0, 0.0)
+    texts = {label: [row.text for row in rows if row.label == label] for label in sizes}
+    good, bad = (train_dictionary(texts.get(label, [])[::2]) for label in (1, 0))
     compare = Comparison(good, bad)
     values, labels, weights = [], [], []
     for label, found in texts.items():
@@ -109,9 +107,7 @@ def fit_model(labelled: DataFrame) -> Model:
         values += [compare.advantage(text) for text in unseen]
         labels += [label] * len(unseen)
         # Each class counts as often as it occurs among all labelled texts.
-        weights += [totals[label] / len(unseen)] * len(unseen)
-    if not values:
-        return Model(good, bad, 0.0, 0.0)
+        weights += [sizes[label] / len(unseen)] * len(unseen)
     return Model(good, bad, *fit_curve(np.array(values), np.array(labels, float), np.array(weights)))
 
 

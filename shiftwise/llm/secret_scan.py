@@ -60,9 +60,8 @@ def secrets(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", match.start(), match.end()
 
 
-PERCENT_WORD = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+WORD = re.compile(r"\S+")
 PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE_WORD = re.compile(r"(?:(?!\\u[0-9A-Fa-f]{4})\S)*(?:\\u[0-9A-Fa-f]{4}(?:(?!\\u[0-9A-Fa-f]{4})\S)*)+")
 UNICODE_RUN = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 
@@ -117,12 +116,11 @@ def _plain(data: bytes) -> str | None:
 
 def unwrapped(text: str) -> Iterator[Layer | None]:
     """The layers directly inside a text; None for one that is too large."""
-    if "%" in text:
-        for word in PERCENT_WORD.finditer(text):
-            yield _unescaped(text, word, PERCENT_RUN, _percent)
-    if "\\u" in text:
-        for word in UNICODE_WORD.finditer(text):
-            yield _unescaped(text, word, UNICODE_RUN, _unicode)
+    for run, decode in ((PERCENT_RUN, _percent), (UNICODE_RUN, _unicode)):
+        if run.search(text):
+            for word in WORD.finditer(text):
+                if run.search(text, word.start(), word.end()):
+                    yield _unescaped(text, word, run, decode)
     for run in BASE64_RUN.finditer(text):
         digits = run[0].translate({ord("-"): "+", ord("_"): "/"})
         if len(digits) % 4 == 1:
