@@ -130,9 +130,7 @@ CALCULATOR_OUTPUTS = {
 
 
 def _valid(v: Column, policy: Policy) -> Column:
-    return F.when(F.col("UpdatedAt").isNull(), _null()).when(
-        v.between(0, policy.legacy_max_seconds), v
-    ).otherwise(_zero())
+    return F.when(~v.between(0, policy.legacy_max_seconds), _zero()).otherwise(v)
 
 
 def legacy_bucket_steps(policy: Policy = DEFAULT_POLICY) -> Steps:
@@ -141,7 +139,7 @@ def legacy_bucket_steps(policy: Policy = DEFAULT_POLICY) -> Steps:
     Start C and end U are *day* when their hour is within the standard
     window, *night* otherwise; Dc and Du are their midnights.  The four
     combinations give fixed formulas; a result outside [0, 14 h] becomes 0.
-    ``Event_Duration`` is not used and an open event gives NULL.
+    ``Event_Duration`` is not used; without a start or an end the result is NULL.
     """
     c, u = F.col("CreatedAt"), F.col("UpdatedAt")
     lo, hi = policy.standard_start_hour, policy.standard_end_hour

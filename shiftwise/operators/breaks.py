@@ -25,7 +25,7 @@ from shiftwise.functions.columns import (
     on_days,
     since_day,
 )
-from shiftwise.operators.updates import update_by_key
+from shiftwise.operators.updates import update_by_key, update_where
 from shiftwise.policy import DEFAULT_POLICY, Policy
 
 def _dur() -> Column:
@@ -180,16 +180,21 @@ def adjustment_targets(ev: DataFrame, first_day, last_day,
     )
 
 
+def _adjustment_values(amount: Column, as_of, policy: Policy) -> dict[str, Column]:
+    return {
+        "Adjustment": amount.cast("bigint"),
+        "Adj_Type": F.lit(policy.adjust_type).cast("bigint"),
+        "Comment": F.lit(policy.adjust_comment),
+        "Adjuster": F.lit(policy.adjuster),
+        "adj_time": ntz_literal(as_of),
+    }
+
+
 def adjustment_patches(targets: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The column values written on each adjusted row (one row per rec_id)."""
-    return targets.groupBy("rec_id").agg(F.min("amount").alias("Adjustment")).select(
-        "rec_id",
-        F.col("Adjustment").cast("bigint").alias("Adjustment"),
-        F.lit(policy.adjust_type).cast("bigint").alias("Adj_Type"),
-        F.lit(policy.adjust_comment).alias("Comment"),
-        F.lit(policy.adjuster).alias("Adjuster"),
-        ntz_literal(as_of).alias("adj_time"),
-    )
+    amounts = targets.groupBy("rec_id").agg(F.min("amount").alias("amount"))
+    values = _adjustment_values(F.col("amount"), as_of, policy)
+    return amounts.select("rec_id", *[value.alias(name) for name, value in values.items()])
 
 
 def run_date(as_of) -> _dt.date:
@@ -204,17 +209,20 @@ def previous_day(as_of) -> _dt.date:
     return run_date(as_of) - _dt.timedelta(days=1)
 
 
-def adjust_excess_breaks(ev: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def adjust_excess_breaks(ev: DataFrame, as_of, policy: Policy = DEFAULT_POLICY,
+                         targets: DataFrame | None = None) -> DataFrame:
     """Deduct yesterday's excess break time (relative to ``as_of``).
 
     The full amount goes on both the latest shift and the latest break of
     each flagged employee-day (the break alone when there is no shift).
     Totals ignore existing adjustments, so a rerun with the same ``as_of``
-    changes nothing.  Buckets and ledgers are not reset.
+    changes nothing.  Buckets and ledgers are not reset.  Pass a saved
+    adjustment report of that day as ``targets`` to use its rows.
     """
     day = previous_day(as_of)
-    targets = adjustment_targets(ev, day, day, policy)
-    return update_by_key(ev, adjustment_patches(targets, as_of, policy))
+    if targets is None:
+        targets = adjustment_targets(ev, day, day, policy)
+    return update_by_key(ev, adjustment_patches(targets, as_of, policy), on_days("UpdatedAt", day))
 
 
 def adjustment_report(ev: DataFrame, first_day, last_day, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -293,20 +301,25 @@ def adjust_breaks_lookback(ev: DataFrame, as_of, days: int = 7,
         F.col("adjustment_s").alias("amount"),
         F.explode(F.array("break_id", "shift_id")).alias("rec_id"),
     ).filter(F.col("rec_id").isNotNull())
-    return update_by_key(ev, adjustment_patches(targets, as_of, policy))
+    return update_by_key(ev, adjustment_patches(targets, as_of, policy), since_day("UpdatedAt", first))
 
 
-def record_net_totals(ev: DataFrame, day) -> DataFrame:
-    """Per record ended on ``day``: raw shift seconds and shift/break seconds
-    net of the existing adjustment (NULL when the duration is NULL)."""
+def _record_seconds() -> tuple[Column, Column, Column]:
+    """A record's raw and net shift seconds and its net break seconds."""
     d = F.col("Event_Duration")
     n = d + F.coalesce(F.col("Adjustment"), F.lit(0))
     zero = F.lit(0).cast("bigint")
+    return (
+        F.when(is_shift(), d).otherwise(zero), F.when(is_shift(), n).otherwise(zero), F.when(is_break(), n).otherwise(zero)
+    )
+
+
+def record_net_totals(ev: DataFrame, day) -> DataFrame:
+    """Per record ended on ``day``: raw shift seconds and shift/break seconds
+    net of the existing adjustment (NULL when the duration is NULL)."""
+    s, ns, b = _record_seconds()
     return ev.filter(on_days("UpdatedAt", day)).select(
-        "rec_id",
-        F.when(is_shift(), d).otherwise(zero).alias("shift_s"),
-        F.when(is_shift(), n).otherwise(zero).alias("net_shift_s"),
-        F.when(is_break(), n).otherwise(zero).alias("net_break_s"),
+        "rec_id", s.alias("shift_s"), ns.alias("net_shift_s"), b.alias("net_break_s")
     )
 
 
@@ -318,9 +331,7 @@ def adjust_breaks_per_record(ev: DataFrame, as_of, policy: Policy = DEFAULT_POLI
     tiers read one snapshot and the highest matching tier number wins.  The
     adjustment netted is overwritten, so reruns may change it again.
     """
-    day = previous_day(as_of)
-    nets = record_net_totals(ev, day)
-    s, ns, b = F.col("shift_s"), F.col("net_shift_s"), F.col("net_break_s")
+    s, ns, b = _record_seconds()
     t1, t2, t3 = policy.break_tiers
 
     def tier_test(t, shift: Column) -> Column:
@@ -336,8 +347,8 @@ def adjust_breaks_per_record(ev: DataFrame, as_of, policy: Policy = DEFAULT_POLI
         .when(tier_test(t2, s), F.lit(t2.allowance) - b)
         .when(tier_test(t1, ns), F.lit(t1.allowance) - b)
     )
-    targets = nets.select("rec_id", amount.alias("amount")).filter(F.col("amount").isNotNull())
-    return update_by_key(ev, adjustment_patches(targets, as_of, policy))
+    judged = on_days("UpdatedAt", previous_day(as_of)) & amount.isNotNull()
+    return update_where(ev, judged, _adjustment_values(amount, as_of, policy))
 
 
 __all__ = [

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwise.functions.columns import seconds_between
+from shiftwise.functions.columns import add_seconds, seconds_between
 from shiftwise.schema import EVENT_COLUMNS
 
 VALID_OPS = ("insert", "update", "delete")
@@ -46,11 +46,11 @@ def apply_event_changes(ev: DataFrame, ch: DataFrame) -> DataFrame:
 
 
 def late_changes(ch: DataFrame, max_lag_s: int = 3600) -> DataFrame:
-    """Changes that landed more than ``max_lag_s`` seconds after their commit."""
-    lag = seconds_between("change_ts", "ingested_at")
-    return ch.select("change_id", "rec_id", "op", "change_ts", "ingested_at", lag.alias("lag_s")).filter(
-        F.col("lag_s") > max_lag_s
-    )
+    """Changes that landed more than ``max_lag_s`` seconds after their commit,
+    with their lag rounded down to whole seconds."""
+    late = ch.filter(F.col("ingested_at") > add_seconds("change_ts", max_lag_s))
+    return late.select("change_id", "rec_id", "op", "change_ts", "ingested_at",
+                       seconds_between("change_ts", "ingested_at").alias("lag_s"))
 
 
 def change_feed_issues(ch: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ def change_audit(before: DataFrame, after: DataFrame, key: str = "rec_id") -> Da
     def text(prefix: str, c: str):
         v = F.col(f"{prefix}{c}")
         if typed[c].simpleString().startswith("timestamp"):
-            return F.date_format(v, "yyyy-MM-dd HH:mm:ss")
+            # The wall-clock value's own text: no session time zone is involved.
+            return F.substring(v.cast("string"), 1, 19)
         return v.cast("string")
 
     inserted = F.col("_in_old").isNull()
@@ -115,7 +116,6 @@ def change_audit(before: DataFrame, after: DataFrame, key: str = "rec_id") -> Da
     )
     return (
         joined.select(key, F.when(inserted, "insert").otherwise("update").alias("change"),
-                      F.explode(entries).alias("e"))
-        .filter("e.keep")
+                      F.explode(F.filter(entries, lambda e: e["keep"])).alias("e"))
         .select(key, "e.column_name", "change", "e.old_value", "e.new_value")
     )

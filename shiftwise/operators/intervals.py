@@ -36,56 +36,51 @@ def from_epoch_seconds(c: Column) -> Column:
     return add_seconds(_epoch(), c)
 
 
-def _prefix(marks: DataFrame, queries: DataFrame, values: dict[str, tuple[str, bool, str]],
-            bucket_seconds: int) -> DataFrame:
-    """Prefix aggregates of marks for each query.
-
-    ``marks``: k, t and one column per value; ``queries``: k, t, qid.
-    ``values`` maps an output name to (mark column, inclusive, "sum"/"max"):
-    the aggregate of that column over marks of the same k with t' < t, or
-    t' <= t when inclusive.  Returns qid and the outputs.
-    """
-    bucket = F.floor(F.col("t") / bucket_seconds)
-    marks = marks.withColumn("_b", bucket)
-    queries = queries.withColumn("_b", bucket)
+def _prefix(marks: DataFrame, values: dict[str, tuple[str, bool, str]], bucket_seconds: int) -> DataFrame:
+    """Running totals per employee at each second that has a mark.
+
+    ``marks`` has k, t (whole seconds) and one column per value.  ``values``
+    maps an output name to (mark column, inclusive, "sum"/"max"): the aggregate
+    of that column over the marks of the same k with t' < t, or t' <= t when
+    inclusive.  Returns k, t and the outputs.
 
+    Marks are first combined per second, so a window over one employee and
+    bucket holds at most ``bucket_seconds`` rows, however many events there are.
+    """
     agg_fn = {"sum": F.sum, "max": F.max}
-    mark_cols = sorted({col for col, _, _ in values.values()})
-    both = marks.select("k", "_b", "t", F.lit(None).cast("bigint").alias("qid"), *mark_cols).unionByName(
-        queries.select("k", "_b", "t", "qid", *[F.lit(None).cast("bigint").alias(c) for c in mark_cols])
-    )
-    # One pass over (employee, bucket): the prefix inside the bucket and the
-    # bucket's total.  Queries count in the totals as empty rows, so every
-    # bucket a query falls in has a total row.
+    hows = {col: how for col, _, how in values.values()}
+    seconds = marks.groupBy("k", "t").agg(*[agg_fn[how](col).alias(col) for col, how in hows.items()])
+    seconds = seconds.withColumn("_b", F.floor(F.col("t") / bucket_seconds))
     inner = Window.partitionBy("k", "_b").orderBy("t")
-    whole = Window.partitionBy("k", "_b")
-    within = both.select(
-        "k", "_b", "qid",
+    within = seconds.select(
+        "k", "_b", "t",
         *[
             agg_fn[how](col).over(inner.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
             .alias(f"_in_{name}")
             for name, (col, inclusive, how) in values.items()
         ],
-        *[agg_fn[how](col).over(whole).alias(f"_bt_{name}") for name, (col, _, how) in values.items()],
     )
     # Totals of all earlier buckets: one row per (employee, bucket), bounded
     # by the time span.
     earlier = Window.partitionBy("k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    level1 = within.select("k", "_b", *[f"_bt_{name}" for name in values]).distinct().select(
-        "k", "_b", *[agg_fn[how](f"_bt_{name}").over(earlier).alias(f"_prior_{name}")
-                     for name, (_, _, how) in values.items()]
+    buckets = seconds.groupBy("k", "_b").agg(*[agg_fn[how](col).alias(col) for col, how in hows.items()])
+    prior = buckets.select(
+        "k", "_b", *[agg_fn[how](col).over(earlier).alias(f"_prior_{name}") for name, (col, _, how) in values.items()]
     )
-    within = within.filter(F.col("qid").isNotNull())
-
-    joined = within.join(level1, ["k", "_b"])
     outs = []
     for name, (_, _, how) in values.items():
         a, b = F.col(f"_prior_{name}"), F.col(f"_in_{name}")
-        if how == "sum":
-            outs.append((F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).alias(name))
-        else:
-            outs.append(F.greatest(a, b).alias(name))
-    return joined.select("qid", *outs)
+        total = F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)) if how == "sum" else F.greatest(a, b)
+        outs.append(total.alias(name))
+    return within.join(prior, ["k", "_b"]).select("k", "t", *outs)
+
+
+def _start_and_end_marks(rows: DataFrame) -> DataFrame:
+    """One mark at each interval's start (is_s) and one at its end (is_e)."""
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    return rows.select("k", F.col("s").alias("t"), one.alias("is_s"), zero.alias("is_e")).unionByName(
+        rows.select("k", F.col("e").alias("t"), zero.alias("is_s"), one.alias("is_e"))
+    )
 
 
 def overlapping_events(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
@@ -94,29 +89,22 @@ def overlapping_events(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     Intervals are half-open [CreatedAt, UpdatedAt); touching does not count
     and empty or inverted rows never overlap.  For a shift a, the shifts
     b != a with b.start < a.end and a.start < b.end number
-    #(b.start < a.end) - #(b.end <= a.start) - 1, two prefix counts.
+    #(b.start < a.end) - #(b.end <= a.start) - 1, two running totals.
     """
     shifts = ev.filter(
         is_shift() & F.col("emp_id").isNotNull() & F.col("UpdatedAt").isNotNull()
         & (F.col("UpdatedAt") > F.col("CreatedAt"))
     ).select("rec_id", "emp_id", emp_key().alias("k"),
              epoch_seconds("CreatedAt").alias("s"), epoch_seconds("UpdatedAt").alias("e")).checkpoint()
-    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    marks = shifts.select("k", F.col("s").alias("t"), one.alias("is_s"), zero.alias("is_e")).unionByName(
-        shifts.select("k", F.col("e").alias("t"), zero.alias("is_s"), one.alias("is_e"))
-    )
-    # qid = 2 * rec_id (+1): the end query counts starts, the start query ends.
-    queries = shifts.select("k", F.col("e").alias("t"), (F.col("rec_id") * 2).alias("qid")).unionByName(
-        shifts.select("k", F.col("s").alias("t"), (F.col("rec_id") * 2 + 1).alias("qid"))
-    )
-    counts = _prefix(marks, queries, {"starts_before": ("is_s", False, "sum"),
-                                      "ends_upto": ("is_e", True, "sum")}, bucket_seconds)
-    per_shift = counts.groupBy(F.expr("qid div 2").alias("rec_id")).agg(
-        F.sum(F.when(F.col("qid") % 2 == 0, F.col("starts_before"))).alias("a"),
-        F.sum(F.when(F.col("qid") % 2 == 1, F.col("ends_upto"))).alias("b"),
+    counts = _prefix(_start_and_end_marks(shifts), {"starts_before": ("is_s", False, "sum"),
+                                                    "ends_upto": ("is_e", True, "sum")}, bucket_seconds).checkpoint()
+    at_end = counts.select("k", F.col("t").alias("e"), "starts_before")
+    at_start = counts.select("k", F.col("t").alias("s"), "ends_upto")
+    n = (F.col("starts_before") - F.col("ends_upto") - 1).cast("bigint")
+    return (
+        shifts.join(at_end, ["k", "e"]).join(at_start, ["k", "s"])
+        .select("rec_id", "emp_id", n.alias("n_overlapping")).filter(F.col("n_overlapping") > 0)
     )
-    result = per_shift.select("rec_id", (F.col("a") - F.col("b") - 1).cast("bigint").alias("n_overlapping"))
-    return shifts.select("rec_id", "emp_id").join(result, "rec_id").filter(F.col("n_overlapping") > 0)
 
 
 def merge_work_intervals(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
@@ -131,24 +119,20 @@ def merge_work_intervals(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     rows = ev.filter(
         F.col("emp_id").isNotNull() & F.col("UpdatedAt").isNotNull() & F.col("CreatedAt").isNotNull()
         & (F.col("UpdatedAt") >= F.col("CreatedAt"))
-    ).select("rec_id", "emp_id", emp_key().alias("k"),
+    ).select("emp_id", emp_key().alias("k"),
              epoch_seconds("CreatedAt").alias("s"), epoch_seconds("UpdatedAt").alias("e")).checkpoint()
-    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    marks = rows.select("k", F.col("s").alias("t"), one.alias("is_s"), zero.alias("is_e")).unionByName(
-        rows.select("k", F.col("e").alias("t"), zero.alias("is_s"), one.alias("is_e"))
-    )
-    queries = rows.select("k", F.col("s").alias("t"), F.col("rec_id").alias("qid"))
-    running = _prefix(marks, queries, {"started": ("is_s", False, "sum"),
-                                       "ended": ("is_e", False, "sum")}, bucket_seconds)
-    opens = rows.join(running.withColumnRenamed("qid", "rec_id"), "rec_id").filter(
-        F.col("started") - F.col("ended") == 0
-    )
-    start_marks = opens.select("k", F.col("s").alias("t"), F.col("s").alias("start"))
-    owner = _prefix(start_marks, queries, {"period": ("start", True, "max")}, bucket_seconds)
-    assigned = rows.join(owner.withColumnRenamed("qid", "rec_id"), "rec_id")
-    names = rows.groupBy("k").agg(F.min("emp_id").alias("emp_id"))
-    periods = assigned.groupBy("k", "period").agg(
-        F.max("e").alias("end"), F.count(F.lit(1)).alias("n_events")
+    # Events that start in the same second belong to the same period.
+    starts = rows.groupBy("k", F.col("s").alias("t")).agg(
+        F.max("e").alias("end"), F.count(F.lit(1)).alias("n"), F.min("emp_id").alias("emp_id")
+    ).checkpoint()
+    running = _prefix(_start_and_end_marks(rows), {"started": ("is_s", False, "sum"),
+                                                   "ended": ("is_e", False, "sum")}, bucket_seconds)
+    opens = F.when(F.col("started") == F.col("ended"), F.col("t"))
+    opened = starts.select("k", "t").join(running, ["k", "t"]).select("k", "t", opens.alias("start"))
+    owner = _prefix(opened, {"period": ("start", True, "max")}, bucket_seconds)
+    names = starts.groupBy("k").agg(F.min("emp_id").alias("emp_id"))
+    periods = starts.drop("emp_id").join(owner, ["k", "t"]).groupBy("k", "period").agg(
+        F.max("end").alias("end"), F.sum("n").alias("n_events")
     )
     return periods.join(names, "k").select(
         "emp_id",
@@ -209,7 +193,7 @@ def shift_length_outliers(ev: DataFrame, min_shifts: int = 5) -> DataFrame:
     medians = (
         ranked.filter((F.col("n") >= min_shifts) & (F.col("cum") >= F.ceil(F.col("n") / 2)))
         .groupBy("k").agg(F.min("Event_Duration").alias("median_s"))
-    )
+    ).checkpoint()  # saved, so that the join can split an employee with very many shifts
     d, m = F.col("Event_Duration"), F.col("median_s")
     return shifts.join(medians, "k").filter((d > 2 * m) | (2 * d < m)).select(
         "rec_id", "emp_id", "Event_Duration", F.col("median_s").cast("bigint").alias("median_s")

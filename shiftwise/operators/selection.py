@@ -63,12 +63,11 @@ def open_employees(ev: DataFrame) -> DataFrame:
     )
 
 
-def audit_force_closed(ev: DataFrame, day, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def audit_force_closed(ev: DataFrame, day, marker: str = DEFAULT_POLICY.force_close_marker) -> DataFrame:
     """Events started on ``day`` whose comment carries the force-close marker
     (substring, case ignored)."""
-    marker = F.lit(policy.force_close_marker.upper())
     return ev.filter(on_days("CreatedAt", day) & F.coalesce(
-        F.upper("Comment").contains(marker), F.lit(False)
+        F.upper("Comment").contains(F.lit(marker.upper())), F.lit(False)
     ))
 
 

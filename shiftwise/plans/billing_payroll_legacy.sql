@@ -18,8 +18,8 @@ l1 AS (
     FROM l0),
 l2 AS (
     SELECT *,
-        CASE WHEN UpdatedAt IS NULL THEN NULL WHEN r_std BETWEEN 0 AND 50400 THEN r_std ELSE 0 END AS c_std,
-        CASE WHEN UpdatedAt IS NULL THEN NULL WHEN r_grv BETWEEN 0 AND 50400 THEN r_grv ELSE 0 END AS c_grv
+        CASE WHEN r_std NOT BETWEEN 0 AND 50400 THEN 0 ELSE r_std END AS c_std,
+        CASE WHEN r_grv NOT BETWEEN 0 AND 50400 THEN 0 ELSE r_grv END AS c_grv
     FROM l1),
 l3 AS (
     SELECT *,

@@ -42,7 +42,9 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_event_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the events table with the change log merged in and return it."""
     out_dir = out_dir or new_run_dir(spark, "apply_event_changes")
-    merged = changes.apply_event_changes(_events(spark, data_dir), _changes(spark, data_dir))
+    # The latest change of a row is the same with repeated deliveries.
+    log = read_changes(spark, table_path(data_dir, "clock_event_changes"))
+    merged = changes.apply_event_changes(_events(spark, data_dir), log)
     save_events(merged, f"{out_dir}/events")
     return read_saved_events(spark, f"{out_dir}/events")
 

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftwise.operators import breaks, durations, rollover
 from shiftwise.plans import defaults
 from shiftwise.policy import DEFAULT_POLICY, Policy
-from shiftwise.session import new_run_dir, path_exists
+from shiftwise.session import find_paths, new_run_dir
 from shiftwise.sources.events import dedupe_full_rows, read_employees, read_events, table_path
-from shiftwise.sources.sinks import read_saved_events, save_events, save_table
+from shiftwise.sources.sinks import read_saved_events, read_table, save_events, save_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -38,38 +38,34 @@ def _snapshot(spark: SparkSession, ev: DataFrame, out_dir: str) -> DataFrame:
     return read_saved_events(spark, f"{out_dir}/snapshot")
 
 
-# Single steps ---------------------------------------------------------------
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    save_table(df, path)
+    return read_table(df.sparkSession, path, like=df)
 
 
-def rollover_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: str, as_of,
-                 policy: Policy = DEFAULT_POLICY, saved_input: bool = False) -> DataFrame:
-    """Write the rolled-over table and the rollover report; return the table.
+# The steps.  Each saves its report and returns its changes to the table as a
+# plan, so a job of several steps writes the whole table once. ------------------
 
-    ``saved_input`` tells that ``ev`` is a table written by ``save_events``,
-    so the output needs no re-clustering (the same holds for the other steps).
-    """
+
+def _roll_over(ev: DataFrame, emp: DataFrame, out_dir: str, as_of, policy: Policy) -> DataFrame:
     save_table(rollover.rollover_report(ev, emp), f"{out_dir}/rollover_report")
-    save_events(rollover.roll_over_shifts(ev, emp, as_of, policy), f"{out_dir}/events",
-                clustered=not saved_input)
-    return read_saved_events(spark, f"{out_dir}/events")
+    return rollover.roll_over_shifts(ev, emp, as_of, policy)
 
 
-def adjustment_job(spark: SparkSession, ev: DataFrame, out_dir: str, as_of,
-                   policy: Policy = DEFAULT_POLICY, saved_input: bool = False) -> DataFrame:
-    """Write the adjusted table and the adjustment report; return the table."""
+def _adjust(ev: DataFrame, out_dir: str, as_of, policy: Policy) -> DataFrame:
     day = breaks.previous_day(as_of)
-    save_table(breaks.adjustment_report(ev, day, day, policy), f"{out_dir}/adjustment_report")
-    save_events(breaks.adjust_excess_breaks(ev, as_of, policy), f"{out_dir}/events",
-                clustered=not saved_input)
-    return read_saved_events(spark, f"{out_dir}/events")
+    report = _saved(breaks.adjustment_report(ev, day, day, policy), f"{out_dir}/adjustment_report")
+    return breaks.adjust_excess_breaks(ev, as_of, policy, targets=report)
 
 
-def calculation_job(spark: SparkSession, ev: DataFrame, out_dir: str, as_of,
-                    policy: Policy = DEFAULT_POLICY, saved_input: bool = False) -> DataFrame:
-    """Write the calculated table and the calculation report; return the table."""
+def _calculate(ev: DataFrame, out_dir: str, as_of, policy: Policy) -> DataFrame:
     save_table(durations.calculation_report(ev, as_of, policy), f"{out_dir}/calculation_report")
-    save_events(durations.calculate_durations(ev, as_of, policy), f"{out_dir}/events",
-                clustered=not saved_input)
+    return durations.calculate_durations(ev, as_of, policy)
+
+
+def _written(spark: SparkSession, ev: DataFrame, out_dir: str, clustered: bool = False) -> DataFrame:
+    """Write the job's events table last: a complete one means a complete run."""
+    save_events(ev, f"{out_dir}/events", clustered=clustered)
     return read_saved_events(spark, f"{out_dir}/events")
 
 
@@ -77,16 +73,16 @@ def daily_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: str,
               policy: Policy = DEFAULT_POLICY, take_snapshot: bool = True) -> DataFrame:
     """Rollover, then yesterday's break adjustment, then calculation.
 
-    The input is first saved as a snapshot, so all three steps see the same
-    rows even when the source changes while the job runs.  Each step's
-    result is saved and read back by the next, which keeps every plan short
-    and lets a failed step restart from the previous one.  Pass
-    ``take_snapshot=False`` when ``ev`` is already a saved, immutable table.
+    Events and employees are first saved as a snapshot, so all three steps
+    see the same rows even when the source changes while the job runs.  Pass
+    ``take_snapshot=False`` when both are already saved, immutable tables.
     """
-    snapshot = _snapshot(spark, ev, out_dir) if take_snapshot else ev
-    rolled = rollover_job(spark, snapshot, emp, f"{out_dir}/rollover", as_of, policy, saved_input=True)
-    adjusted = adjustment_job(spark, rolled, f"{out_dir}/adjustment", as_of, policy, saved_input=True)
-    return calculation_job(spark, adjusted, f"{out_dir}/calculation", as_of, policy, saved_input=True)
+    if take_snapshot:
+        ev = _snapshot(spark, ev, out_dir)
+        emp = _saved(emp, f"{out_dir}/employees")
+    rolled = _roll_over(ev, emp, out_dir, as_of, policy)
+    adjusted = _adjust(rolled, out_dir, as_of, policy)
+    return _written(spark, _calculate(adjusted, out_dir, as_of, policy), out_dir)
 
 
 def backfill_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: str,
@@ -94,28 +90,28 @@ def backfill_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: st
     """Replay the nightly job for each day from ``first_day`` to ``last_day``.
 
     Day d runs at d 00:05:00 on the table saved by day d - 1 and saves its
-    result under ``out_dir/day=<d>``; a ``_DONE`` marker is written after the
-    day's table is complete.  Rerunning with the same ``out_dir`` skips the
-    completed days and continues from the last saved table.
+    result under ``out_dir/day=<d>``.  Rerunning with the same ``out_dir`` skips
+    the days whose events table is complete and continues from the last one.
     """
     first = _dt.date.fromisoformat(str(first_day))
     last = _dt.date.fromisoformat(str(last_day))
-    current, saved = ev, False
     day = first
     while day <= last:
-        day_dir = f"{out_dir}/day={day.isoformat()}"
-        marker = f"{day_dir}/_DONE"
-        if not path_exists(spark, marker):
-            # A fresh folder per attempt: a half-written earlier attempt is
-            # never read or overwritten.
-            run_dir = f"{day_dir}/attempt-{uuid.uuid4().hex[:12]}"
-            daily_job(spark, current, emp, run_dir, f"{day.isoformat()} 00:05:00", policy,
-                      take_snapshot=not saved)
-            save_table(spark.createDataFrame([(run_dir,)], "path string"), marker)
-        done_dir = spark.read.parquet(marker).first()[0]
-        current, saved = read_saved_events(spark, f"{done_dir}/calculation/events"), True
+        # A fresh folder per attempt: a half-written earlier attempt is
+        # never read or overwritten.
+        attempts = f"{out_dir}/day={day.isoformat()}/attempt-"
+        done = find_paths(spark, f"{attempts}*/events/_SUCCESS")
+        if done:
+            run_dir = min(done).removesuffix("/events/_SUCCESS")
+        else:
+            run_dir = f"{attempts}{uuid.uuid4().hex[:12]}"
+            daily_job(spark, ev, emp, run_dir, f"{day.isoformat()} 00:05:00", policy,
+                      take_snapshot=day == first)
+        ev = read_saved_events(spark, f"{run_dir}/events")
+        if day == first:
+            emp = read_table(spark, f"{run_dir}/employees", like=emp)
         day += _dt.timedelta(days=1)
-    return current
+    return ev
 
 
 # Jobs over a table folder ---------------------------------------------------
@@ -125,20 +121,22 @@ def roll_over_shifts(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -
     """Midnight rollover of the folder's events at ``as_of``."""
     ev, emp = _inputs(spark, data_dir)
     out = new_run_dir(spark, "roll_over_shifts")
-    return rollover_job(spark, _snapshot(spark, ev, out), emp, out, as_of, saved_input=True)
+    emp = _saved(emp, f"{out}/employees")
+    return _written(spark, _roll_over(_snapshot(spark, ev, out), emp, out, as_of, DEFAULT_POLICY), out)
 
 
 def adjust_excess_breaks(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     """Yesterday's excess-break deduction on the folder's events."""
     ev, _ = _inputs(spark, data_dir)
     out = new_run_dir(spark, "adjust_excess_breaks")
-    return adjustment_job(spark, _snapshot(spark, ev, out), out, as_of, saved_input=True)
+    return _written(spark, _adjust(_snapshot(spark, ev, out), out, as_of, DEFAULT_POLICY), out)
 
 
 def calculate_durations(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     """Duration calculation of the folder's settled, uncalculated events."""
     ev, _ = _inputs(spark, data_dir)
-    return calculation_job(spark, ev, new_run_dir(spark, "calculate_durations"), as_of)
+    out = new_run_dir(spark, "calculate_durations")
+    return _written(spark, _calculate(ev, out, as_of, DEFAULT_POLICY), out, clustered=True)
 
 
 def run_daily(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shiftwise.functions.columns import is_shift, on_days, since_day
 from shiftwise.operators import breaks, durations, employees, intervals, rollover, selection
 from shiftwise.plans import defaults
+from shiftwise.policy import DEFAULT_POLICY
 from shiftwise.session import new_run_dir
 from shiftwise.sources import events as sources
 from shiftwise.sources.sinks import read_table, save_table
@@ -52,6 +53,12 @@ def events(spark: SparkSession, data_dir: str, where: Column | None = None,
     return sources.dedupe_full_rows(ev) if full_rows else sources.dedupe_events(ev)
 
 
+def _with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows, for results that repeated rows cannot change: a lowest
+    or highest value, or a set."""
+    return sources.read_events(spark, sources.table_path(data_dir, "clock_events"))
+
+
 def _ended(spark: SparkSession, data_dir: str, first_day, last_day,
            columns: list[str] | None = BREAK_COLUMNS) -> DataFrame:
     return events(spark, data_dir, on_days("UpdatedAt", first_day, last_day), columns=columns)
@@ -164,13 +171,13 @@ def break_tier_daily_counts(spark: SparkSession, data_dir: str, first_day=defaul
 def latest_shift(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                  last_day=defaults.LAST_DAY) -> DataFrame:
     """Highest-id shift of each employee-day."""
-    return breaks.latest_shift(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
+    return breaks.latest_shift(_with_copies(spark, data_dir), first_day, last_day)
 
 
 def latest_break(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                  last_day=defaults.LAST_DAY) -> DataFrame:
     """Highest-id break of each employee-day."""
-    return breaks.latest_break(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
+    return breaks.latest_break(_with_copies(spark, data_dir), first_day, last_day)
 
 
 def adjustment_report(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
@@ -254,10 +261,7 @@ def close_open_events(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF)
 
 def continuation_shifts(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     """The open shifts the rollover at ``as_of`` creates."""
-    return rollover.continuation_shifts(
-        events(spark, data_dir, columns=["emp_id", "CreatedAt", "UpdatedAt"]),
-        employee_master(spark, data_dir), as_of
-    )
+    return rollover.continuation_shifts(_with_copies(spark, data_dir), employee_master(spark, data_dir), as_of)
 
 
 def rollover_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +275,7 @@ def rollover_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master attributes of every employee seen in the events."""
-    return employees.enrich_employees(events(spark, data_dir, columns=["emp_id"]), employee_master(spark, data_dir))
+    return employees.enrich_employees(_with_copies(spark, data_dir), employee_master(spark, data_dir))
 
 
 def unknown_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,9 +301,10 @@ def employee_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 # Audits -------------------------------------------------------------------------
 
 
-def audit_force_closed(spark: SparkSession, data_dir: str, day=defaults.DAY) -> DataFrame:
-    """Events started on ``day`` that the force-close job closed."""
-    return selection.audit_force_closed(_started(spark, data_dir, day), day).select(
+def audit_force_closed(spark: SparkSession, data_dir: str, day=defaults.DAY,
+                       marker: str = DEFAULT_POLICY.force_close_marker) -> DataFrame:
+    """Events started on ``day`` whose comment says that the force-close job closed them."""
+    return selection.audit_force_closed(_started(spark, data_dir, day), day, marker).select(
         "rec_id", "emp_id", "CreatedAt", "UpdatedAt", "Comment"
     )
 

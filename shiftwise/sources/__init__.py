@@ -5,10 +5,7 @@ from shiftwise.sources.events import (
     dedupe_changes,
     dedupe_events,
     dedupe_full_rows,
-    load_changes,
-    load_employees,
     load_events,
-    load_raw_events,
     read_changes,
     read_employees,
     read_events,
@@ -20,10 +17,7 @@ __all__ = [
     "dedupe_changes",
     "dedupe_events",
     "dedupe_full_rows",
-    "load_changes",
-    "load_employees",
     "load_events",
-    "load_raw_events",
     "read_changes",
     "read_employees",
     "read_events",

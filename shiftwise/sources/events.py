@@ -84,16 +84,3 @@ def dedupe_changes(ch: DataFrame) -> DataFrame:
 def load_events(spark: SparkSession, folder: str) -> DataFrame:
     """Checked events of a table folder, one row per id, every column."""
     return dedupe_full_rows(read_events(spark, table_path(folder, "clock_events")))
-
-
-def load_raw_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Checked events of a table folder, copies included."""
-    return read_events(spark, table_path(folder, "clock_events"))
-
-
-def load_employees(spark: SparkSession, folder: str) -> DataFrame:
-    return read_employees(spark, table_path(folder, "employee_master"))
-
-
-def load_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_changes(spark, table_path(folder, "clock_event_changes"))

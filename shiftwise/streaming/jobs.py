@@ -44,46 +44,30 @@ def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
     return reader.parquet(path)
 
 
-def _run(stream, checkpoint: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append",
-         stop_after_batches: int | None = None) -> None:
-    """Run a query until all available input is processed (or, for tests of
-    restarts, until ``stop_after_batches`` micro-batches have committed)."""
+def _run(stream, checkpoint: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Run a query until all available input is processed."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    if stop_after_batches is None:
-        query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
-        query.awaitTermination()
-        return
-    done = []
-
-    def counted(df: DataFrame, batch_id: int) -> None:
-        on_batch(df, batch_id)
-        done.append(batch_id)
-
-    query = writer.foreachBatch(counted).trigger(availableNow=True).start()
-    while query.isActive and len(done) < stop_after_batches:
-        query.awaitTermination(0.2)
-    query.stop()
+    writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
 
 
 # Change-log streams ----------------------------------------------------------
 
 
 def _change_rows(batch: DataFrame, project: Callable[[DataFrame], DataFrame], bucket_width: int) -> DataFrame:
-    latest = keep_latest(batch.dropDuplicates(["change_id"]).drop("change_ts", "ingested_at"),
+    latest = keep_latest(batch.drop("change_ts", "ingested_at"),
                          ["rec_id"], "change_id")
     return project(latest).withColumn(ROW_BUCKET, F.expr(f"rec_id div {bucket_width}"))
 
 
 def _change_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                    project: Callable[[DataFrame], DataFrame], max_files: int | None,
-                   bucket_width: int, stop_after_batches: int | None) -> DataFrame:
+                   bucket_width: int) -> DataFrame:
     """Run the stream; return the current rows (one per rec_id, latest change)."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         append_versions(_change_rows(batch, project, bucket_width), target, ["rec_id"], "change_id",
                         ROW_BUCKET)
 
-    _run(_source(spark, source, CHANGE_SCHEMA, max_files), checkpoint, on_batch,
-         stop_after_batches=stop_after_batches)
+    _run(_source(spark, source, CHANGE_SCHEMA, max_files), checkpoint, on_batch)
     schema = _change_rows(spark.createDataFrame([], CHANGE_SCHEMA), project, bucket_width).schema
     return current_versions(spark, target, ["rec_id"], "change_id", schema)
 
@@ -100,12 +84,10 @@ def _image_rows(latest: DataFrame) -> DataFrame:
 
 
 def stream_event_changes(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         max_files: int | None = None, bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                         stop_after_batches: int | None = None) -> DataFrame:
+                         max_files: int | None = None, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Merge the change log landing in ``source`` into the table ``target``;
     return the current rows (deleted rows excluded)."""
-    current = _change_stream(spark, source, target, checkpoint, _image_rows, max_files, bucket_width,
-                             stop_after_batches)
+    current = _change_stream(spark, source, target, checkpoint, _image_rows, max_files, bucket_width)
     return _present(spark, current, EVENT_COLUMNS, spark.createDataFrame([], EVENT_SCHEMA))
 
 
@@ -125,12 +107,11 @@ CALCULATED_COLUMNS = ["rec_id", *CALCULATOR_OUTPUTS]
 
 def stream_calculate_durations(spark: SparkSession, source: str, target: str, checkpoint: str,
                                max_files: int | None = None, policy: Policy = DEFAULT_POLICY,
-                               bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                               stop_after_batches: int | None = None) -> DataFrame:
+                               bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Buckets and ledgers of every closed row, recomputed whenever a later
     change of the row arrives."""
     current = _change_stream(spark, source, target, checkpoint, _calculated_rows(policy), max_files,
-                             bucket_width, stop_after_batches)
+                             bucket_width)
     like = spark.createDataFrame([], "rec_id bigint, " + ", ".join(f"{c} bigint" for c in CALCULATOR_OUTPUTS))
     return _present(spark, current, CALCULATED_COLUMNS, like)
 
@@ -141,11 +122,9 @@ def _open_rows(latest: DataFrame) -> DataFrame:
 
 
 def stream_open_events(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       max_files: int | None = None, bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                       stop_after_batches: int | None = None) -> DataFrame:
+                       max_files: int | None = None, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Rows of the shard whose latest image is still open."""
-    current = _change_stream(spark, source, target, checkpoint, _open_rows, max_files, bucket_width,
-                             stop_after_batches)
+    current = _change_stream(spark, source, target, checkpoint, _open_rows, max_files, bucket_width)
     like = spark.createDataFrame([], "rec_id bigint, emp_id string, Event string, CreatedAt timestamp_ntz")
     return _present(spark, current, ["rec_id", "emp_id", "Event", "CreatedAt"], like)
 
@@ -177,22 +156,20 @@ def _total_rows(batch: DataFrame, batch_id: int, policy: Policy) -> DataFrame:
 
 
 def _run_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
-                max_files: int | None, policy: Policy, stop_after_batches: int | None) -> DataFrame | None:
+                max_files: int | None, policy: Policy) -> DataFrame | None:
     """Run the totals stream; return the current totals (latest batch per group)."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         append_versions(_total_rows(batch, batch_id, policy), target, TOTAL_KEY, "batch_id", "work_date")
 
-    _run(_totals(_source(spark, source, EVENT_SCHEMA, max_files)), checkpoint, on_batch, mode="update",
-         stop_after_batches=stop_after_batches)
+    _run(_totals(_source(spark, source, EVENT_SCHEMA, max_files)), checkpoint, on_batch, mode="update")
     schema = _total_rows(_totals(spark.createDataFrame([], EVENT_SCHEMA)), 0, policy).schema
     return current_versions(spark, target, TOTAL_KEY, "batch_id", schema)
 
 
 def stream_daily_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        max_files: int | None = None, policy: Policy = DEFAULT_POLICY,
-                        stop_after_batches: int | None = None) -> DataFrame:
+                        max_files: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Running shift and break totals per employee and end date."""
-    current = _run_totals(spark, source, target, checkpoint, max_files, policy, stop_after_batches)
+    current = _run_totals(spark, source, target, checkpoint, max_files, policy)
     if current is None:
         return spark.createDataFrame(
             [], "emp_id string, work_date date, shift_s bigint, break_s bigint, n_rows bigint")
@@ -200,10 +177,9 @@ def stream_daily_totals(spark: SparkSession, source: str, target: str, checkpoin
 
 
 def stream_excess_breaks(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         max_files: int | None = None, policy: Policy = DEFAULT_POLICY,
-                         stop_after_batches: int | None = None) -> DataFrame:
+                         max_files: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Employee-days currently over their break allowance."""
-    current = _run_totals(spark, source, target, checkpoint, max_files, policy, stop_after_batches)
+    current = _run_totals(spark, source, target, checkpoint, max_files, policy)
     cols = ["emp_id", "work_date", "shift_s", "break_s", "tier", "allowance_s", "adjustment_s"]
     if current is None:
         return spark.createDataFrame(

@@ -28,8 +28,6 @@ def keep_latest(df: DataFrame, key: list[str], version: str) -> DataFrame:
 def append_versions(batch: DataFrame, target: str, key: list[str], version: str, partition: str) -> None:
     """Append the latest row per key of ``batch`` to the table at ``target``,
     partitioned by ``partition`` (a function of the key)."""
-    if batch.isEmpty():
-        return
     keep_latest(batch, key, version).write.mode("append").partitionBy(partition).parquet(target)
 
 

@@ -6,10 +6,11 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftwise.operators import breaks, durations, intervals, rollover, selection
 from shiftwise.plans.nightly import backfill_job, daily_job
-from shiftwise.session import work_dir
+from shiftwise.session import find_paths, work_dir
 from tests.events import by_id, closed, employees, events, ts
 
 AS_OF = "2024-01-16 00:05:00"
@@ -214,8 +215,35 @@ def test_rollover_without_open_rows(spark):
     assert breaks.adjust_excess_breaks(ev, AS_OF).count() == 1
 
 
-def test_adjustment_broadcasts_its_patches(spark, two_nights):
+def test_adjustment_looks_up_only_the_days_rows(spark, two_nights):
     ev = two_nights[0]
     plan = _plan(breaks.adjust_excess_breaks(ev, AS_OF))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+    assert plan.count("Join") == 1 and "Union" in plan
+    assert "Join" not in _plan(breaks.adjust_breaks_per_record(ev, AS_OF))
+
+
+def test_file_count_does_not_depend_on_the_join(spark, sf001):
+    ev, emp = _table_inputs(spark, sf001)
+    files, bound = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for threshold in (bound, "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        base = f"{work_dir(spark)}/tests-{uuid.uuid4().hex[:8]}"
+        daily_job(spark, ev, emp, base, "2025-04-16 00:05:00")
+        files.append(len(find_paths(spark, f"{base}/events/*/part-*")))
+        reports = find_paths(spark, f"{base}/*_report/_SUCCESS")
+        tables = find_paths(spark, f"{base}/*/start_date=2025-04-01")
+        assert len(reports) == 3 and len(tables) == 2
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bound)
+    assert files[1] <= 1.5 * files[0]
+
+
+def test_backfill_ignores_a_half_written_day(spark, two_nights):
+    ev, emp, _, second = two_nights
+    base = f"{work_dir(spark)}/tests-{uuid.uuid4().hex[:8]}"
+    backfill_job(spark, ev, emp, base, "2024-01-16", "2024-01-16")
+    # Made up for the test: an attempt that stopped while it wrote its table.
+    ev.limit(1).write.parquet(f"{base}/day=2024-01-17/attempt-0/snapshot")
+    ev.limit(1).write.parquet(f"{base}/day=2024-01-17/attempt-0/events/_temporary/0")
+    changed = emp.withColumn("Team", F.lit("Changed since"))
+    resumed = backfill_job(spark, ev.limit(0), changed, base, "2024-01-16", "2024-01-17")
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, second.collect()))
