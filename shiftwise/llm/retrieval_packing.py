@@ -20,7 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.llm.storage import save
@@ -184,35 +184,36 @@ def packed(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
     # Tokens that over half of the documents hold say nothing about a subject.
     rarity = np.maximum(0, np.log((n - frequencies + 0.5) / (frequencies + 0.5))).astype(np.float32)
 
-    def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
-        if table is None:
-            return
+    def pack_shard(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
-        number = table["shard"][0].as_py() << 32
         names = table["doc_id"].combine_chunks()
         index = Index([np.frombuffer(i.as_py(), np.uint16) for i in table["ids"]], rarity, total / n)
-        pieces = []
-        for piece in pack(index, SEQUENCE_TOKENS):
-            pieces.append(piece)
-            if len(pieces) == 5_000:
-                yield rows(index, names, number, pieces)
-                pieces = []
-        if pieces:
-            yield rows(index, names, number, pieces)
-
-    def rows(index: Index, names: pa.Array, number: int, pieces: list) -> pa.RecordBatch:
+        pieces = list(pack(index, SEQUENCE_TOKENS))
         document, start, length, sequence, offset = np.array(pieces, np.int64).T
         ids = [index.ids[d][s:s + n].astype("<u4").tobytes() for d, s, n, _, _ in pieces]
-        columns = [
-            names.take(pa.array(document)), pa.array(start), pa.array(length),
-            pa.array([len(index.ids[d]) for d in document.tolist()], pa.int64()),
-            pa.array(sequence + number), pa.array(offset), pa.array(ids, pa.binary()),
-        ]
-        return pa.RecordBatch.from_arrays(
-            columns, ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-        )
+        return pa.table({
+            "doc_id": names.take(pa.array(document)),
+            "start": start,
+            "length": length,
+            "doc_tokens": np.array([len(i) for i in index.ids], np.int64)[document],
+            "sequence_id": sequence + (key[0].as_py() << 32),
+            "offset": offset,
+            "ids": pa.array(ids, pa.binary()),
+        })
+
+    return _sharded(tokens).groupBy("shard").applyInArrow(pack_shard, PIECE_SCHEMA)
+
 
-    shards = max(1, round(total / SHARD_TOKENS))
-    dealt = tokens.repartitionByRange(shards, "rarest", F.xxhash64("doc_id"))
-    return dealt.select("doc_id", "ids", F.spark_partition_id().alias("shard")).mapInArrow(shard, PIECE_SCHEMA)
+def _sharded(tokens: DataFrame) -> DataFrame:
+    """doc_id, ids and shard: about SHARD_TOKENS tokens of documents with like rarest tokens.
+
+    All tokens are laid out in the order of their document's rarest token, and
+    at random among equal ones, and cut into shards.  So a token that is the
+    rarest of very many documents is spread over several shards.
+    """
+    sizes = tokens.groupBy("rarest").agg(F.sum("n_tokens").alias("size"))
+    before = F.sum("size").over(Window.orderBy("rarest")) - F.col("size")
+    layout = F.broadcast(sizes.withColumn("before", before))  # at most one row for each token of the vocabulary
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    place = F.col("before") + F.col("size") * chance
+    return tokens.join(layout, "rarest").select("doc_id", "ids", F.floor(place / SHARD_TOKENS).alias("shard"))

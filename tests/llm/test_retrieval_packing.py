@@ -53,7 +53,7 @@ def test_every_token_is_in_exactly_one_piece(spark, encode, monkeypatch):
             end += length
         assert end <= packing.SEQUENCE_TOKENS
     full = sum(sum(n for _, n in parts) == packing.SEQUENCE_TOKENS for parts in sequences.values())
-    assert len(sequences) - full <= round(sum(map(len, ids.values())) / 40_000)
+    assert len(sequences) - full <= 1 + sum(map(len, ids.values())) // 40_000
 
 
 def test_related_documents_share_a_sequence():
