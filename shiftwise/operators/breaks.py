@@ -180,20 +180,21 @@ def adjustment_targets(ev: DataFrame, first_day, last_day,
     )
 
 
-def _adjustment_values(amount: Column, as_of, policy: Policy) -> dict[str, Column]:
+def adjustment_values(amount: Column, adj_time: Column, policy: Policy) -> dict[str, Column]:
+    """What the adjuster writes on a row it changes."""
     return {
         "Adjustment": amount.cast("bigint"),
         "Adj_Type": F.lit(policy.adjust_type).cast("bigint"),
         "Comment": F.lit(policy.adjust_comment),
         "Adjuster": F.lit(policy.adjuster),
-        "adj_time": ntz_literal(as_of),
+        "adj_time": adj_time,
     }
 
 
 def adjustment_patches(targets: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The column values written on each adjusted row (one row per rec_id)."""
     amounts = targets.groupBy("rec_id").agg(F.min("amount").alias("amount"))
-    values = _adjustment_values(F.col("amount"), as_of, policy)
+    values = adjustment_values(F.col("amount"), ntz_literal(as_of), policy)
     return amounts.select("rec_id", *[value.alias(name) for name, value in values.items()])
 
 
@@ -348,7 +349,7 @@ def adjust_breaks_per_record(ev: DataFrame, as_of, policy: Policy = DEFAULT_POLI
         .when(tier_test(t1, ns), F.lit(t1.allowance) - b)
     )
     judged = on_days("UpdatedAt", previous_day(as_of)) & amount.isNotNull()
-    return update_where(ev, judged, _adjustment_values(amount, as_of, policy))
+    return update_where(ev, judged, adjustment_values(amount, ntz_literal(as_of), policy))
 
 
 __all__ = [

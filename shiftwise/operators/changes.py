@@ -10,7 +10,7 @@ depend on arrival order and applying the same changes twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions.columns import add_seconds, seconds_between
@@ -119,3 +119,16 @@ def change_audit(before: DataFrame, after: DataFrame, key: str = "rec_id") -> Da
                       F.explode(F.filter(entries, lambda e: e["keep"])).alias("e"))
         .select(key, "e.column_name", "change", "e.old_value", "e.new_value")
     )
+
+
+def event_history(ch: DataFrame) -> DataFrame:
+    """What each event looked like from one change to the next.
+
+    One row per change that is not a delete: change_id, valid_from (its commit
+    time), valid_to (that of the row's next change, NULL for the current one)
+    and the image.  Changes are ordered by log position; expects each once.
+    """
+    following = Window.partitionBy("rec_id").orderBy("change_id")
+    return ch.withColumn("valid_to", F.lead("change_ts").over(following)).filter("op <> 'delete'").select(
+        "change_id", F.col("change_ts").alias("valid_from"), "valid_to", *EVENT_COLUMNS
+    )

@@ -90,6 +90,11 @@ def billing_payroll(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     return _ledgers(with_steps(ev.filter(_closed()), live_steps(policy)))
 
 
+def recalculate(ev: DataFrame, cond: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The whole table with buckets and ledgers refilled on the rows of ``cond``."""
+    return _calculate(ev, cond, live_steps(policy))
+
+
 def _calculate(ev: DataFrame, cond: Column, steps) -> DataFrame:
     staged = with_steps(ev, steps)
     values = {out: F.col(helper) for out, helper in CALCULATOR_OUTPUTS.items()}

@@ -107,42 +107,89 @@ def overlapping_events(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     )
 
 
-def merge_work_intervals(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Per employee, the maximal periods covered by closed events of any type.
+def _periods(rows: DataFrame, bucket_seconds: int) -> DataFrame:
+    """The maximal periods that the closed intervals [s, e] of each k cover:
+    k, period (start), end and n (intervals).
 
-    Intervals are closed [CreatedAt, UpdatedAt]: an event starting exactly
-    at the current end continues the period, a one-second gap starts a new
-    one.  A start s opens a period when no interval that started earlier is
-    still running at s, i.e. #(b.start < s) - #(b.end < s) = 0.  Every event
-    then belongs to the latest period start at or before its own start.
+    A start s opens a period when no interval that started earlier is still
+    running at s, i.e. #(b.start < s) - #(b.end < s) = 0.  Every interval then
+    belongs to the latest period start at or before its own start.
     """
-    rows = ev.filter(
-        F.col("emp_id").isNotNull() & F.col("UpdatedAt").isNotNull() & F.col("CreatedAt").isNotNull()
-        & (F.col("UpdatedAt") >= F.col("CreatedAt"))
-    ).select("emp_id", emp_key().alias("k"),
-             epoch_seconds("CreatedAt").alias("s"), epoch_seconds("UpdatedAt").alias("e")).checkpoint()
-    # Events that start in the same second belong to the same period.
+    # Intervals that start in the same second belong to the same period.
     starts = rows.groupBy("k", F.col("s").alias("t")).agg(
-        F.max("e").alias("end"), F.count(F.lit(1)).alias("n"), F.min("emp_id").alias("emp_id")
+        F.max("e").alias("end"), F.count(F.lit(1)).alias("n")
     ).checkpoint()
     running = _prefix(_start_and_end_marks(rows), {"started": ("is_s", False, "sum"),
                                                    "ended": ("is_e", False, "sum")}, bucket_seconds)
     opens = F.when(F.col("started") == F.col("ended"), F.col("t"))
     opened = starts.select("k", "t").join(running, ["k", "t"]).select("k", "t", opens.alias("start"))
     owner = _prefix(opened, {"period": ("start", True, "max")}, bucket_seconds)
-    names = starts.groupBy("k").agg(F.min("emp_id").alias("emp_id"))
-    periods = starts.drop("emp_id").join(owner, ["k", "t"]).groupBy("k", "period").agg(
-        F.max("end").alias("end"), F.sum("n").alias("n_events")
+    return starts.join(owner, ["k", "t"]).groupBy("k", "period").agg(
+        F.max("end").alias("end"), F.sum("n").alias("n")
     )
-    return periods.join(names, "k").select(
+
+
+def merge_work_intervals(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per employee, the maximal periods covered by closed events of any type.
+
+    Intervals are closed [CreatedAt, UpdatedAt]: an event starting exactly
+    at the current end continues the period, a one-second gap starts a new one.
+    """
+    rows = ev.filter(
+        F.col("emp_id").isNotNull() & F.col("UpdatedAt").isNotNull() & F.col("CreatedAt").isNotNull()
+        & (F.col("UpdatedAt") >= F.col("CreatedAt"))
+    ).select("emp_id", emp_key().alias("k"),
+             epoch_seconds("CreatedAt").alias("s"), epoch_seconds("UpdatedAt").alias("e")).checkpoint()
+    names = rows.groupBy("k").agg(F.min("emp_id").alias("emp_id"))
+    return _periods(rows, bucket_seconds).join(names, "k").select(
         "emp_id",
         from_epoch_seconds(F.col("period")).alias("period_start"),
         from_epoch_seconds(F.col("end")).alias("period_end"),
-        "n_events",
+        F.col("n").alias("n_events"),
         (F.col("end") - F.col("period")).cast("bigint").alias("span_s"),
     )
 
 
+# The end of shifts that are still open, in epoch seconds: after any event.
+_STILL_OPEN = 1 << 40
+
+
+def activities_outside_shifts(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Closed breaks and other activities that no shift of the employee fully
+    covers, with the number of seconds left uncovered.
+
+    Shifts are first merged into periods.  The time covered up to t is the
+    length of all periods begun by t, less what the last of them has after t;
+    an activity's covered time is the difference between its end and its start.
+    An open shift covers everything from its start on.
+    """
+    rows = ev.filter(F.col("emp_id").isNotNull() & F.col("CreatedAt").isNotNull()).select(
+        "rec_id", "emp_id", "Event", "CreatedAt", "UpdatedAt", emp_key().alias("k"), is_shift().alias("shift"),
+        epoch_seconds("CreatedAt").alias("s"), epoch_seconds("UpdatedAt").alias("e"),
+    ).checkpoint()
+    shifts = rows.filter("shift").select("k", "s", F.coalesce("e", F.lit(_STILL_OPEN)).alias("e")).filter("e > s")
+    activities = rows.filter("NOT shift AND e > s")
+    periods = _periods(shifts, bucket_seconds)
+    nothing = F.lit(None).cast("bigint")
+    marks = periods.select(
+        "k", F.col("period").alias("t"), (F.col("end") - F.col("period")).alias("length"), "end"
+    )
+    for at in ("s", "e"):
+        marks = marks.unionByName(
+            activities.select("k", F.col(at).alias("t"), nothing.alias("length"), nothing.alias("end"))
+        )
+    begun = _prefix(marks, {"length_begun": ("length", True, "sum"), "last_end": ("end", True, "max")}, bucket_seconds)
+    ahead = F.greatest(F.lit(0), F.coalesce(F.col("last_end") - F.col("t"), F.lit(0)))
+    covered = begun.select("k", "t", (F.col("length_begun") - ahead).alias("covered")).checkpoint()
+    uncovered = F.col("e") - F.col("s") - (F.col("covered_to_end") - F.col("covered_to_start"))
+    return (
+        activities.join(covered.select("k", F.col("t").alias("s"), F.col("covered").alias("covered_to_start")), ["k", "s"])
+        .join(covered.select("k", F.col("t").alias("e"), F.col("covered").alias("covered_to_end")), ["k", "e"])
+        .select("rec_id", "emp_id", "Event", "CreatedAt", "UpdatedAt", uncovered.cast("bigint").alias("uncovered_s"))
+        .filter("uncovered_s > 0")
+    )
+
+
 def hourly_staffing(ev: DataFrame) -> DataFrame:
     """Distinct employees on shift and shift seconds per site and clock hour.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftwise.operators import reports
+from shiftwise.operators import payroll, reports
 from shiftwise.plans.tables import INTERVAL_COLUMNS, LEDGER_COLUMNS, events
 from shiftwise.sources.events import read_events, table_path
 
@@ -40,3 +40,9 @@ def approx_shift_length_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 def approx_top_break_takers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The employees with the most break seconds."""
     return reports.top_break_takers(events(spark, data_dir, columns=["emp_id", "Event", "Event_Duration"]), k)
+
+
+def weekly_overtime(spark: SparkSession, data_dir: str, weekly_hours: int = 40) -> DataFrame:
+    """Payroll hours per employee and week above a weekly threshold."""
+    return payroll.weekly_overtime(events(
+        spark, data_dir, columns=["emp_id", "CreatedAt", *payroll.PAYROLL]), weekly_hours)

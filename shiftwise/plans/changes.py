@@ -81,3 +81,11 @@ def event_change_audit(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
     audit = changes.change_audit(before, after)
     save_table(audit, f"{out_dir}/audit")
     return read_table(spark, f"{out_dir}/audit", like=audit)
+
+
+def build_event_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the history table that the change log describes and return it."""
+    out_dir = out_dir or new_run_dir(spark, "build_event_history")
+    history = changes.event_history(_changes(spark, data_dir))
+    save_table(history, f"{out_dir}/history")
+    return read_table(spark, f"{out_dir}/history", like=history)

@@ -14,3 +14,5 @@ BACKFILL_FIRST_DAY = "2025-04-01"
 BACKFILL_LAST_DAY = "2025-04-07"
 LOOKBACK_DAYS = 7
 MAX_LAG_SECONDS = 3600
+PERIOD_FIRST_DAY = "2025-04-01"
+PERIOD_LAST_DAY = "2025-04-15"

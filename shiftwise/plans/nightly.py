@@ -17,7 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftwise.operators import breaks, durations, rollover
+from shiftwise.functions.columns import on_days
+from shiftwise.operators import breaks, durations, payroll, rollover
 from shiftwise.plans import defaults
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.session import find_paths, new_run_dir
@@ -154,6 +155,34 @@ def backfill_daily_runs(spark: SparkSession, data_dir: str, first_day=defaults.B
     return backfill_job(spark, ev, emp, out_dir, first_day, last_day)
 
 
+def force_close_events(spark: SparkSession, data_dir: str, as_of=defaults.EXPORT_TIME,
+                       max_open_s: int = DEFAULT_POLICY.legacy_max_seconds,
+                       marker: str = DEFAULT_POLICY.force_close_marker) -> DataFrame:
+    """Close events left open too long; also saves the list of their ids."""
+    ev, _ = _inputs(spark, data_dir)
+    out = new_run_dir(spark, "force_close_events")
+    ev = _snapshot(spark, ev, out)
+    save_table(ev.filter(rollover.overdue(as_of, max_open_s)).select("rec_id"), f"{out}/force_closed")
+    return _written(spark, rollover.force_close_events(ev, as_of, max_open_s, marker), out)
+
+
+def restate_payroll_period(spark: SparkSession, data_dir: str, first_day=defaults.PERIOD_FIRST_DAY,
+                           last_day=defaults.PERIOD_LAST_DAY, out_dir: str | None = None) -> DataFrame:
+    """Recalculate a past pay period under the current rules.
+
+    Writes the whole events table with the period's break adjustments, buckets
+    and ledgers restated, and returns each employee's correction.
+    """
+    ev, _ = _inputs(spark, data_dir)
+    out = out_dir or new_run_dir(spark, "restate_payroll_period")
+    ev = _snapshot(spark, ev, out)
+    targets = _saved(breaks.adjustment_report(ev, first_day, last_day), f"{out}/adjustment_report")
+    adjusted = payroll.adjust_period(ev, targets, first_day, last_day)
+    report = _saved(payroll.restatement_report(adjusted, first_day, last_day), f"{out}/corrections")
+    _written(spark, durations.recalculate(adjusted, on_days("UpdatedAt", first_day, last_day)), out)
+    return report
+
+
 def _legacy_job(spark: SparkSession, data_dir: str, job: str, fn) -> DataFrame:
     ev, _ = _inputs(spark, data_dir)
     out_dir = new_run_dir(spark, job)

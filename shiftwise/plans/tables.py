@@ -347,3 +347,16 @@ def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
 def shift_length_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts far shorter or longer than the employee's median shift."""
     return intervals.shift_length_outliers(_closed(spark, data_dir, True, INTERVAL_COLUMNS))
+
+
+def activities_outside_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaks and other activities not fully covered by shifts of the employee."""
+    return intervals.activities_outside_shifts(events(spark, data_dir, columns=INTERVAL_COLUMNS))
+
+
+# Checks of the nightly job ------------------------------------------------------
+
+
+def rollover_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees the rollover closed at midnight who have no event on the new day."""
+    return rollover.rollover_gaps(events(spark, data_dir, columns=["emp_id", "CreatedAt", "UpdatedAt", "Event_type"]))
