@@ -55,8 +55,11 @@ def hours_after_midnight(c: ColumnOrName, hours: int) -> Column:
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Signed whole seconds from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Signed whole seconds from ``start`` to ``end``, truncated toward zero, by
+    the wall clock: no session time zone, and so no summer time, is involved."""
+    gap = _col(end) - _col(start)
+    days, hours, minutes, seconds = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return (days * 86_400 + hours * 3600 + minutes * 60 + seconds).cast("bigint")
 
 
 def ntz_literal(value) -> Column:
