@@ -69,10 +69,12 @@ class WordTokens(dict):
     def of(self, text: str) -> bytes:
         """The ids of a text.  A space after a word always begins a new token."""
         first, *rest = text.split(" ")
-        parts = [self[word] for word in rest]
-        if None in parts or first[-1:].isspace():
-            return self.encode(text)
-        return self.encode(first) + b"".join(parts)
+        if not first[-1:].isspace():
+            try:
+                return self.encode(first) + b"".join(map(self.__getitem__, rest))
+            except TypeError:  # a None among the parts
+                pass
+        return self.encode(text)
 
 
 def tokenized(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -101,12 +103,17 @@ def tokenized(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: s
 
 def postings(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (token, document) pairs in that order, and how often each occurs."""
-    owner = np.repeat(np.arange(len(ids), dtype=np.uint64), [len(i) for i in ids])
-    keys = np.sort((np.concatenate(ids).astype(np.uint64) << np.uint64(32)) | owner)
+    # Both numbers of a pair share one key; short keys sort twice as fast.
+    bits, key = (16, np.uint32) if len(ids) <= 1 << 16 else (32, np.uint64)
+    owner = np.repeat(np.arange(len(ids), dtype=key), [len(i) for i in ids])
+    keys = np.concatenate(ids).astype(key)
+    keys <<= key(bits)
+    keys |= owner
+    keys.sort()
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     times = np.diff(np.r_[starts, len(keys)])
     keys = keys[starts]
-    return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), times
+    return keys >> key(bits), keys & key((1 << bits) - 1), times
 
 
 def document_frequencies(tokens: DataFrame) -> np.ndarray:
@@ -136,7 +143,8 @@ class Index:
         token, self.documents, times = postings(ids)
         lengths = np.array([len(i) for i in ids], np.float32)
         norm = K1 * (1 - B + B * lengths / average_tokens)
-        self.weights = rarity[token] * times * (K1 + 1) / (times + norm[self.documents])
+        times = times.astype(np.float32)
+        self.weights = rarity[token] * times * np.float32(K1 + 1) / (times + norm[self.documents])
         self.first = np.searchsorted(token, np.arange((1 << 16) + 1))
 
     def similar(self, seed: int) -> np.ndarray:
@@ -201,7 +209,9 @@ def packed(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
             "ids": pa.array(ids, pa.binary()),
         })
 
-    return _sharded(tokens).groupBy("shard").applyInArrow(pack_shard, PIECE_SCHEMA)
+    # Twice as many partitions as shards: few get more than two.
+    shards = _sharded(tokens).repartition(2 * (total // SHARD_TOKENS + 1), "shard")
+    return shards.groupBy("shard").applyInArrow(pack_shard, PIECE_SCHEMA)
 
 
 def _sharded(tokens: DataFrame) -> DataFrame:
