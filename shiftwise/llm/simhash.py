@@ -193,9 +193,15 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
+def near_links(prints: DataFrame, max_bits: int, crowd: int | None = None) -> DataFrame:
     """Links (a, b) between the ``node`` values of distinct fingerprints that
-    differ in at most ``max_bits`` bits."""
+    differ in at most ``max_bits`` bits.
+
+    Fingerprints that share a part's value are compared in pairs, unless more
+    than ``crowd`` share it (default: where comparing costs more than
+    ``masked_links``).  In a crowd only enough links are returned to connect
+    what is linked.
+    """
     plan = plan_search(prints, max_bits)
     parts, lookups = [], []
     for i, (mask, threshold) in enumerate(plan):
@@ -219,7 +225,36 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         F.col("fingerprint").alias("wanted"),
     )
     close = F.bit_count(F.col("stored").bitwiseXOR(F.col("wanted"))) <= max_bits
-    return stored.join(wanted, ["part", "value"]).filter(close & (F.col("a") < F.col("b"))).select("a", "b")
+    crowded = save(
+        stored.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") > (crowd or comb(64, max_bits))).select("part", "value"),
+        "crowded-values",
+    )
+    pairs = stored.join(wanted, ["part", "value"]).filter(close & (F.col("a") < F.col("b"))).select("a", "b")
+    if crowded.isEmpty():
+        return pairs
+    stored = stored.join(crowded, ["part", "value"], "left_anti")
+    pairs = stored.join(wanted, ["part", "value"]).filter(close & (F.col("a") != F.col("b"))).select("a", "b")
+    members = wanted.join(crowded, ["part", "value"], "left_semi")
+    members = members.select(F.col("b").alias("node"), F.col("wanted").alias("fingerprint")).distinct()
+    return pairs.union(masked_links(members, max_bits))
+
+
+def masked_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links that connect all distinct fingerprints within ``max_bits`` bits.
+
+    For each choice of ``max_bits`` bits, fingerprints that agree on all others
+    are linked to the first of them; at most 2 ** max_bits can.  The work is in
+    proportion to the fingerprints, however close they lie.
+    """
+    masks = F.array(*[F.lit(_signed(sum(1 << b for b in c))) for c in combinations(range(64), max_bits)])
+    rest = F.col("fingerprint").bitwiseAND(F.bitwise_not("mask"))
+    near = prints.select("node", "fingerprint", F.explode(masks).alias("mask")).groupBy("mask", rest.alias("rest")).agg(
+        F.collect_list("node").alias("nodes")
+    )
+    return near.select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b")).filter("a < b").distinct()
+
+
 
 
 def near_groups(docs: DataFrame, words: int, max_bits: int, id_col: str = "doc_id",

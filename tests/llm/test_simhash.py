@@ -70,6 +70,19 @@ def test_search_finds_every_link_for_every_threshold(spark):
         assert {tuple(r) for r in simhash.near_links(table, bits).collect()} == set(near(prints, bits))
 
 
+def test_crowds_are_connected_like_all_pairs(spark):
+    rng = random.Random(8)
+    center = rng.getrandbits(63)
+    values = {center ^ sum(1 << b for b in rng.sample(range(63), rng.randrange(6))) for _ in range(250)}
+    values |= {rng.getrandbits(63) for _ in range(50)}
+    prints = dict(enumerate(sorted(values)))
+    table = spark.createDataFrame(list(prints.items()), "node long, fingerprint long")
+    for bits in (1, 2):
+        links = [tuple(r) for r in simhash.near_links(table, bits, crowd=20).collect()]
+        assert components(prints, links) == components(prints, near(prints, bits))
+        assert all((prints[a] ^ prints[b]).bit_count() <= bits for a, b in links)
+
+
 def test_thresholds_add_up_and_cost_least():
     costs = [[0.0, 5.0, 6.0, 50.0], [0.0, 1.0, 30.0, 90.0]]
     assert simhash.allocate(costs, 3) == (7.0, [1, 0])
