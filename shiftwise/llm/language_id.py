@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shiftwise.llm.batches import small
 from shiftwise.llm.sampling import sample_classes
 from shiftwise.llm.text import column
 
@@ -147,7 +148,7 @@ def predict_languages(docs: DataFrame, network: Network, id_col: str = "doc_id",
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             languages, scores = [], []
             for value in batch.column(1):
                 text = value.as_py() or ""

@@ -17,6 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from shiftwise.llm.batches import small
 from shiftwise.llm.sampling import sample_classes
 from shiftwise.llm.text import column
 
@@ -119,7 +120,7 @@ def score_quality(docs: DataFrame, model: Model, id_col: str = "doc_id", text_co
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compare = Comparison(model.good, model.bad)
-        for batch in batches:
+        for batch in small(batches):
             values = np.array([compare.advantage(text.as_py() or "") for text in batch.column(1)], float)
             scores = 1 / (1 + np.exp(-np.clip(model.slope * values + model.intercept, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])

@@ -23,13 +23,14 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftwise.llm.batches import small
 from shiftwise.llm.storage import save
 from shiftwise.llm.text import column
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
 # Tokens that one task indexes and packs.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 # A seed is looked up by this many of its rarest tokens.
 QUERY_TOKENS = 25
 K1, B = 1.2, 0.75
@@ -87,7 +88,7 @@ def tokenized(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: s
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokens(ranks)
         end = array("H", [END_OF_TEXT]).tobytes()
-        for batch in batches:
+        for batch in small(batches):
             ids = [words.of(text.as_py() or "") + end for text in batch.column(1)]
             lengths = [len(i) // 2 for i in ids]
             rarest = [int(np.frombuffer(i, np.uint16).max()) for i in ids]
@@ -121,10 +122,9 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(1 << 16, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                token, _, _ = postings([np.frombuffer(i.as_py(), np.uint16) for i in batch.column(0)])
-                found += np.bincount(token, minlength=1 << 16)
+        for batch in small(batches):
+            token, _, _ = postings([np.frombuffer(i.as_py(), np.uint16) for i in batch.column(0)])
+            found += np.bincount(token, minlength=1 << 16)
         token = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(found[token])], ["token", "n"])
 

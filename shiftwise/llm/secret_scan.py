@@ -19,6 +19,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shiftwise.llm.batches import small
 from shiftwise.llm.text import column
 
 ASSIGN = re.compile(
@@ -166,7 +167,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("decoded", pa.bool_())])
         names = ("kind", "start", "end", "decoded")
-        for batch in batches:
+        for batch in small(batches):
             results = [scan(text.as_py() or "") for text in batch.column(1)]
             spans = pa.array([[dict(zip(names, s)) for s in found] for found, _ in results], pa.list_(kind))
             unopened = pa.array([n for _, n in results], pa.int64())

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftwise.llm.batches import small
 from shiftwise.llm.components import connected_components
 from shiftwise.llm.exact_dedup import without_ids
 from shiftwise.llm.storage import save
@@ -79,7 +80,7 @@ def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col:
     """doc_id and fingerprint (as a signed long) of every document."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             found = [majority_bits(shingle_hashes(t.as_py(), words)) for t in batch.column(1)]
             prints = pa.array(np.array(found, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), prints], ["doc_id", "fingerprint"])
