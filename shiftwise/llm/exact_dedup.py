@@ -125,7 +125,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Of equal texts the row with the smallest id stays.  Null counts as the
     empty text, and empty texts are equal.  Rows that repeat an id stay or go
-    together; rows without an id stay only if their whole group has none.
+    together; rows without an id can't be told apart and always stay.
     """
     keyed = _keyed(docs, id_col, text_col)
     prints = save(
@@ -151,7 +151,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             "doc_id",
             "keep_id",
             F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+            F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("doc_id").isNull()).alias("kept"),
             "text_sha256",
         )
     )
@@ -167,4 +167,4 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") ->
     """``docs`` without the rows whose id is in ``dropped`` (column doc_id)."""
     name = "_" + max(docs.columns, key=len)  # longer than any column it could clash with
     dropped = save(dropped.select(F.col("doc_id").alias(name)), "dropped-ids")
-    return docs.join(dropped, column(id_col).cast("long").eqNullSafe(column(name)), "left_anti")
+    return docs.join(dropped, column(id_col).cast("long") == column(name), "left_anti")

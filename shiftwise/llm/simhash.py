@@ -285,6 +285,9 @@ def near_groups(docs: DataFrame, words: int, max_bits: int, id_col: str = "doc_i
 
 def drop_near_copies(docs: DataFrame, words: int, max_bits: int, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """The document with the smallest id of each group, with all its columns."""
+    """The document with the smallest id of each group, with all its columns.
+
+    Rows without an id always stay.
+    """
     groups = near_groups(docs, words, max_bits, id_col, text_col)
     return without_ids(docs, groups.filter("doc_id <> component_id").select("doc_id"), id_col)

@@ -41,9 +41,11 @@ def test_empty_table_and_missing_ids(spark):
     assert exact_dedup.exact_groups(documents(spark, [])).count() == 0
     rows = exact_dedup.exact_groups(documents(spark, [(None, "a"), (7, "a"), (None, "b"), (None, "b")])).collect()
     assert sorted((r.doc_id is None, r.keep_id, r.group_size, r.kept) for r in rows if r.keep_id) == [
-        (False, 7, 2, True), (True, 7, 2, False)
+        (False, 7, 2, True), (True, 7, 2, True)
     ]
     assert [r.kept for r in rows if r.keep_id is None] == [True, True]
+    missing = documents(spark, [(None, "a"), (7, "a"), (8, "a"), (None, "a")])
+    assert sorted(str(r.doc_id) for r in exact_dedup.drop_exact_copies(missing).collect()) == ["7", "None", "None"]
 
 
 @pytest.mark.parametrize("block_bits", [0, 5])
