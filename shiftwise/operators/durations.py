@@ -173,7 +173,7 @@ def stored_ledger_drift(ev: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
         for name in LEDGER_COLUMNS
     ])
     return (
-        staged.select("rec_id", "emp_id", F.explode(pairs).alias("p"))
-        .filter(F.col("p.stored_s").isNotNull() & ~F.col("p.stored_s").eqNullSafe(F.col("p.computed_s")))
+        staged.select("rec_id", "emp_id", F.explode(F.filter(
+            pairs, lambda p: p["stored_s"].isNotNull() & ~p["stored_s"].eqNullSafe(p["computed_s"]))).alias("p"))
         .select("rec_id", "emp_id", "p.ledger", "p.stored_s", "p.computed_s")
     )

@@ -85,9 +85,8 @@ def monthly_payroll_totals(ev: DataFrame) -> DataFrame:
 
 
 def approx_daily_headcount(ev: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct employees starting an event each day (HyperLogLog++;
-    small days are counted exactly by its sparse representation).  Repeated
-    rows do not change a distinct count, so no de-duplication is needed."""
+    """Estimated distinct employees starting an event each day (HyperLogLog++).
+    Repeated rows do not change a distinct count, so no de-duplication is needed."""
     return (
         ev.filter(F.col("emp_id").isNotNull() & F.col("CreatedAt").isNotNull())
         .groupBy(F.to_date("CreatedAt").alias("work_date"))

@@ -74,7 +74,7 @@ def event_change_audit(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
     """Run the nightly job and write, next to its output, the audit of every
     value it changed or inserted."""
     out_dir = out_dir or new_run_dir(spark, "event_change_audit")
-    ev = _events(spark, data_dir)
+    ev = read_events(spark, table_path(data_dir, "clock_events"))
     emp = read_employees(spark, table_path(data_dir, "employee_master"))
     after = daily_job(spark, ev, emp, f"{out_dir}/run", as_of)
     before = read_saved_events(spark, f"{out_dir}/run/snapshot")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.operators.employees import employee_dimension
 from shiftwise.session import new_run_dir
-from shiftwise.sources.events import dedupe_full_rows, read_employees, read_events, table_path
+from shiftwise.sources.events import clustered_events, dedupe_full_rows, read_employees, read_events, table_path
 from shiftwise.sources.sinks import read_saved_events, read_table, save_events, save_table
 
 EMPLOYEE_DIMENSION_COLUMNS = ["EmpID", "LOB", "Team", "Campaign", "Location", "Role", "n_rows"]
@@ -26,12 +26,12 @@ def ingest_events_file(spark: SparkSession, source: str, out_dir: str) -> DataFr
     ``read_events`` raises ``SchemaMismatch`` for a missing column or a
     column of another type, before any output exists.
     """
-    ev = dedupe_full_rows(read_events(spark, source))
+    ev = read_events(spark, source)
+    no_start = F.col("CreatedAt").isNull()
     save_table(
-        ev.filter(F.col("CreatedAt").isNull()).withColumn("reason", F.lit("null_start")),
-        f"{out_dir}/quarantine",
+        dedupe_full_rows(ev.filter(no_start)).withColumn("reason", F.lit("null_start")), f"{out_dir}/quarantine"
     )
-    save_events(ev.filter(F.col("CreatedAt").isNotNull()), f"{out_dir}/events")
+    save_events(clustered_events(ev.filter(~no_start)), f"{out_dir}/events", clustered=False)
     return read_saved_events(spark, f"{out_dir}/events", keep_start_date=True)
 
 

@@ -22,12 +22,12 @@ from shiftwise.operators import breaks, durations, payroll, rollover
 from shiftwise.plans import defaults
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.session import find_paths, new_run_dir
-from shiftwise.sources.events import dedupe_full_rows, read_employees, read_events, table_path
+from shiftwise.sources.events import clustered_events, read_employees, read_events, table_path
 from shiftwise.sources.sinks import read_saved_events, read_table, save_events, save_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    ev = dedupe_full_rows(read_events(spark, table_path(data_dir, "clock_events")))
+    ev = read_events(spark, table_path(data_dir, "clock_events"))
     emp = read_employees(spark, table_path(data_dir, "employee_master"))
     return ev, emp
 
@@ -35,7 +35,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def _snapshot(spark: SparkSession, ev: DataFrame, out_dir: str) -> DataFrame:
     """Save ``ev`` once and read it back: every branch of a job then reads
     the same rows, de-duplicated once, with filters pushed to the scan."""
-    save_events(ev, f"{out_dir}/snapshot")
+    save_events(clustered_events(ev), f"{out_dir}/snapshot", clustered=False)
     return read_saved_events(spark, f"{out_dir}/snapshot")
 
 
@@ -64,9 +64,9 @@ def _calculate(ev: DataFrame, out_dir: str, as_of, policy: Policy) -> DataFrame:
     return durations.calculate_durations(ev, as_of, policy)
 
 
-def _written(spark: SparkSession, ev: DataFrame, out_dir: str, clustered: bool = False) -> DataFrame:
+def _written(spark: SparkSession, ev: DataFrame, out_dir: str) -> DataFrame:
     """Write the job's events table last: a complete one means a complete run."""
-    save_events(ev, f"{out_dir}/events", clustered=clustered)
+    save_events(ev, f"{out_dir}/events", clustered=False)
     return read_saved_events(spark, f"{out_dir}/events")
 
 
@@ -137,7 +137,7 @@ def calculate_durations(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF
     """Duration calculation of the folder's settled, uncalculated events."""
     ev, _ = _inputs(spark, data_dir)
     out = new_run_dir(spark, "calculate_durations")
-    return _written(spark, _calculate(ev, out, as_of, DEFAULT_POLICY), out, clustered=True)
+    return _written(spark, _calculate(clustered_events(ev), out, as_of, DEFAULT_POLICY), out)
 
 
 def run_daily(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
@@ -186,8 +186,7 @@ def restate_payroll_period(spark: SparkSession, data_dir: str, first_day=default
 def _legacy_job(spark: SparkSession, data_dir: str, job: str, fn) -> DataFrame:
     ev, _ = _inputs(spark, data_dir)
     out_dir = new_run_dir(spark, job)
-    save_events(fn(ev), f"{out_dir}/events")
-    return read_saved_events(spark, f"{out_dir}/events")
+    return _written(spark, fn(clustered_events(ev)), out_dir)
 
 
 def adjust_breaks_lookback(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,

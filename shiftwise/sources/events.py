@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftwise.schema import (
     CHANGE_COLUMNS,
@@ -76,6 +77,17 @@ def dedupe_full_rows(ev: DataFrame) -> DataFrame:
     return ev.repartition("rec_id").distinct()
 
 
+def clustered_events(ev: DataFrame) -> DataFrame:
+    """One row per ``rec_id``, in ranges of start date and id.
+
+    For tables that are written partitioned by start date: the shuffle that
+    brings the copies of a row together also puts each date in few tasks, so
+    ``save_events`` needs no other (pass it ``clustered=False``).
+    """
+    day = F.to_date("CreatedAt")
+    return ev.withColumn("_day", day).repartitionByRange("_day", "rec_id").distinct().drop("_day")
+
+
 def dedupe_changes(ch: DataFrame) -> DataFrame:
     """One row per ``change_id`` (repeated deliveries are exact copies)."""
     return ch.dropDuplicates(["change_id"])

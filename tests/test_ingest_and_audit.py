@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shiftwise.operators.changes import change_audit
 from shiftwise.plans.ingest import ingest_events_file
 from shiftwise.session import path_exists, work_dir
-from shiftwise.sources.events import SchemaMismatch
+from shiftwise.sources.events import SchemaMismatch, clustered_events
 from tests.events import closed, events
 
 
@@ -42,6 +42,13 @@ def test_ingest_quarantines_rows_without_start(spark):
     assert [(r["rec_id"], r["reason"]) for r in quarantined] == [(2, "null_start")]
 
 
+def test_copies_are_dropped_and_dates_gathered_in_one_shuffle(spark):
+    row = closed(1, "E1", "2024-01-15 09:00:00", "2024-01-15 10:00:00", 3600)
+    ev = events(spark, [row, row, {**row, "rec_id": 2}])
+    assert clustered_events(ev)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(r["rec_id"] for r in clustered_events(ev).collect()) == [1, 2]
+
+
 def test_change_audit_lists_updates_and_inserts(spark):
     before = events(spark, [closed(1, "E1", "2024-01-15 09:00:00", "2024-01-15 10:00:00", 3600)])
     after = events(spark, [
