@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftwise.llm import exact_dedup, host_rules, mixing, queries, retrieval_packing, simhash
 from shiftwise.llm.storage import save
 
+MIXED_PLACE = "mixed_place"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that pass the quality rules, as does their source."""
@@ -30,13 +32,13 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in the order in which the sources take turns."""
-    return mixing.mix(docs, "source", mixing.share_weights(queries.MIX_EXPONENT))
+    """Number the documents in the order in which the sources take turns."""
+    return mixing.numbered(docs, "source", mixing.share_weights(queries.MIX_EXPONENT), MIXED_PLACE)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return retrieval_packing.packed(docs, queries.vocabulary_file())
+    """Pack the documents into training sequences, numbered in the mixed order."""
+    return retrieval_packing.packed(docs, queries.vocabulary_file(), order_col=MIXED_PLACE)
 
 
 STAGES = [

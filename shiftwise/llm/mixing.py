@@ -157,6 +157,13 @@ def mix_report(docs: DataFrame, source_col: str, weight: Column, id_col: str = "
     return interleaved(narrow, "source", weight, "doc_id").select("row.doc_id", "source", "block", "turn", "place")
 
 
+def numbered(docs: DataFrame, source_col: str, weight: Column, place_col: str, id_col: str = "doc_id",
+             block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """All documents with their place in the mixed order as the column ``place_col``; no two share one."""
+    place = F.col("turn") * block_rows + F.col("place")
+    return interleaved(docs, source_col, weight, id_col, block_rows).select("row.*", place.alias(place_col))
+
+
 def mix(docs: DataFrame, source_col: str, weight: Column, id_col: str = "doc_id") -> DataFrame:
     """All documents in mixed order: written out, the files hold them turn by turn."""
     return (

@@ -7,6 +7,9 @@ begins with a seed document; the index returns the documents most like it that
 are not used yet, and they fill the sequence in that order.  A document that is
 longer than the room left is cut, and its rest begins the next sequence, so
 only the last sequence of a shard has padding.
+
+Documents can come in an order that is to last, such as that of mixed sources.
+Sequences are then numbered by the places of the documents that begin them.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from shiftwise.llm.storage import save
 from shiftwise.llm.text import column
 
 SEQUENCE_TOKENS = 2048
+# A text of 2 GB, the longest there is, has fewer than 2 ** 20 sequences.
+START_BITS = 20
 END_OF_TEXT = 1
 # Tokens that one task indexes and packs.
 SHARD_TOKENS = 2_000_000
@@ -78,8 +83,9 @@ class WordTokens(dict):
         return self.encode(text)
 
 
-def tokenized(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, n_tokens, rarest (its highest token id) and ids of every document.
+def tokenized(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
+              order_col: str | None = None) -> DataFrame:
+    """doc_id, place (null without ``order_col``), n_tokens, rarest (its highest token id) and ids of every document.
 
     ids ends with END_OF_TEXT; null and empty texts consist of it alone.
     Vocabularies number their tokens by frequency, so the highest id is the rarest.
@@ -89,17 +95,19 @@ def tokenized(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: s
         words = WordTokens(ranks)
         end = array("H", [END_OF_TEXT]).tobytes()
         for batch in small(batches):
-            ids = [words.of(text.as_py() or "") + end for text in batch.column(1)]
+            ids = [words.of(text.as_py() or "") + end for text in batch.column(2)]
             lengths = [len(i) // 2 for i in ids]
             rarest = [int(np.frombuffer(i, np.uint16).max()) for i in ids]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(lengths, pa.int64()), pa.array(rarest, pa.int32()), pa.array(ids, pa.binary())],
-                ["doc_id", "n_tokens", "rarest", "ids"],
+                [batch.column(0), batch.column(1), pa.array(lengths, pa.int64()), pa.array(rarest, pa.int32()),
+                 pa.array(ids, pa.binary())],
+                ["doc_id", "place", "n_tokens", "rarest", "ids"],
             )
 
-    return docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text")).mapInArrow(
-        each, "doc_id long, n_tokens long, rarest int, ids binary"
-    )
+    place = F.lit(None) if order_col is None else column(order_col)
+    return docs.select(
+        column(id_col).cast("long").alias("doc_id"), place.cast("long").alias("place"), column(text_col).alias("text")
+    ).mapInArrow(each, "doc_id long, place long, n_tokens long, rarest int, ids binary")
 
 
 def postings(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,33 +186,45 @@ def pack(index: Index, size: int) -> Iterator[tuple[int, int, int, int, int]]:
             matches = iter(index.similar(document).tolist())
 
 
-def packed(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def packed(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
+           order_col: str | None = None) -> DataFrame:
     """All documents cut into pieces of training sequences.
 
     One row per piece: doc_id, start (tokens of its document before it),
     length, doc_tokens, sequence_id, offset (in the sequence), and ids, the token
     ids as unsigned 32-bit little-endian numbers.  Every token of every document
     is in exactly one piece.  Rows that repeat an id are packed apart.
+
+    ``order_col`` has a whole number of 0 or more for each document, no two
+    alike.  In the order of sequence_id, the documents that begin the sequences
+    are then in the order of this column.
     """
-    tokens = save(tokenized(docs, Path(ranks_file).read_bytes(), id_col, text_col), "tokens")
+    tokens = save(tokenized(docs, Path(ranks_file).read_bytes(), id_col, text_col, order_col), "tokens")
     n, total = tokens.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
     frequencies = document_frequencies(tokens)
     # Tokens that over half of the documents hold say nothing about a subject.
     rarity = np.maximum(0, np.log((n - frequencies + 0.5) / (frequencies + 0.5))).astype(np.float32)
 
     def pack_shard(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
+        table = table.sort_by([("place", "ascending"), ("doc_id", "ascending")])
         names = table["doc_id"].combine_chunks()
         index = Index([np.frombuffer(i.as_py(), np.uint16) for i in table["ids"]], rarity, total / n)
         pieces = list(pack(index, SEQUENCE_TOKENS))
         document, start, length, sequence, offset = np.array(pieces, np.int64).T
+        if order_col is None:
+            numbers = sequence + (key[0].as_py() << 32)
+        else:
+            # A document begins at most one sequence in each SEQUENCE_TOKENS of its tokens.
+            begins = offset == 0
+            places = table["place"].to_numpy()[document[begins]]
+            numbers = ((places << START_BITS) + start[begins] // SEQUENCE_TOKENS)[sequence]
         ids = [index.ids[d][s:s + n].astype("<u4").tobytes() for d, s, n, _, _ in pieces]
         return pa.table({
             "doc_id": names.take(pa.array(document)),
             "start": start,
             "length": length,
             "doc_tokens": np.array([len(i) for i in index.ids], np.int64)[document],
-            "sequence_id": sequence + (key[0].as_py() << 32),
+            "sequence_id": numbers,
             "offset": offset,
             "ids": pa.array(ids, pa.binary()),
         })
@@ -226,4 +246,4 @@ def _sharded(tokens: DataFrame) -> DataFrame:
     layout = F.broadcast(sizes.withColumn("before", before))  # at most one row for each token of the vocabulary
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     place = F.col("before") + F.col("size") * chance
-    return tokens.join(layout, "rarest").select("doc_id", "ids", F.floor(place / SHARD_TOKENS).alias("shard"))
+    return tokens.join(layout, "rarest").select("doc_id", "place", "ids", F.floor(place / SHARD_TOKENS).alias("shard"))

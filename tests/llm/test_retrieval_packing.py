@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from shiftwise.llm import mixing
 from shiftwise.llm import retrieval_packing as packing
 from shiftwise.llm.queries import vocabulary_file
 from tests.llm.helpers import ODD_TEXTS, clashing, documents, prose
@@ -87,3 +88,22 @@ def test_bm25_scores_rank_by_shared_rare_tokens():
 
 def test_empty_table(spark):
     assert packing.packed(documents(spark, []), vocabulary_file()).count() == 0
+
+
+def test_sequences_follow_the_mixed_order_of_sources(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 40_000)
+    # Texts longer than a sequence: every document begins at least one.
+    rows = [(i, prose(i, 700), "small" if i % 5 == 0 else "large") for i in range(100)]
+    docs = documents(spark, rows)
+    weights = mixing.listed_weights({"small": 1, "large": 2})
+    mixed = mixing.numbered(docs, "source", weights, "place", block_rows=1).localCheckpoint()
+    pieces = packing.packed(mixed, vocabulary_file(), order_col="place").collect()
+    first = {p.sequence_id: p.doc_id for p in pieces if p.offset == 0}
+    assert len(first) == sum(p.offset == 0 for p in pieces) >= 100
+    begins = list(dict.fromkeys(first[s] for s in sorted(first)))
+    place = {r.doc_id: r.place for r in mixed.collect()}
+    assert begins == sorted(begins, key=place.get)
+    # 20 small and 40 large ones take turns before the small source ends.
+    sources = ["small" if i % 5 == 0 else "large" for i in begins if place[i] < 60]
+    for end in range(15, min(len(sources), 55)):
+        assert abs(sources[:end].count("small") - end / 3) <= 2
