@@ -14,6 +14,7 @@ Sequences are then numbered by the places of the documents that begin them.
 
 from __future__ import annotations
 
+import json
 from array import array
 from base64 import b64decode
 from collections.abc import Iterator
@@ -51,14 +52,14 @@ class WordTokens(dict):
 
     MOST = 300_000
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int]):
         super().__init__()
         pairs = (line.split() for line in ranks.splitlines())
         vocabulary = {b64decode(token): int(rank) for token, rank in pairs}
-        if max(vocabulary.values()) >= 1 << 16:
+        if max(*vocabulary.values(), *added.values()) >= 1 << 16:
             raise ValueError("token ids must fit in 16 bits")
         self.encoding = tiktoken.Encoding(
-            "words", pat_str=WORD_PATTERN, mergeable_ranks=vocabulary, special_tokens={}
+            "words", pat_str=WORD_PATTERN, mergeable_ranks=vocabulary, special_tokens=added
         )
 
     def __missing__(self, word: str) -> bytes | None:
@@ -70,7 +71,7 @@ class WordTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return array("H", self.encoding.encode_ordinary(text)).tobytes()
+        return array("H", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def of(self, text: str) -> bytes:
         """The ids of a text.  A space after a word always begins a new token."""
@@ -83,8 +84,14 @@ class WordTokens(dict):
         return self.encode(text)
 
 
-def tokenized(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
-              order_col: str | None = None) -> DataFrame:
+def added_tokens(ranks_file: str) -> dict[str, int]:
+    """The tokens that a text can name, such as <|endoftext|>, from the .json file beside the ranks."""
+    with Path(ranks_file).with_suffix(".json").open(encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def tokenized(docs: DataFrame, ranks: bytes, added: dict[str, int], id_col: str = "doc_id",
+              text_col: str = "text", order_col: str | None = None) -> DataFrame:
     """doc_id, place (null without ``order_col``), n_tokens, rarest (its highest token id) and ids of every document.
 
     ids ends with END_OF_TEXT; null and empty texts consist of it alone.
@@ -92,7 +99,7 @@ def tokenized(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: s
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(ranks)
+        words = WordTokens(ranks, added)
         end = array("H", [END_OF_TEXT]).tobytes()
         for batch in small(batches):
             ids = [words.of(text.as_py() or "") + end for text in batch.column(2)]
@@ -199,7 +206,8 @@ def packed(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
     alike.  In the order of sequence_id, the documents that begin the sequences
     are then in the order of this column.
     """
-    tokens = save(tokenized(docs, Path(ranks_file).read_bytes(), id_col, text_col, order_col), "tokens")
+    ranks, added = Path(ranks_file).read_bytes(), added_tokens(ranks_file)
+    tokens = save(tokenized(docs, ranks, added, id_col, text_col, order_col), "tokens")
     n, total = tokens.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
     frequencies = document_frequencies(tokens)
     # Tokens that over half of the documents hold say nothing about a subject.

@@ -16,19 +16,19 @@ from tests.llm.helpers import ODD_TEXTS, clashing, documents, prose
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 SPACED = [
     "a  b", "a   b", "a \n b", "a\n b", "a\n  b", " a", "  a", "a ", "a  ", "a\n ", "a \n", "\n", " ", "a\u00a0 b",
     "a \u00a0b", "a\u3000  b", "it's 12 o'clock, isn't it?  <|endoftext|>", "a\t b", "a \t\tb", "x\x1c y", "\u2028 z",
+    "a<|endoftext|>b", "a <|endoftext|> b", "a  <|endoftext|>  b", "a \n <|endoftext|>\n b", "<|endoftext|><|endoftext|>",
 ]
 
 
 def test_word_by_word_ids_equal_those_of_the_whole_text(encode):
     with open(vocabulary_file(), "rb") as file:
-        words = packing.WordTokens(file.read())
+        words = packing.WordTokens(file.read(), packing.added_tokens(vocabulary_file()))
     words.MOST = 5  # forgets words all the time
     for text in SPACED + [t for t in ODD_TEXTS if t and len(t) < 1000] + [" ".join(SPACED)]:
         assert np.frombuffer(words.of(text), np.uint16).tolist() == encode(text), repr(text)
