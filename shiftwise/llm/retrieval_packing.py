@@ -37,8 +37,6 @@ START_BITS = 20
 END_OF_TEXT = 1
 # Tokens that one task indexes and packs.
 SHARD_TOKENS = 2_000_000
-# A seed is looked up by this many of its rarest tokens.
-QUERY_TOKENS = 25
 K1, B = 1.2, 0.75
 
 # How the byte-level vocabularies split a text into words.
@@ -161,16 +159,24 @@ class Index:
         times = times.astype(np.float32)
         self.weights = rarity[token] * times * np.float32(K1 + 1) / (times + norm[self.documents])
         self.first = np.searchsorted(token, np.arange((1 << 16) + 1))
+        # Weights of common tokens are also kept as whole rows, which add up many times as fast.
+        common = np.flatnonzero((np.diff(self.first) > len(ids) // 4) & (rarity > 0))
+        self.rows = {}
+        for term in common.tolist():
+            found = slice(self.first[term], self.first[term + 1])
+            self.rows[term] = row = np.zeros(len(ids), np.float32)
+            row[self.documents[found]] = self.weights[found]
 
     def similar(self, seed: int) -> np.ndarray:
-        """The documents that share any of the seed's rarest tokens, best BM25 score first."""
+        """The documents that share any of the seed's tokens that weigh more than 0, best BM25 score first."""
         terms = np.unique(self.ids[seed])
-        if len(terms) > QUERY_TOKENS:
-            terms = terms[np.argpartition(-self.rarity[terms], QUERY_TOKENS)[:QUERY_TOKENS]]
         scores = np.zeros(len(self.ids), np.float32)
-        for term in terms.tolist():
-            found = slice(self.first[term], self.first[term + 1])
-            scores[self.documents[found]] += self.weights[found]
+        for term in terms[self.rarity[terms] > 0].tolist():
+            if term in self.rows:
+                scores += self.rows[term]
+            else:
+                found = slice(self.first[term], self.first[term + 1])
+                scores[self.documents[found]] += self.weights[found]
         matches = np.flatnonzero(scores)
         return matches[np.argsort(-scores[matches], kind="stable")]
 

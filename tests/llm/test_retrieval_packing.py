@@ -86,6 +86,17 @@ def test_bm25_scores_rank_by_shared_rare_tokens():
     assert index.similar(0).tolist() == expected
 
 
+def test_common_tokens_of_a_long_seed_count():
+    # 100 rare tokens that only the seed has, and 20 less rare ones that it shares.
+    shared = np.arange(1000, 1020, dtype=np.uint16)
+    seed = np.r_[np.arange(2000, 2100, dtype=np.uint16), shared]
+    others = [np.arange(i, i + 20, dtype=np.uint16) for i in range(3000, 3200, 20)]
+    rarity = np.ones(1 << 16, np.float32)
+    rarity[2000:2100] = 9
+    index = packing.Index([seed, *others, shared], rarity, 20)
+    assert index.similar(0).tolist() == [0, 11]
+
+
 def test_empty_table(spark):
     assert packing.packed(documents(spark, []), vocabulary_file()).count() == 0
 
