@@ -13,6 +13,7 @@ import bz2
 import lzma
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -41,10 +42,10 @@ SPAN_SCHEMA = (
 
 
 class Layer(NamedTuple):
-    """A decoded text, and for each of its characters the span it came from."""
+    """A decoded text, and the span of the text around it that a span of its own came from."""
 
     text: str
-    spans: list[tuple[int, int]]
+    place: Callable[[int, int], tuple[int, int]]
 
 
 def secrets(text: str) -> Iterator[tuple[str, int, int]]:
@@ -61,31 +62,43 @@ def secrets(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", match.start(), match.end()
 
 
-WORD = re.compile(r"\S+")
-PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE_RUN = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+# Escapes of escapes, such as %2541 or \\u005cu0041, are resolved at once.
+PERCENT = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+UNICODE = re.compile(r"\\(?:u005[Cc])*u([0-9A-Fa-f]{4})")
+ESCAPES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+|(?:\\(?:u005[Cc])*u[0-9A-Fa-f]{4})+")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 
 
-def _percent(run: str) -> str:
-    return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
+def _resolved(run: str) -> str:
+    code, encoding = (PERCENT, "utf-8") if run[0] == "%" else (UNICODE, "utf-16-be")
+    return bytes.fromhex("".join(code.findall(run))).decode(encoding, "replace")
 
 
-def _unicode(run: str) -> str:
-    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+def _unescaped(text: str) -> Layer | None:
+    """The whole text with its escapes resolved, None if it has none; other characters keep their own places."""
+    # Part i of the layer begins at firsts[i] and came from spans[i]; every other part is an escape.
+    parts, firsts, spans, at, length = [], [], [], 0, 0
+    for match in ESCAPES.finditer(text):
+        for part, span in ((text[at:match.start()], (at, match.start())), (_resolved(match[0]), match.span())):
+            parts.append(part)
+            firsts.append(length)
+            spans.append(span)
+            length += len(part)
+        at = match.end()
+    if not parts:
+        return None
+    parts.append(text[at:])
+    firsts.append(length)
+    spans.append((at, len(text)))
 
+    def place(start: int, end: int) -> tuple[int, int]:
+        i, j = bisect_right(firsts, start) - 1, bisect_right(firsts, end - 1) - 1
+        return (
+            spans[i][0] if i % 2 else spans[i][0] + start - firsts[i],
+            spans[j][1] if j % 2 else spans[j][0] + end - firsts[j],
+        )
 
-def _unescaped(text: str, word: re.Match, run: re.Pattern, decode: Callable[[str], str]) -> Layer:
-    """A word with its escapes resolved; other characters keep their own places."""
-    parts, spans, at = [], [], word.start()
-    for match in run.finditer(text, word.start(), word.end()):
-        decoded = decode(match[0])
-        parts += [text[at:match.start()], decoded]
-        spans += [(i, i + 1) for i in range(at, match.start())] + [match.span()] * len(decoded)
-        at = match.end()
-    parts.append(text[at:word.end()])
-    spans += [(i, i + 1) for i in range(at, word.end())]
-    return Layer("".join(parts), spans)
+    return Layer("".join(parts), place)
 
 
 def _inflate(data: bytes) -> bytes | None:
@@ -115,13 +128,13 @@ def _plain(data: bytes) -> str | None:
     return text if text.translate({9: None, 10: None, 13: None}).isprintable() else None
 
 
+END = object()
+
+
 def unwrapped(text: str) -> Iterator[Layer | None]:
     """The layers directly inside a text; None for one that is too large."""
-    for run, decode in ((PERCENT_RUN, _percent), (UNICODE_RUN, _unicode)):
-        if run.search(text):
-            for word in WORD.finditer(text):
-                if run.search(text, word.start(), word.end()):
-                    yield _unescaped(text, word, run, decode)
+    if ("%" in text or "\\u" in text) and (layer := _unescaped(text)):
+        yield layer
     for run in BASE64_RUN.finditer(text):
         digits = run[0].translate({ord("-"): "+", ord("_"): "/"})
         if len(digits) % 4 == 1:
@@ -131,28 +144,38 @@ def unwrapped(text: str) -> Iterator[Layer | None]:
         if data is None:
             yield None
         elif decoded:
-            yield Layer(decoded, [run.span()] * len(decoded))
+            yield Layer(decoded, lambda start, end, span=run.span(): span)
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int, bool]], int]:
     """All secrets as (kind, start, end, decoded), by place, and the number of unopened layers."""
     found = {span: False for span in secrets(text)}
     unopened = 0
-    # Each layer comes with the texts that it lies in: a layer equal to one of
-    # them would unwrap for ever.
-    work = [(layer, None, (text,)) for layer in unwrapped(text)]
+    # The layers still to come at each depth, and how places there lead to the text around.
+    work = [(unwrapped(text), None)]
+    # A layer can come up again at the same place, in itself even for ever.
+    seen = set()
     while work:
-        layer, outer, around = work.pop()
+        layer = next(work[-1][0], END)
+        if layer is END:
+            work.pop()
+            continue
         if layer is None:
             unopened += 1
             continue
-        if layer.text in around:
+
+        def in_text(start: int, end: int, layer: Layer = layer) -> tuple[int, int]:
+            start, end = layer.place(start, end)
+            for _, place in reversed(work[1:]):
+                start, end = place(start, end)
+            return start, end
+
+        if not layer.text or (key := (hash(layer.text), in_text(0, len(layer.text)))) in seen:
             continue
-        # A layer's places are places in the layer around it: follow them to the text.
-        places = layer.spans if outer is None else [(outer[a][0], outer[b - 1][1]) for a, b in layer.spans]
+        seen.add(key)
         for kind, start, end in secrets(layer.text):
-            found.setdefault((kind, places[start][0], places[end - 1][1]), True)
-        work += [(inner, places, (*around, layer.text)) for inner in unwrapped(layer.text)]
+            found.setdefault((kind, *in_text(start, end)), True)
+        work.append((unwrapped(layer.text), layer.place))
     order = sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     return [(*span, found[span]) for span in order], unopened
 
