@@ -32,9 +32,10 @@ HEX = re.compile(r"[0-9a-f]{16,}")  # whole runs, since a match takes all it can
 MIN_ASSIGNED, MIN_ACCESS = 12, 18
 KINDS = ("assign", "access", "hex")
 
-# Compressed layers are read up to this size.  A larger one is reported as
-# unopened, since a few bytes can unpack to more than a task's memory.
-MAX_LAYER_BYTES = 1 << 26
+# Unpacked data is scanned in windows of about this size, each with the end of the one before.
+WINDOW_BYTES = 1 << 24
+OVERLAP_BYTES = 1 << 20
+READ_BYTES = 1 << 16
 
 SPAN_SCHEMA = (
     "doc_id long, spans array<struct<kind: string, start: long, end: long, decoded: boolean>>, unopened long"
@@ -101,54 +102,95 @@ def _unescaped(text: str) -> Layer | None:
     return Layer("".join(parts), place)
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """Compressed data unpacked, other data as it is, None if it is too large."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        unpacker, unpack = zlib.decompressobj(zlib.MAX_WBITS | 32), "unconsumed_tail"
-    elif data[:3] == b"BZh":
-        unpacker, unpack = bz2.BZ2Decompressor(), None
-    elif data[:6] == b"\xfd7zXZ\x00":
-        unpacker, unpack = lzma.LZMADecompressor(), None
-    else:
-        return data
-    try:
-        out = unpacker.decompress(data, MAX_LAYER_BYTES)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return data
-    left = getattr(unpacker, unpack) if unpack else not unpacker.eof and not unpacker.needs_input
-    return None if left else out
-
-
-def _plain(data: bytes) -> str | None:
-    """The text that ``data`` encodes, None if it is no text."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text.translate({9: None, 10: None, 13: None}).isprintable() else None
+# How gzip, zlib, bz2 and xz data begin.
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
+
+
+def _members(data: bytes, at: int) -> Iterator[tuple[bytes, int]]:
+    """What the packed members that follow one another from ``at`` hold, piece by piece, and where each piece ends."""
+    while magic := PACKED.match(data, at):
+        if magic[0][:1] in b"\x1f\x78":
+            unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        else:
+            unpacker = bz2.BZ2Decompressor() if magic[0][:1] == b"B" else lzma.LZMADecompressor()
+        rest = b""
+        while not unpacker.eof:
+            if not rest and getattr(unpacker, "needs_input", True):
+                rest = data[at:at + READ_BYTES]
+                at += len(rest)
+                if not rest:
+                    return
+            try:
+                out = unpacker.decompress(rest, WINDOW_BYTES)
+            except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                return
+            rest = getattr(unpacker, "unconsumed_tail", b"")
+            if unpacker.eof:
+                at -= len(unpacker.unused_data)
+            yield out, at
+
+
+def _unpacked(data: bytes) -> Iterator[tuple[bytes, int, int, bool]]:
+    """Windows of everything packed in ``data``, the span each came from, and whether more follows."""
+    at = 0
+    while magic := PACKED.search(data, at):
+        start = end = magic.start()
+        window = b""
+        for out, end in _members(data, start):
+            if len(window) + len(out) > WINDOW_BYTES + OVERLAP_BYTES:
+                yield window, start, end, True
+                window = window[-OVERLAP_BYTES:]
+            window += out
+        if window:
+            yield window, start, end, False
+        at = max(end, start + 1)
+
+
+def _readings(data: bytes, place: Callable[[int, int], tuple[int, int]]) -> Iterator[Layer]:
+    """The texts that ``data`` may encode.
+
+    Secrets are ASCII, which reads the same in UTF-8, Latin-1 and their like, so
+    one reading serves for all of them.
+    """
+    yield Layer(data.decode("latin-1"), place)
+    if b"\0" in data:
+        for encoding in ("utf-16-le", "utf-16-be"):
+            text = data.decode(encoding, "replace")
+
+            def wide(start: int, end: int, text: str = text) -> tuple[int, int]:
+                first = len(text[:start].encode("utf-16-le"))
+                return place(first, min(len(data), first + len(text[start:end].encode("utf-16-le"))))
+
+            yield Layer(text, wide)
+
+
+def _layers(data: bytes, place: Callable[[int, int], tuple[int, int]]) -> Iterator[Layer | None]:
+    """The texts that ``data`` may encode and those packed in it; None where a window cuts an encoded part."""
+    yield from _readings(data, place)
+    for window, first, last, more in _unpacked(data):
+        span = place(first, last)
+        yield from _readings(window, lambda start, end, span=span: span)
+        if more and (run := BASE64_RUN.match(window[-OVERLAP_BYTES:].decode("latin-1"))) and run.end() >= OVERLAP_BYTES:
+            yield None
 
 
 END = object()
 
 
 def unwrapped(text: str) -> Iterator[Layer | None]:
-    """The layers directly inside a text; None for one that is too large."""
+    """The layers directly inside a text; None for a part that can't be opened whole."""
     if ("%" in text or "\\u" in text) and (layer := _unescaped(text)):
         yield layer
     for run in BASE64_RUN.finditer(text):
         digits = run[0].translate({ord("-"): "+", ord("_"): "/"})
         if len(digits) % 4 == 1:
             continue
-        data = _inflate(binascii.a2b_base64(digits + "=" * (-len(digits) % 4)))
-        decoded = _plain(data) if data is not None else None
-        if data is None:
-            yield None
-        elif decoded:
-            yield Layer(decoded, lambda start, end, span=run.span(): span)
+        data = binascii.a2b_base64(digits + "=" * (-len(digits) % 4))
+        yield from _layers(data, lambda start, end, span=run.span(): span)
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int, bool]], int]:
-    """All secrets as (kind, start, end, decoded), by place, and the number of unopened layers."""
+    """All secrets as (kind, start, end, decoded), by place, and the number of unopened parts."""
     found = {span: False for span in secrets(text)}
     unopened = 0
     # The layers still to come at each depth, and how places there lead to the text around.
@@ -170,7 +212,11 @@ def scan(text: str) -> tuple[list[tuple[str, int, int, bool]], int]:
                 start, end = place(start, end)
             return start, end
 
-        if not layer.text or (key := (hash(layer.text), in_text(0, len(layer.text)))) in seen:
+        if not layer.text:
+            continue
+        # Texts with the same bytes in memory share a hash, but not their length.
+        key = (hash(layer.text), len(layer.text), in_text(0, len(layer.text)))
+        if key in seen:
             continue
         seen.add(key)
         for kind, start, end in secrets(layer.text):
@@ -181,7 +227,8 @@ def scan(text: str) -> tuple[list[tuple[str, int, int, bool]], int]:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, spans and unopened (layers too large to unpack).
+    """One row per document: doc_id, spans and unopened (encoded parts of over a
+    megabyte, inside packed data, that were not opened whole).
 
     A span has its kind, start and end in code points, and whether it was found
     in a decoded layer.  Null and empty texts have none.
