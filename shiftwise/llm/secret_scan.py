@@ -67,7 +67,10 @@ def secrets(text: str) -> Iterator[tuple[str, int, int]]:
 PERCENT = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
 UNICODE = re.compile(r"\\(?:u005[Cc])*u([0-9A-Fa-f]{4})")
 ESCAPES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+|(?:\\(?:u005[Cc])*u[0-9A-Fa-f]{4})+")
-BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+# Base64 may be wrapped; its line breaks may be escaped and its lines indented.
+LINE_BREAK = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*")
+BASE64_RUN = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{LINE_BREAK.pattern}[A-Za-z0-9+/_-]+)*")
+URL_SAFE = {ord("-"): "+", ord("_"): "/"}
 
 
 def _resolved(run: str) -> str:
@@ -182,11 +185,23 @@ def unwrapped(text: str) -> Iterator[Layer | None]:
     if ("%" in text or "\\u" in text) and (layer := _unescaped(text)):
         yield layer
     for run in BASE64_RUN.finditer(text):
-        digits = run[0].translate({ord("-"): "+", ord("_"): "/"})
-        if len(digits) % 4 == 1:
-            continue
-        data = binascii.a2b_base64(digits + "=" * (-len(digits) % 4))
-        yield from _layers(data, lambda start, end, span=run.span(): span)
+        lines, firsts, at, length = [], [], run.start(), 0
+        for line_end, next_line in [*(b.span() for b in LINE_BREAK.finditer(text, *run.span())), (run.end(), 0)]:
+            lines.append((at, line_end))
+            firsts.append(length)
+            at, length = next_line, length + line_end - at
+        digits = "".join([text[start:end] for start, end in lines]).translate(URL_SAFE)
+        # A path or a word may stand right before the payload.  Four digits hold
+        # three bytes, so one of four ways to group them fits wherever it begins.
+        for skip in range(4):
+            group = digits[skip:len(digits) - ((len(digits) - skip) % 4 == 1)]  # one digit alone is no byte
+
+            def place(start: int, end: int, skip: int = skip, lines: list = lines, firsts: list = firsts) -> tuple[int, int]:
+                """The lines that hold the digits of some bytes."""
+                first, last = skip + start * 4 // 3, skip + (end * 8 - 1) // 6
+                return lines[bisect_right(firsts, first) - 1][0], lines[bisect_right(firsts, last) - 1][1]
+
+            yield from _layers(binascii.a2b_base64(group + "=" * (-len(group) % 4)), place)
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int, bool]], int]:
