@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.llm import (
+    decontamination,
     exact_dedup,
     host_rules,
     language_id,
@@ -124,3 +125,12 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.predict_languages(docs, network).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is in the benchmark, and in which of its items."""
+    found = decontamination.find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans",
+    )
