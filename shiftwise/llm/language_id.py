@@ -29,7 +29,8 @@ FIT_WINDOWS = 8
 EPOCHS = 6
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+# Also matches digits that are no decimal ones, such as ½.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 _REACH = max(WIDTHS) - 1
 
 
@@ -47,6 +48,10 @@ def windows(text: str) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW_BYTES)[::step]
 
 
+def has_letter(text: str) -> bool:
+    return any(match[0].isalpha() for match in LETTER_LIKE.finditer(text))
+
+
 class Network:
     """Filters as one weight for each byte value, place in the filter and filter."""
 
@@ -125,8 +130,8 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 def fit_network(labelled: DataFrame) -> Network:
     """A network for the values of ``lang``, fitted to a bounded sample of (doc_id, text, lang)."""
-    sample, sizes = sample_classes(labelled.filter("text IS NOT NULL"), "lang", FIT_TEXTS)
-    languages = sorted(sizes)
+    sample, _ = sample_classes(labelled, labelled, "lang", FIT_TEXTS)
+    languages = sorted({row.lang for row in sample})
     network, random = Network(languages), np.random.default_rng(0)
     rows, labels = [], []
     for row in sample:
@@ -152,7 +157,7 @@ def predict_languages(docs: DataFrame, network: Network, id_col: str = "doc_id",
             languages, scores = [], []
             for value in batch.column(1):
                 text = value.as_py() or ""
-                if not network.languages or not LETTER.search(text):
+                if not network.languages or not has_letter(text):
                     languages.append(UNDETERMINED)
                     scores.append(0.0)
                     continue

@@ -123,10 +123,13 @@ def _block(subtree: str, tier: int) -> Column:
     return F.expr(f"(start + ({subtree}) * {SUBTREE ** (tier + 1)}L) div {SUBTREE}")
 
 
-def in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` with their ``place`` in this order, counted from 0 over the whole table."""
+def in_order(rows: DataFrame, *order: str, ties: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with their ``place`` in this order, counted from 0 over the whole table.
+
+    Finding the ranges reads only the columns of ``order``; ``ties`` then decide between equal rows.
+    """
     numbered = save(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("number", F.monotonically_increasing_id()),
+        rows.repartitionByRange(*order).sortWithinPartitions(*order, *ties).withColumn("number", F.monotonically_increasing_id()),
         "in-order",
     ).withColumn("part", F.shiftright("number", 33))
     before = F.coalesce(F.sum("rows").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -172,7 +175,7 @@ def verify(docs: DataFrame, received: Mapping[str, str], columns: Sequence[str]
         column(id_col).cast("long").alias("doc_id"), column(source_col).cast("string").alias("tree"),
         recorded.alias("hash"),
         F.when(same, recorded).otherwise(leaf([column(received.get(name, name)) for name in columns])).alias("received"),
-    ), "tree", "doc_id", "hash", "received")
+    ), "tree", "doc_id", ties=("hash", "received"))
     trees = save(leaves.groupBy("tree").agg(F.min("place").alias("start"), F.count(F.lit(1)).alias("size")), "trees")
     nodes = save(
         leaves.join(trees.withColumnRenamed("tree", "name"), F.col("tree").eqNullSafe(F.col("name")))

@@ -90,13 +90,12 @@ def fit_curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tu
     return float(solution[0] / scale), float(solution[1])
 
 
-def fit_model(labelled: DataFrame) -> Model:
-    """A model from (doc_id, text, label), where label 1 is good and 0 is bad.
+def fit_model(docs: DataFrame, labels: DataFrame) -> Model:
+    """A model from texts (doc_id, text) and labels (doc_id, label), where label 1 is good and 0 is bad.
 
-    Rows without a text or label are left out.  Without any the score is 0.5.
+    Documents without a text or label are left out.  Without any the score is 0.5.
     """
-    known = labelled.filter("text IS NOT NULL AND label IN (0, 1)")
-    rows, sizes = sample_classes(known, "label", FIT_TEXTS)
+    rows, sizes = sample_classes(docs, labels.filter("label IN (0, 1)"), "label", FIT_TEXTS)
     if not rows:
         return Model(b"", b"", 0.0, 0.0)
     texts = {label: [row.text for row in rows if row.label == label] for label in sizes}

@@ -108,10 +108,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality; a third of the labels is held out."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     held_out = id_share(3) == 1
-    labelled = docs.select("doc_id", "text").join(
-        labels.filter(~held_out).select("doc_id", F.col("quality").alias("label")), "doc_id"
-    )
-    scores = quality_model.score_quality(docs, quality_model.fit_model(labelled))
+    known = labels.filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = quality_model.score_quality(docs, quality_model.fit_model(docs, known))
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shiftwise.llm import language_id, quality_model, queries
+from shiftwise.llm import language_id, quality_model, queries, sampling
 from tests.llm.helpers import ODD_TEXTS, clashing, documents, prose
 
 
@@ -26,10 +26,10 @@ def test_quality_scores_of_odd_texts(spark):
         + [(900, None, 1), (901, "text", None), (902, "", 0)], "doc_id long, text string, label int",
     )
     docs = clashing(documents(spark, list(enumerate(ODD_TEXTS)) + [(50, prose(99, 300)), (51, "buy3!! " * 50)]))
-    found = {r.doc_id: r.score for r in quality_model.score_quality(docs, quality_model.fit_model(labelled)).collect()}
+    found = {r.doc_id: r.score for r in quality_model.score_quality(docs, quality_model.fit_model(labelled, labelled)).collect()}
     assert len(found) == len(ODD_TEXTS) + 2 and all(0 <= s <= 1 for s in found.values())
     assert found[50] > 0.5 > found[51] and found[0] == found[1]
-    unlabelled = quality_model.fit_model(labelled.filter("label > 5"))
+    unlabelled = quality_model.fit_model(labelled, labelled.filter("label > 5"))
     assert {r.score for r in quality_model.score_quality(docs, unlabelled).collect()} == {0.5}
 
 
@@ -44,9 +44,9 @@ def test_language_of_odd_texts(spark):
     ).union(documents(spark, [(90, None), (91, "x")]).withColumn("lang", F.lit(None)))
     network = language_id.fit_network(labelled)
     assert network.languages == ["XX", "en"]
-    docs = clashing(documents(spark, [(i, t) for i, t in enumerate(ODD_TEXTS)] + [(50, "123 !?"), (51, "HAJJEB " * 9)]))
+    docs = clashing(documents(spark, [(i, t) for i, t in enumerate(ODD_TEXTS)] + [(50, "123 !?"), (51, "HAJJEB " * 9), (52, "½ ②"), (53, "Ⅷ")]))
     found = {r.doc_id: r for r in language_id.predict_languages(docs, network).collect()}
-    assert {i for i, r in found.items() if r.lang_pred == "und"} == {0, 1, 2, 12, 50}
+    assert {i for i, r in found.items() if r.lang_pred == "und"} == {0, 1, 2, 12, 50, 52, 53}
     assert found[51].lang_pred == "XX" and all(0 <= r.score <= 1 for r in found.values())
     nothing = language_id.fit_network(labelled.filter("doc_id < 0"))
     assert {r.lang_pred for r in language_id.predict_languages(docs, nothing).collect()} == {"und"}
@@ -82,3 +82,17 @@ def test_gradients_equal_differences():
         down = loss()
         weight[place] = before
         assert (up - down) / 2e-2 == pytest.approx(gradient[place], rel=0.05)
+
+
+def test_sampling_moves_no_texts(spark):
+    docs = documents(spark, [(i, "é" * 50_000 + str(i), "a") for i in range(30)] + [(30, None), (31, ""), (5, "twice")])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(5, 1), (6, None)], "doc_id long, label int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = sampling.excerpts(docs, labels.limit(9))._jdf.queryExecution().executedPlan().toString()
+        rows, sizes = sampling.sample_classes(docs, labels, "label", 1000)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sizes == {0: 20, 1: 21} and sorted(r.doc_id for r in rows) == sorted([*range(30), 5, 31])
+    assert {len(r.text) for r in rows} == {sampling.EXCERPT, 5, 0}
