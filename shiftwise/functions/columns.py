@@ -54,12 +54,21 @@ def hours_after_midnight(c: ColumnOrName, hours: int) -> Column:
     return add_seconds(midnight(c), hours * 3600)
 
 
+def _exact_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+    gap = _col(end) - _col(start)
+    days, hours, minutes, seconds = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return days * 86_400 + hours * 3600 + minutes * 60 + seconds
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed whole seconds from ``start`` to ``end``, truncated toward zero, by
     the wall clock: no session time zone, and so no summer time, is involved."""
-    gap = _col(end) - _col(start)
-    days, hours, minutes, seconds = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
-    return (days * 86_400 + hours * 3600 + minutes * 60 + seconds).cast("bigint")
+    return _exact_seconds(start, end).cast("bigint")
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Signed microseconds from ``start`` to ``end``, by the wall clock."""
+    return (_exact_seconds(start, end) * 1_000_000).cast("bigint")
 
 
 def ntz_literal(value) -> Column:

@@ -113,6 +113,22 @@ def excess_breaks(ev: DataFrame, first_day, last_day, policy: Policy = DEFAULT_P
     )
 
 
+def missed_breaks(ev: DataFrame, first_day, last_day, work_s: int = 6 * 3600, rest_s: int = 600) -> DataFrame:
+    """Employee-days with over ``work_s`` seconds of shifts and no single break
+    of at least ``rest_s``; shorter breaks do not add up to one."""
+    rows = ev.filter(on_days("UpdatedAt", first_day, last_day) & F.col("emp_id").isNotNull())
+    days = rows.groupBy(emp_key().alias("emp_key"), F.to_date("UpdatedAt").alias("work_date")).agg(
+        F.min("emp_id").alias("emp_id"),
+        _sum_if(is_shift()).alias("shift_s"),
+        F.count_if(is_break()).alias("n_breaks"),
+        F.greatest(F.lit(0), F.coalesce(F.max(F.when(is_break(), F.col("Event_Duration"))), F.lit(0)))
+        .cast("bigint").alias("longest_break_s"),
+    )
+    return days.filter((F.col("shift_s") > work_s) & (F.col("longest_break_s") < rest_s)).select(
+        "emp_id", "work_date", "shift_s", "n_breaks", "longest_break_s"
+    )
+
+
 def break_tier_daily_counts(ev: DataFrame, first_day, last_day,
                             policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per day and tier: flagged employees, seconds to deduct, break seconds."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions.columns import add_seconds, seconds_between
+from shiftwise.functions.columns import add_seconds, emp_key, seconds_between
 from shiftwise.schema import EVENT_COLUMNS
 
 VALID_OPS = ("insert", "update", "delete")
@@ -132,3 +132,122 @@ def event_history(ch: DataFrame) -> DataFrame:
     return ch.withColumn("valid_to", F.lead("change_ts").over(following)).filter("op <> 'delete'").select(
         "change_id", F.col("change_ts").alias("valid_from"), "valid_to", *EVENT_COLUMNS
     )
+
+
+def state_as_of(questions: DataFrame, ch: DataFrame) -> DataFrame:
+    """What each event's record said at the time asked about.
+
+    ``questions`` has rec_id and asked_at; repeated ones get one row.  The answer
+    is the change with the highest log position among those committed by then:
+    state is 'present' with its image, 'deleted', or 'absent' if there is none.
+
+    Questions and changes of a record are put in order together, day by day.
+    The highest position of the days before comes in as the first row of each
+    day, so a record with very many questions or changes is spread over its days.
+    """
+    asked = questions.select("rec_id", "asked_at").distinct()
+    position = F.lit(None).cast("bigint")
+    marks = (
+        ch.select("rec_id", F.col("change_ts").alias("at"), "change_id", F.lit(False).alias("asked"))
+        .unionByName(asked.select("rec_id", F.col("asked_at").alias("at"), position.alias("change_id"), F.lit(True).alias("asked")))
+        .withColumn("day", F.to_date("at"))
+    )
+    earlier = Window.partitionBy("rec_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = marks.groupBy("rec_id", "day").agg(F.max("change_id").alias("last")).select(
+        "rec_id", F.lit(None).cast("timestamp_ntz").alias("at"), F.max("last").over(earlier).alias("change_id"),
+        F.lit(False).alias("asked"), "day",
+    )
+    so_far = Window.partitionBy("rec_id", "day").orderBy("at", "asked").rowsBetween(Window.unboundedPreceding, 0)
+    answers = (
+        marks.unionByName(carried.filter("change_id IS NOT NULL"))
+        .withColumn("answer", F.max("change_id").over(so_far)).filter("asked")
+        .select(F.col("rec_id").alias("asked_id"), F.col("at").alias("asked_at"), F.col("answer").alias("change_id"))
+    )
+    images = ch.dropDuplicates(["change_id"])
+    state = F.when(F.col("change_id").isNull(), "absent").when(F.col("op") == "delete", "deleted").otherwise("present")
+    payload = [F.when(F.col("state") == "present", F.col(c)).alias(c) for c in EVENT_COLUMNS if c != "rec_id"]
+    return answers.join(images, "change_id", "left").withColumn("state", state).select(
+        "asked_at", "state", "change_id", F.col("asked_id").alias("rec_id"), *payload
+    )
+
+
+def adjustment_reversals(entries: DataFrame, ev: DataFrame) -> DataFrame:
+    """Automatic adjustments that a team lead changed or removed next.
+
+    ``entries`` is the log of writes to adjustments, each once, ordered by log
+    position.  Writes that leave amount and type as they were do not count.
+    """
+    in_order = Window.partitionBy("rec_id").orderBy("change_id")
+    amount = F.struct("Adjustment", "Adj_Type")
+    real = entries.withColumn("repeats", F.lag(amount).over(in_order).eqNullSafe(amount)).filter("NOT repeats")
+    following = F.lead(F.struct("change_ts", "changed_by", "Adjustment")).over(in_order)
+    reversed_ = real.withColumn("next", following).filter(
+        (F.upper("changed_by") == "AUTO-ADJUSTER") & (F.col("Adjustment") != 0)
+        & F.upper("next.changed_by").startswith("TL-")
+    )
+    employees = ev.groupBy("rec_id").agg(F.min("emp_id").alias("emp_id"))
+    new = F.col("next.Adjustment")
+    return reversed_.join(employees, "rec_id", "left").select(
+        "change_id", "rec_id", "emp_id", F.col("change_ts").alias("adjusted_at"), F.col("Adjustment").alias("auto_s"),
+        F.col("next.change_ts").alias("reversed_at"), F.col("next.changed_by").alias("reversed_by"), new.alias("new_s"),
+        F.when(F.coalesce(new, F.lit(0)) == 0, "removed").otherwise("changed").alias("kind"),
+    )
+
+
+# Totals kept current from landed changes ---------------------------------------
+
+AMOUNTS = {"payroll_s": ("std_payroll_dur", "grav_payroll_dur"), "bill_s": ("std_bill_dur", "grav_bill_duration")}
+
+
+def ledger_images(ch: DataFrame) -> DataFrame:
+    """Per record and landing date, the image of its highest log position.
+
+    rec_id, batch_date and ``image``: change_id, emp_id, work_date, payroll_s and
+    bill_s.  A deleted record, or one without an employee or start, has none of
+    the last four and so counts nowhere.
+    """
+    counts = (F.col("op") != "delete") & F.col("emp_id").isNotNull() & F.col("CreatedAt").isNotNull()
+    values = {"emp_id": emp_key(), "work_date": F.to_date("CreatedAt")} | {
+        name: F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0)) for name, (a, b) in AMOUNTS.items()
+    }
+    image = F.struct("change_id", *[F.when(counts, value).alias(name) for name, value in values.items()])
+    return ch.groupBy("rec_id", F.to_date("ingested_at").alias("batch_date")).agg(F.max(image).alias("image"))
+
+
+def ledger_corrections(known: DataFrame, landed: DataFrame) -> DataFrame:
+    """What each batch takes from and adds to the totals of an employee-day.
+
+    ``known`` has the images before the first batch (rec_id, image), ``landed``
+    those of the batches (see ``ledger_images``).  When a record's image changes,
+    the old one is taken back and the new one added, wherever each belongs.
+    """
+    in_order = Window.partitionBy("rec_id").orderBy("batch_date")  # known images, without a date, come first
+    images = (
+        known.withColumn("batch_date", F.lit(None).cast("date")).unionByName(landed)
+        .withColumn("new", F.max("image").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("old", F.lag("new").over(in_order))
+        .filter("batch_date IS NOT NULL AND (old IS NULL OR old.change_id < new.change_id)")
+    )
+    sides = F.explode(F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("image")),
+                              F.struct(F.lit(1).alias("sign"), F.col("new").alias("image"))))
+    return (
+        images.select("batch_date", sides.alias("side")).select("batch_date", "side.sign", "side.image.*")
+        .filter("emp_id IS NOT NULL").groupBy("batch_date", "emp_id", "work_date")
+        .agg(*[F.sum(F.col("sign") * F.col(name)).alias(name) for name in AMOUNTS])
+    )
+
+
+def ledger_changes(known: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The totals after each batch that changed them, and by how much.
+
+    ``known`` has the totals before the first batch: emp_id, work_date, payroll_s, bill_s.
+    """
+    so_far = Window.partitionBy("emp_id", "work_date").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
+    rows = known.withColumn("batch_date", F.lit(None).cast("date")).unionByName(corrections)
+    totals = rows.select(
+        "batch_date", "emp_id", "work_date",
+        *[column for name in AMOUNTS for column in (
+            F.sum(name).over(so_far).alias(name), F.col(name).alias(name.replace("_s", "_change_s"))
+        )],
+    )
+    return totals.filter("batch_date IS NOT NULL AND (payroll_change_s <> 0 OR bill_change_s <> 0)")

@@ -21,7 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions.columns import add_seconds, emp_key, is_shift, seconds_between
+from shiftwise.functions.columns import add_seconds, emp_key, is_shift, micros_between, seconds_between
+
+SECOND = 1_000_000  # in the microseconds that exact times are counted in
+
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -36,21 +39,30 @@ def from_epoch_seconds(c: Column) -> Column:
     return add_seconds(_epoch(), c)
 
 
-def _prefix(marks: DataFrame, values: dict[str, tuple[str, bool, str]], bucket_seconds: int) -> DataFrame:
-    """Running totals per employee at each second that has a mark.
+def epoch_micros(c: str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock time."""
+    return micros_between(_epoch(), c)
+
+
+def from_epoch_micros(c: Column) -> Column:
+    return from_epoch_seconds(c.cast("decimal(20,0)") / SECOND)
 
-    ``marks`` has k, t (whole seconds) and one column per value.  ``values``
+
+def _prefix(marks: DataFrame, values: dict[str, tuple[str, bool, str]], bucket: int) -> DataFrame:
+    """Running totals per employee at each time that has a mark.
+
+    ``marks`` has k, t (a whole number) and one column per value.  ``values``
     maps an output name to (mark column, inclusive, "sum"/"max"): the aggregate
     of that column over the marks of the same k with t' < t, or t' <= t when
     inclusive.  Returns k, t and the outputs.
 
-    Marks are first combined per second, so a window over one employee and
-    bucket holds at most ``bucket_seconds`` rows, however many events there are.
+    Marks are first combined per time, so with times in whole seconds a window
+    over one employee and hour has at most 3,600 rows, however many events there are.
     """
     agg_fn = {"sum": F.sum, "max": F.max}
     hows = {col: how for col, _, how in values.values()}
     seconds = marks.groupBy("k", "t").agg(*[agg_fn[how](col).alias(col) for col, how in hows.items()])
-    seconds = seconds.withColumn("_b", F.floor(F.col("t") / bucket_seconds))
+    seconds = seconds.withColumn("_b", F.expr(f"t div {bucket}"))
     inner = Window.partitionBy("k", "_b").orderBy("t")
     within = seconds.select(
         "k", "_b", "t",
@@ -95,9 +107,9 @@ def overlapping_events(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         is_shift() & F.col("emp_id").isNotNull() & F.col("UpdatedAt").isNotNull()
         & (F.col("UpdatedAt") > F.col("CreatedAt"))
     ).select("rec_id", "emp_id", emp_key().alias("k"),
-             epoch_seconds("CreatedAt").alias("s"), epoch_seconds("UpdatedAt").alias("e")).checkpoint()
+             epoch_micros("CreatedAt").alias("s"), epoch_micros("UpdatedAt").alias("e")).checkpoint()
     counts = _prefix(_start_and_end_marks(shifts), {"starts_before": ("is_s", False, "sum"),
-                                                    "ends_upto": ("is_e", True, "sum")}, bucket_seconds).checkpoint()
+                                                    "ends_upto": ("is_e", True, "sum")}, bucket_seconds * SECOND).checkpoint()
     at_end = counts.select("k", F.col("t").alias("e"), "starts_before")
     at_start = counts.select("k", F.col("t").alias("s"), "ends_upto")
     n = (F.col("starts_before") - F.col("ends_upto") - 1).cast("bigint")
@@ -107,25 +119,26 @@ def overlapping_events(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     )
 
 
-def _periods(rows: DataFrame, bucket_seconds: int) -> DataFrame:
+def _periods(rows: DataFrame, bucket: int) -> DataFrame:
     """The maximal periods that the closed intervals [s, e] of each k cover:
-    k, period (start), end and n (intervals).
+    k, period (start), end, n (intervals) and the lowest emp_id, if ``rows`` has one.
 
     A start s opens a period when no interval that started earlier is still
     running at s, i.e. #(b.start < s) - #(b.end < s) = 0.  Every interval then
     belongs to the latest period start at or before its own start.
     """
-    # Intervals that start in the same second belong to the same period.
+    names = [F.min("emp_id").alias("emp_id")] if "emp_id" in rows.columns else []
+    # Intervals that start at the same time belong to the same period.
     starts = rows.groupBy("k", F.col("s").alias("t")).agg(
-        F.max("e").alias("end"), F.count(F.lit(1)).alias("n")
+        F.max("e").alias("end"), F.count(F.lit(1)).alias("n"), *names
     ).checkpoint()
     running = _prefix(_start_and_end_marks(rows), {"started": ("is_s", False, "sum"),
-                                                   "ended": ("is_e", False, "sum")}, bucket_seconds)
+                                                   "ended": ("is_e", False, "sum")}, bucket)
     opens = F.when(F.col("started") == F.col("ended"), F.col("t"))
     opened = starts.select("k", "t").join(running, ["k", "t"]).select("k", "t", opens.alias("start"))
-    owner = _prefix(opened, {"period": ("start", True, "max")}, bucket_seconds)
+    owner = _prefix(opened, {"period": ("start", True, "max")}, bucket)
     return starts.join(owner, ["k", "t"]).groupBy("k", "period").agg(
-        F.max("end").alias("end"), F.sum("n").alias("n")
+        F.max("end").alias("end"), F.sum("n").alias("n"), *names
     )
 
 
@@ -133,20 +146,49 @@ def merge_work_intervals(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     """Per employee, the maximal periods covered by closed events of any type.
 
     Intervals are closed [CreatedAt, UpdatedAt]: an event starting exactly
-    at the current end continues the period, a one-second gap starts a new one.
+    at the current end continues the period, any gap starts a new one.
     """
     rows = ev.filter(
         F.col("emp_id").isNotNull() & F.col("UpdatedAt").isNotNull() & F.col("CreatedAt").isNotNull()
         & (F.col("UpdatedAt") >= F.col("CreatedAt"))
     ).select("emp_id", emp_key().alias("k"),
-             epoch_seconds("CreatedAt").alias("s"), epoch_seconds("UpdatedAt").alias("e")).checkpoint()
+             epoch_micros("CreatedAt").alias("s"), epoch_micros("UpdatedAt").alias("e")).checkpoint()
     names = rows.groupBy("k").agg(F.min("emp_id").alias("emp_id"))
-    return _periods(rows, bucket_seconds).join(names, "k").select(
+    return _periods(rows.drop("emp_id"), bucket_seconds * SECOND).join(names, "k").select(
         "emp_id",
-        from_epoch_seconds(F.col("period")).alias("period_start"),
-        from_epoch_seconds(F.col("end")).alias("period_end"),
+        from_epoch_micros(F.col("period")).alias("period_start"),
+        from_epoch_micros(F.col("end")).alias("period_end"),
         F.col("n").alias("n_events"),
-        (F.col("end") - F.col("period")).cast("bigint").alias("span_s"),
+        F.expr(f"(end - period) div {SECOND}").alias("span_s"),
+    )
+
+
+def missed_rest_periods(ev: DataFrame, min_rest_h: int = 11, bucket_seconds: int = 3600) -> DataFrame:
+    """Duties so long that no rest of ``min_rest_h`` hours fits into the 24 hours
+    after their start.
+
+    An employee rests while none of their shifts runs; only rests of at least
+    ``min_rest_h`` hours end a duty.  Shifts are first merged into periods, whose
+    number is bounded by the time span, so a login that many people share is no
+    larger than others where periods are put in order.
+    """
+    rows = ev.filter(is_shift() & F.col("emp_id").isNotNull() & (F.col("UpdatedAt") > F.col("CreatedAt"))).select(
+        "emp_id", emp_key().alias("k"), epoch_micros("CreatedAt").alias("s"), epoch_micros("UpdatedAt").alias("e")
+    ).checkpoint()
+    in_order = Window.partitionBy("k").orderBy("period")
+    rest = F.col("period") - F.lag("end").over(in_order)
+    begins = F.coalesce(F.col("rest") >= min_rest_h * 3600 * SECOND, F.lit(True))
+    duties = (
+        _periods(rows, bucket_seconds * SECOND).withColumn("rest", rest).withColumn("begins", begins)
+        .withColumn("duty", F.count_if("begins").over(in_order))
+        .groupBy("k", "duty").agg(
+            F.min("emp_id").alias("emp_id"), F.min("period").alias("start"), F.max("end").alias("end"),
+            F.sum("n").alias("n_shifts"), F.max(F.when(~F.col("begins"), F.col("rest"))).alias("longest"),
+        )
+    )
+    return duties.filter(F.col("end") - F.col("start") > (24 - min_rest_h) * 3600 * SECOND).select(
+        "emp_id", from_epoch_micros(F.col("start")).alias("duty_start"), from_epoch_micros(F.col("end")).alias("duty_end"),
+        "n_shifts", F.expr(f"coalesce(longest, 0L) div {SECOND}").alias("longest_rest_s"),
     )
 
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiftwise.functions.columns import date_literal, on_days
 from shiftwise.operators import changes
 from shiftwise.plans import defaults
 from shiftwise.plans.nightly import daily_job
-from shiftwise.session import new_run_dir
+from shiftwise.session import find_paths, new_run_dir
 from shiftwise.sources.events import (
     dedupe_changes,
     dedupe_full_rows,
+    read_adjustment_changes,
     read_changes,
     read_employees,
     read_events,
@@ -89,3 +94,75 @@ def build_event_history(spark: SparkSession, data_dir: str, out_dir: str | None
     history = changes.event_history(_changes(spark, data_dir))
     save_table(history, f"{out_dir}/history")
     return read_table(spark, f"{out_dir}/history", like=history)
+
+
+def adjustment_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Automatic break adjustments that a team lead later changed or removed."""
+    entries = read_adjustment_changes(spark, table_path(data_dir, "adjustment_changes")).dropDuplicates(["change_id"])
+    # Copies of an event share their employee.
+    return changes.adjustment_reversals(entries, read_events(spark, table_path(data_dir, "clock_events")))
+
+
+IMAGE = "struct<change_id: bigint, emp_id: string, work_date: date, payroll_s: bigint, bill_s: bigint>"
+
+
+def _last_step(spark: SparkSession, out_dir: str) -> tuple[str, str | None]:
+    """The last landing date that is complete under ``out_dir``, and its step's folder."""
+    done = {}
+    for path in find_paths(spark, f"{out_dir}/through=*/step-*/totals/_SUCCESS"):
+        folder = path.removesuffix("/totals/_SUCCESS")
+        day = folder.rpartition("/through=")[2].partition("/")[0]
+        done[day] = min(done.get(day, folder), folder)  # a repeated step has the same rows
+    return max(done.items(), default=("0001-01-01", None))
+
+
+def ledger_totals_from_changes(spark: SparkSession, data_dir: str, through=None, out_dir: str | None = None) -> DataFrame:
+    """Bring the billing and payroll totals per employee-day up to date with the
+    changes landed up to the date ``through`` (all, if None), and return the log
+    of what every batch changed.
+
+    A batch is what landed on one date; pass ``through`` only dates that are over.
+    A run takes all batches that are due in one pass, whatever their number, and
+    saves the images and totals that the next run begins with.  Called again with
+    the same ``out_dir``, it goes on after the last date that was saved, so no
+    batch counts twice, and only the changes landed since are read in full.
+    """
+    out_dir = out_dir or new_run_dir(spark, "ledger_totals_from_changes")
+    landed = F.to_date("ingested_at")
+    log = read_changes(spark, table_path(data_dir, "clock_event_changes"))
+    last, step = _last_step(spark, out_dir)
+    due = log.filter(on_days("ingested_at", last, through or "9998-12-31") & (landed > date_literal(last)))
+    day = due.select(F.max(landed)).first()[0]
+    if day:
+        known_images, known_totals = (
+            spark.read.schema(schema).parquet(f"{step}/{name}") if step else spark.createDataFrame([], schema)
+            for name, schema in (("images", f"rec_id bigint, image {IMAGE}"),
+                                 ("totals", "emp_id string, work_date date, payroll_s bigint, bill_s bigint"))
+        )
+        new = f"{out_dir}/through={day}/step-{uuid.uuid4().hex[:12]}"
+        save_table(changes.ledger_images(due), f"{new}/landed")
+        images = read_table(spark, f"{new}/landed")
+        save_table(changes.ledger_corrections(known_images, images), f"{new}/corrections")
+        corrections = read_table(spark, f"{new}/corrections")
+        save_table(changes.ledger_changes(known_totals, corrections), f"{new}/log")
+        save_table(known_images.unionByName(images.drop("batch_date")).groupBy("rec_id").agg(F.max("image").alias("image")),
+                   f"{new}/images")
+        # The totals come last: with them, the step is complete.
+        save_table(known_totals.unionByName(corrections.drop("batch_date")).groupBy("emp_id", "work_date")
+                   .agg(F.sum("payroll_s").alias("payroll_s"), F.sum("bill_s").alias("bill_s")), f"{new}/totals")
+    return _ledger_log(spark, out_dir)
+
+
+LEDGER_LOG = ("batch_date date, emp_id string, work_date date, payroll_s bigint, payroll_change_s bigint, "
+              "bill_s bigint, bill_change_s bigint")
+
+
+def _ledger_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What all completed steps changed."""
+    steps = {}
+    for path in sorted(find_paths(spark, f"{out_dir}/through=*/step-*/totals/_SUCCESS"), reverse=True):
+        folder = path.removesuffix("/totals/_SUCCESS")
+        steps[folder.rpartition("/step-")[0]] = f"{folder}/log"
+    if not steps:
+        return spark.createDataFrame([], LEDGER_LOG)
+    return spark.read.schema(LEDGER_LOG).parquet(*steps.values())

@@ -192,8 +192,9 @@ def _legacy_job(spark: SparkSession, data_dir: str, job: str, fn) -> DataFrame:
 def adjust_breaks_lookback(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
                            days: int = defaults.LOOKBACK_DAYS) -> DataFrame:
     """Legacy seven-day break adjustment, written as a new events table."""
-    return _legacy_job(spark, data_dir, "adjust_breaks_lookback",
-                       lambda ev: breaks.adjust_breaks_lookback(ev, as_of, days))
+    ev, _ = _inputs(spark, data_dir)
+    out = new_run_dir(spark, "adjust_breaks_lookback")
+    return _written(spark, breaks.adjust_breaks_lookback(_snapshot(spark, ev, out), as_of, days), out)
 
 
 def adjust_breaks_per_record(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:

@@ -162,6 +162,12 @@ def excess_breaks(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_D
     return breaks.excess_breaks(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
 
 
+def missed_breaks(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
+                  last_day=defaults.LAST_DAY) -> DataFrame:
+    """Employee-days with over six hours of shifts and no break of ten minutes."""
+    return breaks.missed_breaks(_ended(spark, data_dir, first_day, last_day), first_day, last_day)
+
+
 def break_tier_daily_counts(spark: SparkSession, data_dir: str, first_day=defaults.FIRST_DAY,
                             last_day=defaults.LAST_DAY) -> DataFrame:
     """Flagged employees, deductions and break seconds per day and tier."""
@@ -339,6 +345,11 @@ def merge_work_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.merge_work_intervals(_closed(spark, data_dir, False, INTERVAL_COLUMNS))
 
 
+def missed_rest_periods(spark: SparkSession, data_dir: str, min_rest_h: int = 11) -> DataFrame:
+    """Duties that left their employee without a full rest within 24 hours."""
+    return intervals.missed_rest_periods(_closed(spark, data_dir, shifts_only=True, columns=INTERVAL_COLUMNS), min_rest_h)
+
+
 def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct employees on shift and shift seconds per site and clock hour."""
     return intervals.hourly_staffing(_closed(spark, data_dir, True, INTERVAL_COLUMNS))

@@ -84,6 +84,16 @@ CHANGE_FIELDS: list[tuple[str, T.DataType]] = [
 CHANGE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in CHANGE_FIELDS])
 CHANGE_COLUMNS: list[str] = [n for n, _ in CHANGE_FIELDS]
 
+ADJUSTMENT_CHANGE_SCHEMA = T.StructType([
+    T.StructField("change_id", _LONG),
+    T.StructField("change_ts", _NTZ),
+    T.StructField("rec_id", _LONG),
+    T.StructField("changed_by", _STR),
+    T.StructField("Adjustment", _LONG),
+    T.StructField("Adj_Type", _LONG),
+    T.StructField("Comment", _STR),
+])
+
 
 def schema_problems(actual: T.StructType, expected: T.StructType) -> list[str]:
     """Differences between a file's schema and the expected one.

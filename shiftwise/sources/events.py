@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.schema import (
+    ADJUSTMENT_CHANGE_SCHEMA,
     CHANGE_COLUMNS,
     CHANGE_SCHEMA,
     EMPLOYEE_COLUMNS,
@@ -51,6 +52,11 @@ def read_changes(spark: SparkSession, path: str) -> DataFrame:
     return _checked(spark.read.parquet(path), CHANGE_SCHEMA, CHANGE_COLUMNS, path)
 
 
+def read_adjustment_changes(spark: SparkSession, path: str) -> DataFrame:
+    """The log of writes to the adjustments of events."""
+    return _checked(spark.read.parquet(path), ADJUSTMENT_CHANGE_SCHEMA, ADJUSTMENT_CHANGE_SCHEMA.names, path)
+
+
 def dedupe_events(ev: DataFrame) -> DataFrame:
     """One row per ``rec_id``.
 

@@ -7,7 +7,7 @@ from importlib import resources
 
 import duckdb
 
-TABLES = ("clock_events", "employee_master", "clock_event_changes")
+TABLES = ("clock_events", "employee_master", "clock_event_changes", "adjustment_changes")
 
 
 def reference_sql(name: str) -> str:

@@ -13,7 +13,8 @@ from tests.events import events
 BASE = dt.datetime(2024, 1, 15)
 
 
-def _random_rows(seed: int, n: int = 60):
+def _random_rows(seed: int, unit: float = 1, n: int = 60):
+    """Made-up events; ``unit`` is the number of seconds that times are multiples of."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):
@@ -22,14 +23,14 @@ def _random_rows(seed: int, n: int = 60):
         emp = rng.choice(["E1", "e1", "E2", "E3"])
         rows.append({
             "rec_id": i + 1, "emp_id": emp,
-            "CreatedAt": BASE + dt.timedelta(seconds=start),
-            "UpdatedAt": BASE + dt.timedelta(seconds=start + length),
+            "CreatedAt": BASE + dt.timedelta(seconds=start * unit),
+            "UpdatedAt": BASE + dt.timedelta(seconds=(start + length) * unit),
             "Event_type": rng.choice(["shift", "SHIFT", "aux"]), "Event": "shift",
             "Event_Duration": length,
         })
     # Touching rows and exact repeats of intervals.
     rows.append({**rows[0], "rec_id": 1000, "CreatedAt": rows[0]["UpdatedAt"],
-                 "UpdatedAt": rows[0]["UpdatedAt"] + dt.timedelta(seconds=50)})
+                 "UpdatedAt": rows[0]["UpdatedAt"] + dt.timedelta(seconds=50 * unit)})
     rows.append({**rows[1], "rec_id": 1001})
     return rows
 
@@ -66,19 +67,19 @@ def _brute_periods(rows):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("seed, unit", [(1, 1), (2, 1), (3, 0.007)])
 @pytest.mark.parametrize("bucket", [60, 3600])
-def test_overlaps_match_brute_force(spark, seed, bucket):
-    rows = _random_rows(seed)
+def test_overlaps_match_brute_force(spark, seed, unit, bucket):
+    rows = _random_rows(seed, unit)
     got = {r["rec_id"]: r["n_overlapping"]
            for r in intervals.overlapping_events(events(spark, rows), bucket).collect()}
     assert got == _brute_overlaps(rows)
 
 
-@pytest.mark.parametrize("seed", [4, 5, 6])
+@pytest.mark.parametrize("seed, unit", [(4, 1), (5, 1), (6, 0.007)])
 @pytest.mark.parametrize("bucket", [60, 3600])
-def test_merged_periods_match_brute_force(spark, seed, bucket):
-    rows = _random_rows(seed)
+def test_merged_periods_match_brute_force(spark, seed, unit, bucket):
+    rows = _random_rows(seed, unit)
     got = {(r["emp_id"], r["period_start"], r["period_end"], r["n_events"])
            for r in intervals.merge_work_intervals(events(spark, rows), bucket).collect()}
     assert got == _brute_periods(rows)
