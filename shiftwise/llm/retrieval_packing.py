@@ -15,14 +15,13 @@ Sequences are then numbered by the places of the documents that begin them.
 from __future__ import annotations
 
 import json
-from array import array
 from base64 import b64decode
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +36,8 @@ START_BITS = 20
 END_OF_TEXT = 1
 # Tokens that one task indexes and packs.
 SHARD_TOKENS = 2_000_000
+# Text that is tokenized at once.
+BATCH_BYTES = 8_000_000
 K1, B = 1.2, 0.75
 
 # How the byte-level vocabularies split a text into words.
@@ -45,13 +46,10 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-class WordTokens(dict):
-    """Token ids (two bytes each) of a space and a word, computed once for each word."""
-
-    MOST = 300_000
+class Tokenizer:
+    """Token ids of whole batches of texts; every distinct word of a batch is encoded once."""
 
     def __init__(self, ranks: bytes, added: dict[str, int]):
-        super().__init__()
         pairs = (line.split() for line in ranks.splitlines())
         vocabulary = {b64decode(token): int(rank) for token, rank in pairs}
         if max(*vocabulary.values(), *added.values()) >= 1 << 16:
@@ -59,27 +57,55 @@ class WordTokens(dict):
         self.encoding = tiktoken.Encoding(
             "words", pat_str=WORD_PATTERN, mergeable_ranks=vocabulary, special_tokens=added
         )
-
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= self.MOST:
-            self.clear()
-        # White space before a space can join it in one token: such texts are encoded whole.
-        ends_in_space = not word or word[-1].isspace()
-        self[word] = ids = None if ends_in_space else self.encode(" " + word)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return array("H", self.encoding.encode(text, allowed_special="all")).tobytes()
-
-    def of(self, text: str) -> bytes:
-        """The ids of a text.  A space after a word always begins a new token."""
-        first, *rest = text.split(" ")
-        if not first[-1:].isspace():
-            try:
-                return self.encode(first) + b"".join(map(self.__getitem__, rest))
-            except TypeError:  # a None among the parts
-                pass
-        return self.encode(text)
+        self.begins = np.zeros(1 << 16, bool)
+        self.begins[[rank for token, rank in vocabulary.items() if token[:1] == b" "]] = True
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype(np.uint16)
+
+    def of(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text.
+
+        A space after a word always begins a new token, so words can be encoded
+        apart from each other, each with the space before it.  White space before
+        a space can join it in one token: such texts are encoded whole.
+        """
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().dictionary_encode()
+        words, which = coded.dictionary, coded.indices.to_numpy()
+        firsts = np.r_[0, np.cumsum(split.value_lengths().to_numpy())[:-1]]
+        ending = pc.utf8_slice_codeunits(words, -1).dictionary_encode()
+        joins = np.array([end.isspace() for end in ending.dictionary.to_pylist()], bool)[ending.indices.to_numpy()]
+        empty = pc.equal(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
+        apart = np.flatnonzero(~joins & ~empty)
+        ids = self.encode(pc.binary_join(pa.ListArray.from_arrays([0, len(apart) + 1], pa.concat_arrays(
+            [pa.array([""]), words.take(pa.array(apart))])), " ")[0].as_py())
+        start, length = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        start[apart] = np.flatnonzero(self.begins[ids])
+        length[apart] = np.diff(np.r_[start[apart], len(ids)])
+        # The first word of a text has no space before it.
+        bad = joins[which] | empty[which]
+        bad[firsts] = joins[which[firsts]]
+        bad = np.logical_or.reduceat(bad, firsts)
+        counts = length[which]
+        counts[firsts] = 0
+        ends = np.cumsum(counts)
+        found = ids[np.repeat(start[which] - ends + counts, counts) + np.arange(ends[-1])]
+        begin = ends[firsts].tolist()
+        return [
+            self.encode(texts[i].as_py()) if bad[i] else np.concatenate([self.encode(words[first].as_py()), found[a:b]])
+            for i, (first, a, b) in enumerate(zip(which[firsts].tolist(), begin, [*begin[1:], len(found)]))
+        ]
+
+
+def by_size(texts: pa.Array) -> Iterator[slice]:
+    """Slices of texts of about BATCH_BYTES together, or of single longer ones."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + BATCH_BYTES, "right")))
+        yield slice(first, last)
+        first = last
 
 
 def added_tokens(ranks_file: str) -> dict[str, int]:
@@ -97,17 +123,16 @@ def tokenized(docs: DataFrame, ranks: bytes, added: dict[str, int], id_col: str
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(ranks, added)
-        end = array("H", [END_OF_TEXT]).tobytes()
-        for batch in small(batches):
-            ids = [words.of(text.as_py() or "") + end for text in batch.column(2)]
-            lengths = [len(i) // 2 for i in ids]
-            rarest = [int(np.frombuffer(i, np.uint16).max()) for i in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(lengths, pa.int64()), pa.array(rarest, pa.int32()),
-                 pa.array(ids, pa.binary())],
-                ["doc_id", "place", "n_tokens", "rarest", "ids"],
-            )
+        tokenizer = Tokenizer(ranks, added)
+        for batch in batches:
+            for rows in by_size(batch.column(2)):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                ids = [np.append(found, np.uint16(END_OF_TEXT)) for found in tokenizer.of(pc.fill_null(part.column(2), ""))]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.array([len(i) for i in ids], pa.int64()),
+                     pa.array([int(i.max()) for i in ids], pa.int32()), pa.array([i.tobytes() for i in ids], pa.binary())],
+                    ["doc_id", "place", "n_tokens", "rarest", "ids"],
+                )
 
     place = F.lit(None) if order_col is None else column(order_col)
     return docs.select(
@@ -152,51 +177,69 @@ class Index:
     """An inverted index of one shard with BM25 weights."""
 
     def __init__(self, ids: list[np.ndarray], rarity: np.ndarray, average_tokens: float):
-        self.ids, self.rarity = ids, rarity
+        self.ids = ids
         token, self.documents, times = postings(ids)
         lengths = np.array([len(i) for i in ids], np.float32)
         norm = K1 * (1 - B + B * lengths / average_tokens)
         times = times.astype(np.float32)
         self.weights = rarity[token] * times * np.float32(K1 + 1) / (times + norm[self.documents])
-        self.first = np.searchsorted(token, np.arange((1 << 16) + 1))
+        first = np.searchsorted(token, np.arange((1 << 16) + 1))
+        # The distinct tokens of each document that weigh anything; short keys sort many times as fast.
+        useful = np.flatnonzero(rarity[token] > 0)
+        owners = self.documents[useful].astype(np.uint16 if len(ids) <= 1 << 16 else np.uint32)
+        self.terms = token[useful[np.argsort(owners, kind="stable")]]
+        self.terms_from = np.r_[0, np.cumsum(np.bincount(owners, minlength=len(ids)))].tolist()
         # Weights of common tokens are also kept as whole rows, which add up many times as fast.
-        common = np.flatnonzero((np.diff(self.first) > len(ids) // 4) & (rarity > 0))
-        self.rows = {}
-        for term in common.tolist():
+        common = np.flatnonzero((np.diff(first) > len(ids) // 8) & (rarity > 0))
+        self.rows = np.zeros((len(common), len(ids)), np.float32)
+        self.row_of = np.full(1 << 16, -1)
+        self.row_of[common] = np.arange(len(common))
+        self.first = first.tolist()
+        for term, row in zip(common.tolist(), self.rows):
             found = slice(self.first[term], self.first[term + 1])
-            self.rows[term] = row = np.zeros(len(ids), np.float32)
             row[self.documents[found]] = self.weights[found]
 
-    def similar(self, seed: int) -> np.ndarray:
-        """The documents that share any of the seed's tokens that weigh more than 0, best BM25 score first."""
-        terms = np.unique(self.ids[seed])
-        scores = np.zeros(len(self.ids), np.float32)
-        for term in terms[self.rarity[terms] > 0].tolist():
-            if term in self.rows:
-                scores += self.rows[term]
-            else:
-                found = slice(self.first[term], self.first[term + 1])
-                scores[self.documents[found]] += self.weights[found]
-        matches = np.flatnonzero(scores)
-        return matches[np.argsort(-scores[matches], kind="stable")]
+    def scores(self, seed: int) -> np.ndarray:
+        """The BM25 score of every document for all tokens of the seed."""
+        terms = self.terms[self.terms_from[seed]:self.terms_from[seed + 1]]
+        rows = self.row_of[terms]
+        scores = self.rows[rows[rows >= 0]].sum(axis=0)
+        found = [slice(self.first[term], self.first[term + 1]) for term in terms[rows < 0].tolist()]
+        if found:
+            documents = np.concatenate([self.documents[f] for f in found])
+            weights = np.concatenate([self.weights[f] for f in found])
+            scores += np.bincount(documents, weights, len(scores))
+        return scores
 
 
 def pack(index: Index, size: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """The pieces (document, start, length, sequence, offset) of one shard, sequence by sequence."""
-    free = [True] * len(index.ids)
-    unused = iter(range(len(free)))
-    matches: Iterator[int] | None = None  # of the document that began the sequence
-    sequence = offset = 0
-    while (document := next((d for d in chain(matches or (), unused) if free[d]), None)) is not None:
+    """The pieces (document, start, length, sequence, offset) of one shard, sequence by sequence.
+
+    Each sequence takes the unused documents that are most like the one that
+    began it, and when none has anything in common with it, the next unused one.
+    """
+    free = np.ones(len(index.ids), bool)
+    following = sequence = offset = 0
+    scores: np.ndarray | None = None  # for the document that began the sequence
+    while True:
+        document = int(scores.argmax()) if scores is not None else 0
+        if scores is None or scores[document] <= 0:
+            while following < len(free) and not free[following]:
+                following += 1
+            if following == len(free):
+                return
+            document = following
         free[document], start = False, 0
+        if scores is not None:
+            scores[document] = 0
         while rest := len(index.ids[document]) - start:
             length = min(rest, size - offset)
             yield document, start, length, sequence, offset
             start, offset = start + length, offset + length
             if offset == size:
-                sequence, offset, matches = sequence + 1, 0, None
-        if offset and matches is None:
-            matches = iter(index.similar(document).tolist())
+                sequence, offset, scores = sequence + 1, 0, None
+        if offset and scores is None:
+            scores = index.scores(document) * free
 
 
 def packed(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",

@@ -4,12 +4,14 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from shiftwise.llm import mixing
 from shiftwise.llm import retrieval_packing as packing
 from shiftwise.llm.queries import vocabulary_file
+from shiftwise.llm.storage import save
 from tests.llm.helpers import ODD_TEXTS, clashing, documents, prose
 
 
@@ -28,10 +30,19 @@ SPACED = [
 
 def test_word_by_word_ids_equal_those_of_the_whole_text(encode):
     with open(vocabulary_file(), "rb") as file:
-        words = packing.WordTokens(file.read(), packing.added_tokens(vocabulary_file()))
-    words.MOST = 5  # forgets words all the time
-    for text in SPACED + [t for t in ODD_TEXTS if t and len(t) < 1000] + [" ".join(SPACED)]:
-        assert np.frombuffer(words.of(text), np.uint16).tolist() == encode(text), repr(text)
+        tokenizer = packing.Tokenizer(file.read(), packing.added_tokens(vocabulary_file()))
+    texts = SPACED + [t or "" for t in ODD_TEXTS if len(t or "") < 1000] + [" ".join(SPACED)]
+    together = tokenizer.of(pa.array(texts))
+    for text, ids in zip(texts, together, strict=True):
+        assert ids.tolist() == tokenizer.of(pa.array([text]))[0].tolist() == encode(text), repr(text)
+
+
+def test_batches_of_texts_hold_every_text_once(monkeypatch):
+    monkeypatch.setattr(packing, "BATCH_BYTES", 10)
+    texts = pa.array(["", "123456789", "12", None, "", "x" * 25, "é" * 5, None])
+    slices = list(packing.by_size(texts))
+    assert [i for s in slices for i in range(s.start, s.stop)] == list(range(len(texts)))
+    assert all(s.stop - s.start == 1 or sum(len((t.as_py() or "").encode()) for t in texts[s]) <= 10 for s in slices)
 
 
 def test_every_token_is_in_exactly_one_piece(spark, encode, monkeypatch):
@@ -82,8 +93,8 @@ def test_bm25_scores_rank_by_shared_rare_tokens():
         return total
 
     lists = [i.tolist() for i in ids]
-    expected = sorted((d for d in range(4) if score(lists[0], lists[d])), key=lambda d: -score(lists[0], lists[d]))
-    assert index.similar(0).tolist() == expected
+    scores = index.scores(0)
+    assert scores.tolist() == pytest.approx([score(lists[0], other) for other in lists])
 
 
 def test_common_tokens_of_a_long_seed_count():
@@ -94,7 +105,7 @@ def test_common_tokens_of_a_long_seed_count():
     rarity = np.ones(1 << 16, np.float32)
     rarity[2000:2100] = 9
     index = packing.Index([seed, *others, shared], rarity, 20)
-    assert index.similar(0).tolist() == [0, 11]
+    assert np.flatnonzero(index.scores(0)).tolist() == [0, 11]
 
 
 def test_empty_table(spark):
@@ -107,7 +118,8 @@ def test_sequences_follow_the_mixed_order_of_sources(spark, monkeypatch):
     rows = [(i, prose(i, 700), "small" if i % 5 == 0 else "large") for i in range(100)]
     docs = documents(spark, rows)
     weights = mixing.listed_weights({"small": 1, "large": 2})
-    mixed = mixing.numbered(docs, "source", weights, "place", block_rows=1).localCheckpoint()
+    mixed = mixing.numbered(docs, "source", weights, "place", block_rows=1)
+    mixed = save(mixed, "mixed")
     pieces = packing.packed(mixed, vocabulary_file(), order_col="place").collect()
     first = {p.sequence_id: p.doc_id for p in pieces if p.offset == 0}
     assert len(first) == sum(p.offset == 0 for p in pieces) >= 100
