@@ -1,6 +1,6 @@
 """Packing documents into training sequences, related documents together.
 
-Documents are tokenized and dealt into shards by their rarest token, so that
+Documents are tokenized and dealt into shards by topic and rarest token, so that
 texts on the same subject tend to meet.  Each shard has an inverted index with
 BM25 weights, whose document frequencies cover the whole corpus.  A sequence
 begins with a seed document; the index returns the documents most like it that
@@ -18,6 +18,7 @@ import json
 from base64 import b64decode
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from shiftwise.llm.batches import small
 from shiftwise.llm.storage import save
@@ -38,6 +40,9 @@ END_OF_TEXT = 1
 SHARD_TOKENS = 2_000_000
 # Text that is tokenized at once.
 BATCH_BYTES = 8_000_000
+# Topics that documents are sorted by, and the sample they are fitted to.
+TOPICS = 16
+FIT_DOCUMENTS, FIT_TOKENS = 2_000, 5_000
 K1, B = 1.2, 0.75
 
 # How the byte-level vocabularies split a text into words.
@@ -173,6 +178,54 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
     return frequencies
 
 
+class Topics(NamedTuple):
+    """Centres of documents with like common tokens, such as those of one language."""
+
+    column: np.ndarray  # of each token, -1 for rare ones
+    rarity: np.ndarray
+    centres: np.ndarray
+
+    def points(self, ids: list[np.ndarray]) -> np.ndarray:
+        """Each document's direction: how much each common token counts in it."""
+        token, document, times = postings(ids)
+        common = self.column[token] >= 0
+        token, document, times = token[common], document[common], times[common]
+        points = np.zeros((len(ids), self.column.max() + 1), np.float32)
+        points[document, self.column[token]] = self.rarity[token] * times / (times + K1)
+        return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
+
+    def of(self, ids: list[np.ndarray]) -> np.ndarray:
+        return (self.points(ids) @ self.centres.T).argmax(axis=1)
+
+    @staticmethod
+    def fit(ids: list[np.ndarray], rarity: np.ndarray, common: np.ndarray) -> Topics:
+        """TOPICS centres by k-means, numbered so that like ones follow each other."""
+        column = np.full(1 << 16, -1)
+        column[common] = np.arange(len(common))
+        topics = Topics(column, rarity, np.zeros((1, len(common)), np.float32))
+        if len(ids) < 2 or not len(common):
+            return topics
+        points = topics.points(ids)
+        centres = points[:TOPICS].copy()
+        for _ in range(15):
+            nearest = (points @ centres.T).argmax(axis=1)
+            for i in np.unique(nearest):
+                centres[i] = points[nearest == i].mean(axis=0)
+            centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+        line = np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False)[0][:, 0]
+        return topics._replace(centres=centres[np.argsort(line)])
+
+
+def find_topics(tokens: DataFrame, rarity: np.ndarray, frequencies: np.ndarray, n: int) -> Topics:
+    """Topics fitted to about FIT_DOCUMENTS documents, up to FIT_TOKENS tokens of each."""
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * min(1, FIT_DOCUMENTS / max(1, n)))
+    sample = tokens.filter(chosen).select(F.substring("ids", 1, 2 * FIT_TOKENS)).collect()
+    ids = [np.frombuffer(part, np.uint16) for part in sorted(row[0] for row in sample)]
+    # Tokens that one document in fifty has, and not most.
+    common = np.flatnonzero((frequencies > n / 50) & (rarity > 0))
+    return Topics.fit(ids, rarity, common)
+
+
 class Index:
     """An inverted index of one shard with BM25 weights."""
 
@@ -287,20 +340,36 @@ def packed(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
         })
 
     # Twice as many partitions as shards: few get more than two.
-    shards = _sharded(tokens).repartition(2 * (total // SHARD_TOKENS + 1), "shard")
+    topics = find_topics(tokens, rarity, frequencies, n)
+    shards = _sharded(tokens, topics).repartition(2 * (total // SHARD_TOKENS + 1), "shard")
     return shards.groupBy("shard").applyInArrow(pack_shard, PIECE_SCHEMA)
 
 
-def _sharded(tokens: DataFrame) -> DataFrame:
-    """doc_id, ids and shard: about SHARD_TOKENS tokens of documents with like rarest tokens.
+def _by_subject(tokens: DataFrame, topics: Topics, *kept: str) -> DataFrame:
+    """The columns ``kept`` and ``subject``: documents with like common and rare tokens have like ones."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
+            topic = topics.of([np.frombuffer(i.as_py(), np.uint16) for i in batch["ids"]])
+            subject = topic << 12 | batch["rarest"].to_numpy() >> 4
+            yield batch.select(kept).append_column("subject", pa.array(subject, pa.int32()))
+
+    schema = tokens.select(*kept).schema.add("subject", IntegerType())
+    return tokens.select(*dict.fromkeys([*kept, "rarest", "ids"])).mapInArrow(each, schema)
+
+
+def _sharded(tokens: DataFrame, topics: Topics) -> DataFrame:
+    """doc_id, place, ids and shard: about SHARD_TOKENS tokens of documents on like subjects.
 
-    All tokens are laid out in the order of their document's rarest token, and
-    at random among equal ones, and cut into shards.  So a token that is the
-    rarest of very many documents is spread over several shards.
+    All tokens are laid out in the order of their document's subject, and at
+    random within one, and cut into shards.  So a subject that very many
+    documents have is spread over several shards.
     """
-    sizes = tokens.groupBy("rarest").agg(F.sum("n_tokens").alias("size"))
-    before = F.sum("size").over(Window.orderBy("rarest")) - F.col("size")
-    layout = F.broadcast(sizes.withColumn("before", before))  # at most one row for each token of the vocabulary
+    sizes = _by_subject(tokens, topics, "n_tokens").groupBy("subject").agg(F.sum("n_tokens").alias("size"))
+    before = F.sum("size").over(Window.orderBy("subject")) - F.col("size")
+    layout = F.broadcast(sizes.withColumn("before", before))  # at most TOPICS * 4096 rows
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     place = F.col("before") + F.col("size") * chance
-    return tokens.join(layout, "rarest").select("doc_id", "place", "ids", F.floor(place / SHARD_TOKENS).alias("shard"))
+    return _by_subject(tokens, topics, "doc_id", "place", "ids").join(layout, "subject").select(
+        "doc_id", "place", "ids", F.floor(place / SHARD_TOKENS).alias("shard")
+    )

@@ -6,9 +6,10 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shiftwise.llm import mixing
+from shiftwise.llm import mixing, queries
 from shiftwise.llm import retrieval_packing as packing
 from shiftwise.llm.queries import vocabulary_file
 from shiftwise.llm.storage import save
@@ -108,6 +109,28 @@ def test_common_tokens_of_a_long_seed_count():
     assert np.flatnonzero(index.scores(0)).tolist() == [0, 11]
 
 
+def test_shards_hold_like_documents(spark, monkeypatch):
+    """More of a document's ten best neighbours are in its shard than a share by chance."""
+    docs = queries.read(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "documents")
+    file = vocabulary_file()
+    with open(file, "rb") as ranks:
+        tokens = save(packing.tokenized(docs, ranks.read(), packing.added_tokens(file)), "tokens")
+    n, total = tokens.count(), tokens.agg(F.sum("n_tokens")).first()[0]
+    frequencies = packing.document_frequencies(tokens)
+    rarity = np.maximum(0, np.log((n - frequencies + 0.5) / (frequencies + 0.5))).astype(np.float32)
+    topics = packing.find_topics(tokens, rarity, frequencies, n)
+    rows = packing._sharded(tokens, topics).collect()
+    shards = np.array([row.shard for row in rows])
+    index = packing.Index([np.frombuffer(row.ids, np.uint16) for row in rows], rarity, total / n)
+    found = []
+    for seed in range(0, n, 50):
+        scores = index.scores(seed)
+        scores[seed] = -1
+        found.append((shards[np.argsort(-scores)[:10]] == shards[seed]).mean())
+    chance = (np.bincount(shards) / n) ** 2
+    assert np.mean(found) > 0.45 > 2 * chance.sum()
+
+
 def test_empty_table(spark):
     assert packing.packed(documents(spark, []), vocabulary_file()).count() == 0
 
