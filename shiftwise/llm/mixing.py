@@ -159,7 +159,11 @@ def mix_report(docs: DataFrame, source_col: str, weight: Column, id_col: str = "
 
 def numbered(docs: DataFrame, source_col: str, weight: Column, place_col: str, id_col: str = "doc_id",
              block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """All documents with their place in the mixed order as the column ``place_col``; no two share one."""
+    """All documents with their place in the mixed order as the column ``place_col``; no two share one.
+
+    A column of this name that the documents already have is replaced.
+    """
+    docs = docs.drop(place_col)
     place = F.col("turn") * block_rows + F.col("place")
     return interleaved(docs, source_col, weight, id_col, block_rows).select("row.*", place.alias(place_col))
 

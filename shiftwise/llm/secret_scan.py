@@ -65,17 +65,28 @@ def secrets(text: str) -> Iterator[tuple[str, int, int]]:
 
 # Escapes of escapes, such as %2541 or \\u005cu0041, are resolved at once.
 PERCENT = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
-UNICODE = re.compile(r"\\(?:u005[Cc])*u([0-9A-Fa-f]{4})")
-ESCAPES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+|(?:\\(?:u005[Cc])*u[0-9A-Fa-f]{4})+")
+# \u0070, \u{70} and \U00000070 all stand for p.
+UNICODE = re.compile(r"\\(?:u005[Cc])*(?:u([0-9A-Fa-f]{4})|u\{0*([0-9A-Fa-f]{1,6})\}|U([0-9A-Fa-f]{8}))")
+ESCAPES = re.compile(
+    r"(?:%(?:25)*[0-9A-Fa-f]{2})+|(?:\\(?:u005[Cc])*(?:u[0-9A-Fa-f]{4}|u\{0*[0-9A-Fa-f]{1,6}\}|U[0-9A-Fa-f]{8}))+"
+)
 # Base64 may be wrapped; its line breaks may be escaped and its lines indented.
+# Its slashes may be escaped too, as JSON writers do.
 LINE_BREAK = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*")
 BASE64_RUN = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{LINE_BREAK.pattern}[A-Za-z0-9+/_-]+)*")
+SLASHED_RUN = re.compile(rf"(?:[A-Za-z0-9+/_-]|\\/){{16,}}(?:{LINE_BREAK.pattern}(?:[A-Za-z0-9+/_-]|\\/)+)*")
+LEFT_OUT = re.compile(rf"{LINE_BREAK.pattern}|\\(?=/)")
 URL_SAFE = {ord("-"): "+", ord("_"): "/"}
 
 
 def _resolved(run: str) -> str:
-    code, encoding = (PERCENT, "utf-8") if run[0] == "%" else (UNICODE, "utf-16-be")
-    return bytes.fromhex("".join(code.findall(run))).decode(encoding, "replace")
+    if run[0] == "%":
+        return bytes.fromhex("".join(PERCENT.findall(run))).decode("utf-8", "replace")
+    units = []
+    for unit, *points in UNICODE.findall(run):
+        point = int("".join(points) or "0", 16)
+        units.append(bytes.fromhex(unit) or chr(min(point, 0x10FFFF)).encode("utf-16-be", "surrogatepass"))
+    return b"".join(units).decode("utf-16-be", "replace")
 
 
 def _unescaped(text: str) -> Layer | None:
@@ -182,11 +193,11 @@ END = object()
 
 def unwrapped(text: str) -> Iterator[Layer | None]:
     """The layers directly inside a text; None for a part that can't be opened whole."""
-    if ("%" in text or "\\u" in text) and (layer := _unescaped(text)):
+    if ("%" in text or "\\u" in text or "\\U" in text) and (layer := _unescaped(text)):
         yield layer
-    for run in BASE64_RUN.finditer(text):
+    for run in (SLASHED_RUN if "\\/" in text else BASE64_RUN).finditer(text):
         lines, firsts, at, length = [], [], run.start(), 0
-        for line_end, next_line in [*(b.span() for b in LINE_BREAK.finditer(text, *run.span())), (run.end(), 0)]:
+        for line_end, next_line in [*(b.span() for b in LEFT_OUT.finditer(text, *run.span())), (run.end(), 0)]:
             lines.append((at, line_end))
             firsts.append(length)
             at, length = next_line, length + line_end - at

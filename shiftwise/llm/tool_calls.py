@@ -29,17 +29,22 @@ TYPES = {
 
 
 def steps(calls: DataFrame) -> DataFrame:
-    """conv_id, call_id, step and circular of the calls that wait for others.
+    """conv_id, call_id, step and circular of calls that their turns alone don't put in order.
 
-    ``step`` is the length of the longest chain of calls before this one.
-    ``circular`` calls wait for themselves, directly or through others, or for
-    calls that do.
+    Most conversations only use results from before: their turns are in order
+    as they are, however long their chains.  In the others, ``step`` is the length
+    of the longest chain of calls before this one; ``circular`` calls wait for
+    themselves, directly or through others, or for calls that do.
     """
-    needs = calls.select(
-        "conv_id", "call_id", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("need")
+    found = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1)))
+    needs = calls.select("conv_id", "call_id", "turn", found.alias("need"))
+    known = calls.groupBy("conv_id", F.col("call_id").alias("need")).agg(F.max("turn").alias("needed_turn"))
+    links = save(needs.join(known, ["conv_id", "need"]), "call-links")
+    in_order = F.coalesce(F.col("needed_turn") < F.col("turn"), F.lit(False))
+    tangled = links.filter(~in_order).select("conv_id").distinct()
+    waiting = save(
+        links.join(tangled, "conv_id", "left_semi").select("conv_id", "call_id", "need").distinct(), "waiting-calls"
     )
-    known = calls.select("conv_id", F.col("call_id").alias("need"))
-    waiting = save(needs.join(known, ["conv_id", "need"], "left_semi").distinct(), "waiting-calls")
     left, rounds = waiting.count(), []
     # Each round lets go of the links to calls that no longer wait, so a call
     # stays for as many rounds as its longest chain has calls.
@@ -92,6 +97,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     tools, missing results and arguments that are no JSON object are errors;
     results that no call asked for are left out.
     """
+    calls = calls.select("conv_id", "turn", "call_id", "name", "arguments")
     first = results.groupBy("conv_id", "call_id").agg(F.min_by("content", F.struct("turn", "content")).alias("result"))
     # Parsing to a variant orders the keys of all objects.
     parsed = calls.withColumn("parsed", F.try_parse_json("arguments")).withColumn(

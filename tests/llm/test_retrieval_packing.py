@@ -111,6 +111,7 @@ def test_common_tokens_of_a_long_seed_count():
 
 def test_shards_hold_like_documents(spark, monkeypatch):
     """More of a document's ten best neighbours are in its shard than a share by chance."""
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 2_000_000)  # six shards
     docs = queries.read(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "documents")
     file = vocabulary_file()
     with open(file, "rb") as ranks:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftwise.llm.tool_calls import link_tool_calls
 
@@ -61,3 +63,39 @@ def test_messages_and_errors(spark, tools):
 
 def test_no_calls(spark, tools):
     assert linked(spark, tools, [], [(1, 1, "a", "x")]) == {}
+
+
+def longest_chains(needs):
+    """Steps of calls (None if circular) from {call: calls it needs}, by following every chain."""
+    def step(call, path):
+        if call in path:
+            return None
+        before = [step(need, [*path, call]) for need in needs[call]]
+        return None if None in before else max(before, default=-1) + 1
+    return {call: step(call, []) for call in needs}
+
+
+def test_steps_equal_the_longest_chains(spark, tools):
+    rng = random.Random(4)
+    calls, wanted = [], {}
+    for conv in range(30):
+        needs = {i: rng.sample(range(7), rng.choice([0, 0, 1, 2])) for i in range(7)}
+        calls += [(conv, i, str(i), "say", json.dumps({"text": "".join(f"${{{n}}}" for n in needs[i])})) for i in needs]
+        if any(n >= i for i in needs for n in needs[i]):
+            wanted |= {(conv, i): step for i, step in longest_chains(needs).items()}
+        else:  # in order as they are
+            wanted |= {(conv, i): 0 for i in needs}
+    found = linked(spark, tools, calls, [(c[0], 9, c[2], "ok") for c in calls])
+    circular = {key for key, r in found.items() if r.errors == ["circular reference"]}
+    assert circular == {key for key, step in wanted.items() if step is None}
+    assert {key: r.step for key, r in found.items() if key not in circular} == {k: s for k, s in wanted.items() if s is not None}
+
+
+def test_long_chains_and_clashing_columns(spark, tools):
+    chain = [(1, i, str(i), "say", json.dumps({"text": f"${{{i - 1}}}"})) for i in range(300)]
+    calls = spark.createDataFrame(chain, "conv_id long, turn long, call_id string, name string, arguments string")
+    extra = {name: F.lit(1) for name in ("result", "parameters", "step", "circular", "parsed", "given", "content")}
+    results = calls.select("conv_id", "turn", "call_id", F.lit("ok").alias("content")).withColumn("step", F.lit(2))
+    found = link_tool_calls(calls.withColumns(extra), results, tools.withColumn("result", F.lit(3))).collect()
+    order = [r.turn for r in sorted(found, key=lambda r: (r.step, r.turn))]
+    assert order == list(range(300)) and not any(r.errors for r in found)
