@@ -163,10 +163,13 @@ def state_as_of(questions: DataFrame, ch: DataFrame) -> DataFrame:
         .withColumn("answer", F.max("change_id").over(so_far)).filter("asked")
         .select(F.col("rec_id").alias("asked_id"), F.col("at").alias("asked_at"), F.col("answer").alias("change_id"))
     )
-    images = ch.dropDuplicates(["change_id"])
+    images = ch.dropDuplicates(["change_id"]).withColumnRenamed("change_id", "position")
+    # Answers without a change would all meet in one task: a hash spreads them.
+    key = F.coalesce("change_id", F.xxhash64("asked_id", "asked_at"))
+    found = (key == F.col("position")) & F.col("change_id").isNotNull()
     state = F.when(F.col("change_id").isNull(), "absent").when(F.col("op") == "delete", "deleted").otherwise("present")
     payload = [F.when(F.col("state") == "present", F.col(c)).alias(c) for c in EVENT_COLUMNS if c != "rec_id"]
-    return answers.join(images, "change_id", "left").withColumn("state", state).select(
+    return answers.join(images, found, "left").withColumn("state", state).select(
         "asked_at", "state", "change_id", F.col("asked_id").alias("rec_id"), *payload
     )
 
