@@ -23,18 +23,50 @@ from shiftwise.llm.storage import save
 from shiftwise.llm.text import column
 
 BLOCK_ROWS = 16
-# Turns in a period, about: the precision of weights that are shares.
-TURNS = 200
+# Turns that a source has in a period on average: the precision of weights that are shares.
+TURNS_PER_SOURCE = 20
+
+# The kind and block of each turn, from the columns kinds (quota, members) and
+# length.  Turns are gathered in runs, as each array that grows is copied.
+# An aggregate over a single value only names that value, to use it twice.
+NO_TURNS = "CAST(array() AS array<struct<kind: int, nth: bigint>>)"
+TURN_RUN = 500
+EARLIEST_DEADLINES = f"""
+    aggregate(
+      sequence(0L, (length - 1) div {TURN_RUN}),
+      named_struct('done', transform(kinds, k -> 0L), 'turns', {NO_TURNS}),
+      (past, run) -> aggregate(
+        array(aggregate(
+          sequence(run * {TURN_RUN}, least(length, (run + 1) * {TURN_RUN}) - 1),
+          named_struct('done', past.done, 'turns', {NO_TURNS}),
+          (state, turn) -> aggregate(
+            array(array_min(transform(kinds, (k, i) ->
+              CASE WHEN state.done[i] < k.quota * k.members
+                    AND state.done[i] * length div (k.quota * k.members) <= turn
+                   THEN struct(((state.done[i] + 1) * length + k.quota * k.members - 1)
+                               div (k.quota * k.members) AS deadline, i AS kind) END))),
+            state,
+            (s, next) -> named_struct(
+              'done', transform(s.done, (d, i) -> IF(i = next.kind, d + 1, d)),
+              'turns', concat(s.turns, array(named_struct('kind', next.kind, 'nth', s.done[next.kind]))))))),
+        past,
+        (p, added) -> named_struct('done', added.done, 'turns', concat(p.turns, added.turns)))
+    ).turns"""
 
 
 def share_weights(exponent: float) -> Column:
     """Weights by size: a source's turns are proportional to rows ** exponent.
 
     1 keeps the sources' own shares; smaller exponents favour small sources.
+    An average source gets ``TURNS_PER_SOURCE`` turns and each at least one, so
+    rounding moves no more than a share of 1 / TURNS_PER_SOURCE of all turns.
+    Weights have two significant digits, so many sources share few weights.
     """
     scaled = F.pow(F.col("rows").cast("double"), F.lit(exponent))
-    total = F.sum(scaled).over(Window.partitionBy(F.lit(0)))  # one row for each source
-    return F.greatest(F.lit(1), F.round(TURNS * scaled / total)).cast("long")
+    average = F.avg(scaled).over(Window.partitionBy(F.lit(0)))  # one row for each source
+    turns = F.greatest(F.lit(1.0), TURNS_PER_SOURCE * scaled / average)
+    digit = F.greatest(F.lit(1.0), F.pow(F.lit(10.0), F.floor(F.log10(turns)) - 1))
+    return (F.round(turns / digit) * digit).cast("long")
 
 
 def listed_weights(weights: Mapping[str, int], other: int = 1) -> Column:
@@ -45,51 +77,65 @@ def listed_weights(weights: Mapping[str, int], other: int = 1) -> Column:
     return weight.cast("long")
 
 
-def turn_pattern(sources: DataFrame) -> DataFrame:
-    """Which block of which source has each turn of a period.
+def last_at_most(starts: list[int], value: str) -> str:
+    """SQL for the position, from 0, of the last of the ascending ``starts`` that is at most ``value``."""
+    listed = f"array({', '.join(f'{s}L' for s in starts)})"
+    halvings = len(starts).bit_length()
+    return f"""aggregate(sequence(1, {halvings}), struct(0 AS low, {len(starts)} AS high),
+        (s, step) -> IF(s.high - s.low <= 1, s,
+                        IF({listed}[shiftright(s.low + s.high, 1)] <= {value},
+                           struct(shiftright(s.low + s.high, 1) AS low, s.high AS high),
+                           struct(s.low AS low, shiftright(s.low + s.high, 1) AS high)))).low"""
 
-    ``sources`` has a row per source: source, weight, blocks.  Periods are alike
-    until a source ends, so there is one pattern for each span of like periods,
-    at most two per source.  Returns first_period, source, nth (block in the
-    period) and turn (of the pattern's first period), length (turns per period).
+
+def like_periods(sources: DataFrame) -> list[int]:
+    """First periods of the spans in which all periods are alike: at most two per source, and period 0."""
+    ends = sources.selectExpr(
+        "explode(array(0L, blocks div weight, (blocks + weight - 1) div weight)) AS first_period"
+    )
+    return [r.first_period for r in ends.distinct().orderBy("first_period").collect()] or [0]
+
+
+def turn_pattern(sources: DataFrame, spans: list[int]) -> DataFrame:
+    """Which block of which source has each turn of a period, for each span of like periods.
+
+    ``sources`` has a row per source: source, weight, blocks.  Sources with as
+    many turns in the period take turns among themselves; the earliest deadline
+    only decides between such groups.  A group stays within a block of its
+    share, so with k members each of them stays within a block of its own.
+    Returns first_period, source, nth (block in the period) and turn (of the
+    span's first period), length (turns per period).
     """
-    return (
-        sources.selectExpr("sort_array(collect_list(struct(source, weight, blocks))) AS sources")
-        .selectExpr(
-            "sources",
-            """explode(array_distinct(flatten(transform(sources, s ->
-                 array(0L, s.blocks div s.weight, (s.blocks + s.weight - 1) div s.weight))))) AS first_period""",
-        )
-        .selectExpr(
-            "sources",
-            "first_period",
-            "transform(sources, s -> greatest(0L, least(s.weight, s.blocks - first_period * s.weight))) AS quota",
-            "aggregate(sources, 0L, (sum, s) -> sum + least(s.blocks, first_period * s.weight)) AS start",
-        )
-        .withColumn("length", F.expr("aggregate(quota, 0L, (sum, q) -> sum + q)"))
-        .filter("length > 0")
-        .selectExpr(
-            "sources", "first_period", "start", "length",
-            # The inner aggregate only names the chosen block, to use it twice.
-            """posexplode(aggregate(
-                 sequence(0L, length - 1),
-                 named_struct('done', transform(quota, q -> 0L),
-                              'turns', CAST(array() AS array<struct<source: int, nth: bigint>>)),
-                 (state, turn) -> aggregate(
-                   array(array_min(transform(quota, (q, i) ->
-                     CASE WHEN state.done[i] < q AND state.done[i] * length div q <= turn
-                          THEN struct(((state.done[i] + 1) * length + q - 1) div q AS deadline, i AS source) END))),
-                   state,
-                   (s, next) -> named_struct(
-                     'done', transform(s.done, (d, i) -> IF(i = next.source, d + 1, d)),
-                     'turns', concat(s.turns, array(named_struct('source', next.source,
-                                                                 'nth', s.done[next.source])))))
-               ).turns) AS (turn, block)""",
-        )
+    quotas = sources.selectExpr(
+        "source", "weight", "blocks",
+        f"explode(slice(array({', '.join(f'{s}L' for s in spans)}), 1, "
+        f"1 + {last_at_most(spans, '((blocks - 1) div weight)')})) AS first_period",
+    ).withColumn("quota", F.expr("least(weight, blocks - first_period * weight)"))
+    members = quotas.select(
+        "first_period", "quota", "source",
+        (F.row_number().over(Window.partitionBy("first_period", "quota").orderBy("source")) - 1).alias("member"),
+    )
+    in_order = Window.partitionBy(F.lit(0)).orderBy("first_period")  # one row for each span
+    periods = (
+        quotas.groupBy("first_period", "quota").agg(F.count(F.lit(1)).alias("members"))
+        .groupBy("first_period")
+        .agg(F.sort_array(F.collect_list(F.struct("quota", "members"))).alias("kinds"),
+             F.sum(F.col("quota") * F.col("members")).alias("length"))
+        .withColumn("turns", F.col("length") * (F.lead("first_period").over(in_order) - F.col("first_period")))
+        .withColumn("start", F.coalesce(
+            F.sum("turns").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    )
+    turns = (
+        periods.repartition("first_period")
+        .selectExpr("first_period", "kinds", "start", "length",
+                    f"posexplode({EARLIEST_DEADLINES}) AS (turn, block)")
         .selectExpr(
-            "first_period", "sources[block.source].source AS source", "block.nth AS nth", "start + turn AS turn", "length"
+            "first_period", "kinds[block.kind].quota AS quota", "start + turn AS turn", "length",
+            "block.nth % kinds[block.kind].members AS member", "block.nth div kinds[block.kind].members AS nth",
         )
     )
+    return turns.join(members, ["first_period", "quota", "member"]).select(
+        "first_period", "source", "nth", "turn", "length")
 
 
 def interleaved(docs: DataFrame, source_col: str, weight: Column, order_col: str,
@@ -117,8 +163,8 @@ def interleaved(docs: DataFrame, source_col: str, weight: Column, order_col: str
         .withColumn("blocks", F.expr(f"(rows + {block_rows - 1}) div {block_rows}")),
         "sources",
     )
-    pattern = save(turn_pattern(sources), "turn-pattern")
-    spans = pattern.agg(F.sort_array(F.collect_set("first_period")).alias("spans")).first()  # two per source
+    spans = like_periods(sources)
+    pattern = save(turn_pattern(sources, spans), "turn-pattern")
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = save(
         sizes.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
@@ -133,8 +179,7 @@ def interleaved(docs: DataFrame, source_col: str, weight: Column, order_col: str
         .withColumn("rank", F.col("rank") + F.col("offset"))
         .withColumn("block", F.expr(f"rank div {block_rows}"))
         .withColumn("period", F.expr("block div weight"))
-        .withColumn("span", F.array_max(F.filter(
-            F.array(*[F.lit(s).cast("long") for s in (spans.spans or [0])]), lambda s: s <= F.col("period"))))
+        .withColumn("span", F.expr(f"array({', '.join(f'{s}L' for s in spans)})[{last_at_most(spans, 'period')}]"))
         .select("source", "row", "block", "period", "span", F.expr("block % weight AS nth_block"),
                 F.expr(f"rank % {block_rows} AS place"))
     )

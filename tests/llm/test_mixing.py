@@ -28,6 +28,51 @@ def test_every_source_stays_within_a_block_of_its_share(spark, sizes, weights):
         assert all(abs(done[s] - turn * weights.get(s, 1) / total) < 1 for s in sizes)
 
 
+def earliest_deadline_first(sizes: dict[str, int], weights: dict[str, int]) -> list[str]:
+    """A plain scheduler of one-row blocks, period by period."""
+    left, order = dict(sizes), []
+    while any(left.values()):
+        quota = {s: min(left[s], weights[s]) for s in sizes if left[s]}
+        length, done = sum(quota.values()), dict.fromkeys(quota, 0)
+        for turn in range(length):
+            free = [s for s in quota if done[s] < quota[s] and done[s] * length // quota[s] <= turn]
+            source = min(free, key=lambda s: (-(-(done[s] + 1) * length // quota[s]), quota[s]))
+            done[source] += 1
+            order.append(source)
+        for s in quota:
+            left[s] -= quota[s]
+    return order
+
+
+def test_the_earliest_deadline_comes_first(spark):
+    # No two sources ever have equally many turns in a period.
+    sizes, weights = {"a": 1300, "b": 211, "c": 12, "d": 150}, {"a": 601, "b": 60, "c": 2, "d": 23}
+    rows = [(i, "", s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    found = mixing.interleaved(
+        documents(spark, rows), "source", mixing.listed_weights(weights), "doc_id", block_rows=1).collect()
+    assert [r.source for r in sorted(found, key=lambda r: r.turn)] == earliest_deadline_first(sizes, weights)
+
+
+def test_a_large_source_keeps_its_weight_beside_a_thousand_small_ones(spark):
+    sources = spark.range(1001).selectExpr(
+        "CAST(id AS string) AS source", "IF(id = 0, 500000L, 1000L) AS rows").withColumn(
+        "weight", mixing.share_weights(0.5)).withColumn("blocks", F.expr("(rows + 15) div 16"))
+    weights = {r.source: r.weight for r in sources.collect()}
+    assert weights["0"] / weights["1"] == pytest.approx(500**0.5, rel=0.05)
+    spans = mixing.like_periods(sources)
+    turns = mixing.turn_pattern(sources, spans).filter("first_period = 0").orderBy("turn").collect()
+    total = sum(weights.values())
+    assert [r.turn for r in turns] == list(range(total))
+    done = dict.fromkeys(weights, 0)
+    for turn in turns:
+        share = weights[turn.source] / total
+        # A source is furthest from its share just before and after its turns.
+        assert abs(done[turn.source] - turn.turn * share) < 1
+        done[turn.source] += 1
+        assert abs(done[turn.source] - (turn.turn + 1) * share) < 1
+    assert done == weights
+
+
 def test_blocks_are_whole_and_rows_keep_their_columns(spark):
     rows = [(i, "t", [None, "a", "b"][i % 3] if i < 60 else "a") for i in range(200)] + [(7, "t", "a"), (None, None, None)]
     docs = clashing(documents(spark, rows))
