@@ -5,5 +5,6 @@ updates and id numbering, ``breaks`` daily totals and break adjustments,
 ``durations`` the calculators, ``rollover`` the midnight rollover,
 ``employees`` the employee dimension and checks against it, ``reports``
 ledger and approximate summaries, ``intervals`` per-employee interval
-analytics, ``changes`` the change log and value audits.
+analytics, ``staffing`` forecasts and rolling head counts,
+``changes`` the change log and value audits.
 """

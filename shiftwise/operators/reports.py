@@ -63,6 +63,27 @@ def campaign_daily_ledger(ev: DataFrame) -> DataFrame:
     )
 
 
+def labour_cost_subtotals(ev: DataFrame) -> DataFrame:
+    """Billing and payroll seconds by site, campaign and team, with the subtotals
+    of every combination of the three and the grand total.
+
+    ``by_site``, ``by_campaign`` and ``by_team`` say which columns a row is a total
+    for; the others are NULL, as are columns that have no stored value.
+    """
+    bill = F.coalesce("std_bill_dur", F.lit(0)) + F.coalesce("grav_bill_duration", F.lit(0))
+    pay = F.coalesce("std_payroll_dur", F.lit(0)) + F.coalesce("grav_payroll_dur", F.lit(0))
+    keys = {"by_site": "Site_Location", "by_campaign": "Campaign_Name", "by_team": "Team"}
+    # The finest totals first: only these few rows are repeated for the subtotals.
+    finest = ev.groupBy(*keys.values()).agg(
+        F.sum(bill).alias("bill"), F.sum(pay).alias("pay"), F.count(F.lit(1)).alias("n"))
+    return finest.cube(*keys.values()).agg(
+        *[(F.grouping(column) == 0).alias(name) for name, column in keys.items()],
+        F.sum("bill").cast("bigint").alias("bill_s"),
+        F.sum("pay").cast("bigint").alias("payroll_s"),
+        F.sum("n").cast("bigint").alias("n_events"),
+    )
+
+
 def monthly_payroll_totals(ev: DataFrame) -> DataFrame:
     """Payroll seconds per employee and calendar month of the event start."""
     uncalculated = F.when(

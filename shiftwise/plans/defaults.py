@@ -16,3 +16,4 @@ LOOKBACK_DAYS = 7
 MAX_LAG_SECONDS = 3600
 PERIOD_FIRST_DAY = "2025-04-01"
 PERIOD_LAST_DAY = "2025-04-15"
+FORECAST_FIRST_DAY = "2025-04-14"
