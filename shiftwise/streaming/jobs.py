@@ -159,7 +159,9 @@ def _run_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
                 max_files: int | None, policy: Policy) -> DataFrame | None:
     """Run the totals stream; return the current totals (latest batch per group)."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_versions(_total_rows(batch, batch_id, policy), target, TOTAL_KEY, "batch_id", "work_date")
+        # Each day's rows go to one task, so a batch writes one file a day, not one for every task and day.
+        rows = _total_rows(batch, batch_id, policy).repartition("work_date")
+        append_versions(rows, target, TOTAL_KEY, "batch_id", "work_date")
 
     _run(_totals(_source(spark, source, EVENT_SCHEMA, max_files)), checkpoint, on_batch, mode="update")
     schema = _total_rows(_totals(spark.createDataFrame([], EVENT_SCHEMA)), 0, policy).schema
