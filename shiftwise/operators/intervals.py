@@ -61,8 +61,9 @@ def _prefix(marks: DataFrame, values: dict[str, tuple[str, bool, str]], bucket:
     """
     agg_fn = {"sum": F.sum, "max": F.max}
     hows = {col: how for col, _, how in values.values()}
-    seconds = marks.groupBy("k", "t").agg(*[agg_fn[how](col).alias(col) for col, how in hows.items()])
-    seconds = seconds.withColumn("_b", F.expr(f"t div {bucket}"))
+    # One shuffle by employee and bucket serves this step, the windows and the bucket totals.
+    dealt = marks.select("k", "t", F.expr(f"t div {bucket}").alias("_b"), *hows).repartition("k", "_b")
+    seconds = dealt.groupBy("k", "_b", "t").agg(*[agg_fn[how](col).alias(col) for col, how in hows.items()])
     inner = Window.partitionBy("k", "_b").orderBy("t")
     within = seconds.select(
         "k", "_b", "t",
@@ -123,8 +124,8 @@ def _periods(rows: DataFrame, bucket: int) -> DataFrame:
     """The maximal periods that the closed intervals [s, e] of each k cover:
     k, period (start), end, n (intervals) and the lowest emp_id, if ``rows`` has one.
 
-    A start s opens a period when no interval that started earlier is still
-    running at s, i.e. #(b.start < s) - #(b.end < s) = 0.  Every interval then
+    A start s opens a period when all intervals that started earlier have ended
+    before s, so only starts need to be put in order.  Every interval then
     belongs to the latest period start at or before its own start.
     """
     names = [F.min("emp_id").alias("emp_id")] if "emp_id" in rows.columns else []
@@ -132,10 +133,8 @@ def _periods(rows: DataFrame, bucket: int) -> DataFrame:
     starts = rows.groupBy("k", F.col("s").alias("t")).agg(
         F.max("e").alias("end"), F.count(F.lit(1)).alias("n"), *names
     ).checkpoint()
-    running = _prefix(_start_and_end_marks(rows), {"started": ("is_s", False, "sum"),
-                                                   "ended": ("is_e", False, "sum")}, bucket)
-    opens = F.when(F.col("started") == F.col("ended"), F.col("t"))
-    opened = starts.select("k", "t").join(running, ["k", "t"]).select("k", "t", opens.alias("start"))
+    reached = _prefix(starts, {"reached": ("end", False, "max")}, bucket)
+    opened = reached.select("k", "t", F.when(F.coalesce(F.col("reached") < F.col("t"), F.lit(True)), F.col("t")).alias("start"))
     owner = _prefix(opened, {"period": ("start", True, "max")}, bucket)
     return starts.join(owner, ["k", "t"]).groupBy("k", "period").agg(
         F.max("end").alias("end"), F.sum("n").alias("n"), *names
@@ -211,7 +210,7 @@ def activities_outside_shifts(ev: DataFrame, bucket_seconds: int = 3600) -> Data
     ).checkpoint()
     shifts = rows.filter("shift").select("k", "s", F.coalesce("e", F.lit(_STILL_OPEN)).alias("e")).filter("e > s")
     activities = rows.filter("NOT shift AND e > s")
-    periods = _periods(shifts, bucket_seconds)
+    periods = _periods(shifts, bucket_seconds).checkpoint()
     nothing = F.lit(None).cast("bigint")
     marks = periods.select(
         "k", F.col("period").alias("t"), (F.col("end") - F.col("period")).alias("length"), "end"

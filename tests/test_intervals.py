@@ -112,3 +112,10 @@ def test_shift_outliers_use_the_lower_median(spark):
                  "UpdatedAt": BASE + dt.timedelta(seconds=9), "Event_Duration": 9})
     got = {(r["rec_id"], r["median_s"]) for r in intervals.shift_length_outliers(events(spark, rows)).collect()}
     assert got == {(1, 300), (5, 300), (6, 300)}
+
+
+def test_merging_periods_puts_only_starts_in_order(spark):
+    rows = spark.range(50).selectExpr("string(id % 3) AS k", "id AS s", "id + 5 AS e")
+    plan = intervals._periods(rows, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" not in plan  # no marks for the ends
+    assert plan.count("Exchange") <= 14
