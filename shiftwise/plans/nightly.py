@@ -7,7 +7,8 @@ folder, and returns the written table read back.
 
 ``run_daily`` chains the three steps on one saved snapshot of the input;
 ``backfill_daily_runs`` replays it day by day, saving every day so that a
-stopped backfill resumes after the last completed day.
+stopped backfill resumes after the last completed day.  A day changes few start
+dates, so only those are written; the others stay in the folders of earlier days.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftwise.functions.columns import on_days
 from shiftwise.operators import breaks, durations, payroll, rollover
@@ -23,7 +25,15 @@ from shiftwise.plans import defaults
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.session import find_paths, new_run_dir
 from shiftwise.sources.events import clustered_events, read_employees, read_events, table_path
-from shiftwise.sources.sinks import read_saved_events, read_table, save_events, save_table
+from shiftwise.sources.sinks import (
+    NO_DATE,
+    event_partitions,
+    read_event_partitions,
+    read_saved_events,
+    read_table,
+    save_events,
+    save_table,
+)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -48,9 +58,10 @@ def _saved(df: DataFrame, path: str) -> DataFrame:
 # plan, so a job of several steps writes the whole table once. ------------------
 
 
-def _roll_over(ev: DataFrame, emp: DataFrame, out_dir: str, as_of, policy: Policy) -> DataFrame:
-    save_table(rollover.rollover_report(ev, emp), f"{out_dir}/rollover_report")
-    return rollover.roll_over_shifts(ev, emp, as_of, policy)
+def _roll_over(ev: DataFrame, emp: DataFrame, out_dir: str, as_of, policy: Policy,
+               table: DataFrame | None = None) -> DataFrame:
+    save_table(rollover.rollover_report(ev if table is None else table, emp), f"{out_dir}/rollover_report")
+    return rollover.roll_over_shifts(ev, emp, as_of, policy, table=table)
 
 
 def _adjust(ev: DataFrame, out_dir: str, as_of, policy: Policy) -> DataFrame:
@@ -81,22 +92,39 @@ def daily_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: str,
     if take_snapshot:
         ev = _snapshot(spark, ev, out_dir)
         emp = _saved(emp, f"{out_dir}/employees")
-    rolled = _roll_over(ev, emp, out_dir, as_of, policy)
+    return _written(spark, _night(ev, emp, out_dir, as_of, policy), out_dir)
+
+
+def _night(ev: DataFrame, emp: DataFrame, out_dir: str, as_of, policy: Policy,
+           table: DataFrame | None = None) -> DataFrame:
+    rolled = _roll_over(ev, emp, out_dir, as_of, policy, table)
     adjusted = _adjust(rolled, out_dir, as_of, policy)
-    return _written(spark, _calculate(adjusted, out_dir, as_of, policy), out_dir)
+    return _calculate(adjusted, out_dir, as_of, policy)
+
+
+def _dates_to_write(ev: DataFrame, as_of, policy: Policy) -> set[str]:
+    """Start dates of all rows that the night's steps read or change, and the
+    new day, which gets the continued shifts."""
+    to_close = F.col("UpdatedAt").isNull() & F.col("emp_id").isNotNull()
+    to_adjust = on_days("UpdatedAt", breaks.previous_day(as_of))
+    worked = ev.filter(to_close | to_adjust | durations.pending_condition(as_of, policy))
+    dates = worked.select(F.to_date("CreatedAt").cast("string")).distinct().collect()
+    return {day or NO_DATE for (day,) in dates} | {breaks.run_date(as_of).isoformat()}
 
 
 def backfill_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: str,
                  first_day, last_day, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Replay the nightly job for each day from ``first_day`` to ``last_day``.
 
-    Day d runs at d 00:05:00 on the table saved by day d - 1 and saves its
-    result under ``out_dir/day=<d>``.  Rerunning with the same ``out_dir`` skips
-    the days whose events table is complete and continues from the last one.
+    Day d runs at d 00:05:00 on the table as day d - 1 left it and saves, under
+    ``out_dir/day=<d>``, every start date in which it can change a row.  The table
+    after a day consists of the latest folder of each start date.  Rerunning with
+    the same ``out_dir`` skips the days whose events are complete and continues
+    from the last one.
     """
     first = _dt.date.fromisoformat(str(first_day))
     last = _dt.date.fromisoformat(str(last_day))
-    day = first
+    day, folders = first, {}
     while day <= last:
         # A fresh folder per attempt: a half-written earlier attempt is
         # never read or overwritten.
@@ -106,13 +134,21 @@ def backfill_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: st
             run_dir = min(done).removesuffix("/events/_SUCCESS")
         else:
             run_dir = f"{attempts}{uuid.uuid4().hex[:12]}"
-            daily_job(spark, ev, emp, run_dir, f"{day.isoformat()} 00:05:00", policy,
-                      take_snapshot=day == first)
-        ev = read_saved_events(spark, f"{run_dir}/events")
+            if day == first:
+                _snapshot(spark, ev, run_dir)
+                save_table(emp, f"{run_dir}/employees")
         if day == first:
+            folders = event_partitions(spark, f"{run_dir}/snapshot")
             emp = read_table(spark, f"{run_dir}/employees", like=emp)
+        if not done:
+            as_of = f"{day.isoformat()} 00:05:00"
+            ev = read_event_partitions(spark, [*folders.values()])
+            dates = _dates_to_write(ev, as_of, policy)
+            part = read_event_partitions(spark, [folder for date, folder in folders.items() if date in dates])
+            save_events(_night(part, emp, run_dir, as_of, policy, table=ev), f"{run_dir}/events", clustered=False)
+        folders |= event_partitions(spark, f"{run_dir}/events")
         day += _dt.timedelta(days=1)
-    return ev
+    return read_event_partitions(spark, [*folders.values()]) if first <= last else ev
 
 
 # Jobs over a table folder ---------------------------------------------------

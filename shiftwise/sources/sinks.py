@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftwise.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from shiftwise.session import find_paths
 
 START_DATE = "start_date"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows without one
 PARTITIONED_EVENT_SCHEMA = T.StructType(
     EVENT_SCHEMA.fields + [T.StructField(START_DATE, T.DateType(), True)]
 )
@@ -46,6 +48,18 @@ def read_saved_events(spark: SparkSession, path: str, keep_start_date: bool = Fa
     return df.select(*(EVENT_COLUMNS + ([START_DATE] if keep_start_date else [])))
 
 
+def event_partitions(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folders of a table written by ``save_events``, by their start date."""
+    return {found.rpartition("=")[2]: found for found in find_paths(spark, f"{path}/{START_DATE}=*")}
+
+
+def read_event_partitions(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Read start dates, of one or several tables, as one events table."""
+    if not folders:
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    return spark.read.schema(EVENT_SCHEMA).parquet(*folders)
+
+
 def save_table(df: DataFrame, path: str) -> None:
     """Write a small result table (a report or a list) as Parquet."""
     df.write.mode("errorifexists").parquet(path)

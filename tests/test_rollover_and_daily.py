@@ -247,3 +247,14 @@ def test_backfill_ignores_a_half_written_day(spark, two_nights):
     changed = emp.withColumn("Team", F.lit("Changed since"))
     resumed = backfill_job(spark, ev.limit(0), changed, base, "2024-01-16", "2024-01-17")
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_backfill_writes_only_the_dates_a_day_changes(spark):
+    old = closed(1, "E1", "2024-01-02 09:00:00", "2024-01-02 10:00:00", 3600)
+    ev = events(spark, [old, closed(2, "E1", "2024-01-15 09:00:00", "2024-01-15 10:00:00", 3600)])
+    emp = employees(spark, [("E1", "Care", "Orion", "C1", "Harbor", "agent")])
+    base = f"{work_dir(spark)}/tests-{uuid.uuid4().hex[:8]}"
+    got = backfill_job(spark, ev, emp, base, "2024-01-16", "2024-01-17")
+    assert sorted(r.rec_id for r in got.collect()) == [1, 2]
+    assert find_paths(spark, f"{base}/day=*/attempt-*/events/start_date=2024-01-15")
+    assert not find_paths(spark, f"{base}/day=*/attempt-*/events/start_date=2024-01-02")
