@@ -44,10 +44,24 @@ def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
     return reader.parquet(path)
 
 
-def _run(stream, checkpoint: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Run a query until all available input is processed."""
+def _run(stream, checkpoint: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append",
+         partitions: int | None = None) -> None:
+    """Run a query until all available input is processed.
+
+    Every micro-batch saves the state of every shuffle partition, changed or
+    not.  ``partitions`` sets their number (default: the session's) when the
+    checkpoint is new; an existing one keeps its own.
+    """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
+    writer = writer.foreachBatch(on_batch).trigger(availableNow=True)
+    conf, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(setting)
+    conf.set(setting, str(partitions or usual))
+    try:
+        query = writer.start()  # takes its own copy of the session's settings
+    finally:
+        conf.set(setting, usual)
+    query.awaitTermination()
 
 
 # Change-log streams ----------------------------------------------------------
@@ -156,22 +170,24 @@ def _total_rows(batch: DataFrame, batch_id: int, policy: Policy) -> DataFrame:
 
 
 def _run_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
-                max_files: int | None, policy: Policy) -> DataFrame | None:
+                max_files: int | None, policy: Policy, partitions: int | None) -> DataFrame | None:
     """Run the totals stream; return the current totals (latest batch per group)."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Each day's rows go to one task, so a batch writes one file a day, not one for every task and day.
         rows = _total_rows(batch, batch_id, policy).repartition("work_date")
         append_versions(rows, target, TOTAL_KEY, "batch_id", "work_date")
 
-    _run(_totals(_source(spark, source, EVENT_SCHEMA, max_files)), checkpoint, on_batch, mode="update")
+    _run(_totals(_source(spark, source, EVENT_SCHEMA, max_files)), checkpoint, on_batch, mode="update",
+         partitions=partitions)
     schema = _total_rows(_totals(spark.createDataFrame([], EVENT_SCHEMA)), 0, policy).schema
     return current_versions(spark, target, TOTAL_KEY, "batch_id", schema)
 
 
 def stream_daily_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        max_files: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                        max_files: int | None = None, policy: Policy = DEFAULT_POLICY,
+                        partitions: int | None = None) -> DataFrame:
     """Running shift and break totals per employee and end date."""
-    current = _run_totals(spark, source, target, checkpoint, max_files, policy)
+    current = _run_totals(spark, source, target, checkpoint, max_files, policy, partitions)
     if current is None:
         return spark.createDataFrame(
             [], "emp_id string, work_date date, shift_s bigint, break_s bigint, n_rows bigint")
@@ -179,9 +195,10 @@ def stream_daily_totals(spark: SparkSession, source: str, target: str, checkpoin
 
 
 def stream_excess_breaks(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         max_files: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                         max_files: int | None = None, policy: Policy = DEFAULT_POLICY,
+                         partitions: int | None = None) -> DataFrame:
     """Employee-days currently over their break allowance."""
-    current = _run_totals(spark, source, target, checkpoint, max_files, policy)
+    current = _run_totals(spark, source, target, checkpoint, max_files, policy, partitions)
     cols = ["emp_id", "work_date", "shift_s", "break_s", "tier", "allowance_s", "adjustment_s"]
     if current is None:
         return spark.createDataFrame(
