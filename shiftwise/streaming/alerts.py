@@ -76,7 +76,7 @@ def _announce(spark: SparkSession, overdue: DataFrame, target: str) -> None:
 
 def stream_overdue_shifts(spark: SparkSession, source: str, target: str, checkpoint: str,
                           max_files: int | None = None, grace_s: int = GRACE_SECONDS,
-                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                          policy: Policy = DEFAULT_POLICY, partitions: int | None = None) -> DataFrame:
     """Read what has landed in ``source``, update the alert log under ``target``,
     and return the alerts that stand: rec_id, emp_id, CreatedAt, due_at.
 
@@ -89,7 +89,7 @@ def stream_overdue_shifts(spark: SparkSession, source: str, target: str, checkpo
         append_versions(_watched(batch, batch_id), watched, ["rec_id"], "batch_id", ROW_BUCKET)
 
     changes = _record_changes(_source(spark, source, CHANGE_SCHEMA, max_files), grace_s, policy)
-    _run(changes, checkpoint, on_batch, mode="update")
+    _run(changes, checkpoint, on_batch, mode="update", partitions=partitions)
     nothing = _watched(_record_changes(spark.createDataFrame([], CHANGE_SCHEMA), grace_s, policy), 0)
     current = current_versions(spark, watched, ["rec_id"], "batch_id", nothing.schema)
     current = nothing if current is None else current
