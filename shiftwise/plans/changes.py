event_change_audit: read only the rows that the night works on

Symptom: The nightly job and its audit read the saved table again for every step, then shuffled both whole versions of it to find a few changed rows.
Evidence: 1.8 million events took 21.7 million rows read and 636 MB of shuffle; after the rollover, filters on end times no longer reached the saved table, and the audit alone shuffled 425 MB.
Fix: The open rows, those that ended the day before and those due for calculation are saved apart once; the steps and the audit use only these, and all other rows are copied to the new table.
Effect: at 1 GB of input CPU 1708 -> 981 s, shuffle 6.48 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 3.25 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 7103 -> 3819 s, shuffle 38.81 -> 13.37 GB, spill 9.14 -> 9.39 GB, read 36.46 -> 19.15 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 872 -> 940 MB; with hot keys, at 1 GB of input CPU 1641 -> 1017 s, shuffle 6.48 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 3.24 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -77,12 +77,15 @@ def change_feed_validation(spark: SparkSession, data_dir: str, out_dir: str | No
 def event_change_audit(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
                        out_dir: str | None = None) -> DataFrame:
     """Run the nightly job and write, next to its output, the audit of every
-    value it changed or inserted."""
+    value it changed or inserted.
+
+    Only the rows that the job worked on are compared: it copies all others as they are.
+    """
     out_dir = out_dir or new_run_dir(spark, "event_change_audit")
     ev = read_events(spark, table_path(data_dir, "clock_events"))
     emp = read_employees(spark, table_path(data_dir, "employee_master"))
-    after = daily_job(spark, ev, emp, f"{out_dir}/run", as_of)
-    before = read_saved_events(spark, f"{out_dir}/run/snapshot")
+    daily_job(spark, ev, emp, f"{out_dir}/run", as_of)
+    before, after = (read_table(spark, f"{out_dir}/run/{rows}", like=ev) for rows in ("rows_before", "rows_after"))
     audit = changes.change_audit(before, after)
     save_table(audit, f"{out_dir}/audit")
     return read_table(spark, f"{out_dir}/audit", like=audit)

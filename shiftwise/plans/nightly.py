@@ -5,7 +5,8 @@ Each job reads a table folder (``clock_events.parquet`` and
 table and its report into a fresh run folder under the session's shared work
 folder, and returns the written table read back.
 
-``run_daily`` chains the three steps on one saved snapshot of the input;
+``run_daily`` chains the three steps on one saved snapshot of the input.  The steps
+get only the rows that a night works on; all others are copied to the new table.
 ``backfill_daily_runs`` replays it day by day, saving every day so that a
 stopped backfill resumes after the last completed day.  A day changes few start
 dates, so only those are written; the others stay in the folders of earlier days.
@@ -16,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.functions.columns import on_days
@@ -59,8 +60,8 @@ def _saved(df: DataFrame, path: str) -> DataFrame:
 
 
 def _roll_over(ev: DataFrame, emp: DataFrame, out_dir: str, as_of, policy: Policy,
-               table: DataFrame | None = None) -> DataFrame:
-    save_table(rollover.rollover_report(ev if table is None else table, emp), f"{out_dir}/rollover_report")
+               table: DataFrame | None = None, reported: DataFrame | None = None) -> DataFrame:
+    save_table(rollover.rollover_report(ev if reported is None else reported, emp), f"{out_dir}/rollover_report")
     return rollover.roll_over_shifts(ev, emp, as_of, policy, table=table)
 
 
@@ -75,6 +76,10 @@ def _calculate(ev: DataFrame, out_dir: str, as_of, policy: Policy) -> DataFrame:
     return durations.calculate_durations(ev, as_of, policy)
 
 
+def _adjust_and_calculate(ev: DataFrame, out_dir: str, as_of, policy: Policy) -> DataFrame:
+    return _calculate(_adjust(ev, out_dir, as_of, policy), out_dir, as_of, policy)
+
+
 def _written(spark: SparkSession, ev: DataFrame, out_dir: str) -> DataFrame:
     """Write the job's events table last: a complete one means a complete run."""
     save_events(ev, f"{out_dir}/events", clustered=False)
@@ -88,18 +93,25 @@ def daily_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: str,
     Events and employees are first saved as a snapshot, so all three steps
     see the same rows even when the source changes while the job runs.  Pass
     ``take_snapshot=False`` when both are already saved, immutable tables.
+
+    The rows that the steps work on are also saved apart, as they were
+    (``rows_before``) and as they are now, with the new shifts (``rows_after``).
     """
     if take_snapshot:
         ev = _snapshot(spark, ev, out_dir)
         emp = _saved(emp, f"{out_dir}/employees")
-    return _written(spark, _night(ev, emp, out_dir, as_of, policy), out_dir)
+    works_on = _works_on(as_of, policy)
+    before = _saved(ev.filter(works_on), f"{out_dir}/rows_before")
+    rolled = _saved(_roll_over(before, emp, out_dir, as_of, policy, table=ev), f"{out_dir}/rows_rolled_over")
+    after = _saved(_adjust_and_calculate(rolled, out_dir, as_of, policy), f"{out_dir}/rows_after")
+    return _written(spark, ev.filter(~works_on).unionByName(after), out_dir)
 
 
-def _night(ev: DataFrame, emp: DataFrame, out_dir: str, as_of, policy: Policy,
-           table: DataFrame | None = None) -> DataFrame:
-    rolled = _roll_over(ev, emp, out_dir, as_of, policy, table)
-    adjusted = _adjust(rolled, out_dir, as_of, policy)
-    return _calculate(adjusted, out_dir, as_of, policy)
+def _works_on(as_of, policy: Policy) -> Column:
+    """Rows that a step of the night reads or changes: open ones, those that ended
+    the day before and those whose durations are due."""
+    ended = on_days("UpdatedAt", breaks.previous_day(as_of))
+    return F.coalesce(F.col("UpdatedAt").isNull() | ended | durations.pending_condition(as_of, policy), F.lit(False))
 
 
 def _dates_to_write(ev: DataFrame, as_of, policy: Policy) -> set[str]:
@@ -145,7 +157,8 @@ def backfill_job(spark: SparkSession, ev: DataFrame, emp: DataFrame, out_dir: st
             ev = read_event_partitions(spark, [*folders.values()])
             dates = _dates_to_write(ev, as_of, policy)
             part = read_event_partitions(spark, [folder for date, folder in folders.items() if date in dates])
-            save_events(_night(part, emp, run_dir, as_of, policy, table=ev), f"{run_dir}/events", clustered=False)
+            rolled = _roll_over(part, emp, run_dir, as_of, policy, table=ev, reported=ev)
+            save_events(_adjust_and_calculate(rolled, run_dir, as_of, policy), f"{run_dir}/events", clustered=False)
         folders |= event_partitions(spark, f"{run_dir}/events")
         day += _dt.timedelta(days=1)
     return read_event_partitions(spark, [*folders.values()]) if first <= last else ev

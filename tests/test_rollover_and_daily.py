@@ -9,8 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftwise.operators import breaks, durations, intervals, rollover, selection
+from shiftwise.operators.changes import change_audit
+from shiftwise.plans.changes import event_change_audit
 from shiftwise.plans.nightly import backfill_job, daily_job
 from shiftwise.session import find_paths, work_dir
+from shiftwise.sources.sinks import read_saved_events
 from tests.events import by_id, closed, employees, events, ts
 
 AS_OF = "2024-01-16 00:05:00"
@@ -186,6 +189,31 @@ def _compose(ev, emp, as_of):
     return durations.calculate_durations(step, as_of)
 
 
+def test_night_and_its_audit_handle_only_the_rows_worked_on(spark):
+    base = f"{work_dir(spark)}/tests-{uuid.uuid4().hex[:8]}"
+    flags = {"Billable": "TRUE", "Payable": "TRUE"}
+    rows = [
+        _open(1, "E1", "2024-01-02 16:00:00"),
+        _open(2, None, "2024-01-03 16:00:00"),
+        closed(3, "E1", "2024-01-14 09:00:00", "2024-01-14 14:00:00", 18000, Event_type="shift", **flags),
+        closed(4, "e2", "2024-01-15 09:00:00", "2024-01-15 14:00:00", 18000, Event_type="shift"),
+        closed(5, "E2", "2024-01-15 10:00:00", "2024-01-15 10:20:00", 1200, Event="Break"),
+        closed(6, "E2", "2024-01-02 09:00:00", "2024-01-02 10:00:00", 3600, **flags),
+        {**closed(7, None, "2024-01-02 09:00:00", "2024-01-02 10:00:00", None), "CreatedAt": None},
+        {**_open(8, "E3", "2024-01-02 09:00:00"), "CreatedAt": None},
+    ]
+    ev = events(spark, rows + rows[:6])
+    ev.write.parquet(f"{base}/clock_events.parquet")
+    emp = employees(spark, [("E1", "Care", "Orion", "C1", "Harbor", "agent")])
+    emp.write.parquet(f"{base}/employee_master.parquet")
+    audit = event_change_audit(spark, base, AS_OF, out_dir=f"{base}/out")
+    once, after = events(spark, rows), read_saved_events(spark, f"{base}/out/run/events")
+    assert sorted(map(str, after.collect())) == sorted(map(str, _compose(once, emp, AS_OF).collect()))
+    assert sorted(map(str, audit.collect())) == sorted(map(str, change_audit(once, after).collect()))
+    worked_on = {r.rec_id for r in spark.read.parquet(f"{base}/out/run/rows_before").collect()}
+    assert worked_on == {1, 2, 3, 4, 5, 8}
+
+
 def _table_inputs(spark, folder):
     from shiftwise.plans import tables
     return tables.events(spark, folder), tables.employee_master(spark, folder)
