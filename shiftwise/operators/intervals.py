@@ -62,7 +62,11 @@ def _prefix(marks: DataFrame, values: dict[str, tuple[str, bool, str]], bucket:
     agg_fn = {"sum": F.sum, "max": F.max}
     hows = {col: how for col, _, how in values.values()}
     # One shuffle by employee and bucket serves this step, the windows and the bucket totals.
-    dealt = marks.select("k", "t", F.expr(f"t div {bucket}").alias("_b"), *hows).repartition("k", "_b")
+    # The join below would push a different null check under each of its sides, and each would
+    # then shuffle for itself; with both checks here, they share it.
+    dealt = marks.select("k", "t", F.expr(f"t div {bucket}").alias("_b"), *hows).filter(
+        "k IS NOT NULL AND _b IS NOT NULL"
+    ).repartition("k", "_b")
     seconds = dealt.groupBy("k", "_b", "t").agg(*[agg_fn[how](col).alias(col) for col, how in hows.items()])
     inner = Window.partitionBy("k", "_b").orderBy("t")
     within = seconds.select(
@@ -195,37 +199,46 @@ def missed_rest_periods(ev: DataFrame, min_rest_h: int = 11, bucket_seconds: int
 _STILL_OPEN = 1 << 40
 
 
+def _covered_until(periods: DataFrame, times: DataFrame, bucket: int) -> DataFrame:
+    """For each k and t of ``times``: ``covered``, the seconds that the periods of k
+    cover before t, and ``last_end``, the end of the last one begun by t.
+
+    The covered time is the length of all periods begun, less what the last of
+    them has after t.
+    """
+    marks = periods.select(
+        "k", F.col("period").alias("t"), (F.col("end") - F.col("period")).alias("length"), "end"
+    ).unionByName(times, allowMissingColumns=True)
+    begun = _prefix(marks, {"length_begun": ("length", True, "sum"), "last_end": ("end", True, "max")}, bucket)
+    ahead = F.greatest(F.lit(0), F.coalesce(F.col("last_end") - F.col("t"), F.lit(0)))
+    return begun.select("k", "t", (F.col("length_begun") - ahead).alias("covered"), "last_end").checkpoint()
+
+
 def activities_outside_shifts(ev: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Closed breaks and other activities that no shift of the employee fully
     covers, with the number of seconds left uncovered.
 
-    Shifts are first merged into periods.  The time covered up to t is the
-    length of all periods begun by t, less what the last of them has after t;
-    an activity's covered time is the difference between its end and its start.
-    An open shift covers everything from its start on.
+    Shifts are first merged into periods.  Most activities end within the period
+    in which they start, and are left out as soon as that is known.  For the others,
+    the covered time is the difference between what is covered up to their end and
+    up to their start.  An open shift covers everything from its start on.
     """
     rows = ev.filter(F.col("emp_id").isNotNull() & F.col("CreatedAt").isNotNull()).select(
         "rec_id", "emp_id", "Event", "CreatedAt", "UpdatedAt", emp_key().alias("k"), is_shift().alias("shift"),
         epoch_seconds("CreatedAt").alias("s"), epoch_seconds("UpdatedAt").alias("e"),
     ).checkpoint()
     shifts = rows.filter("shift").select("k", "s", F.coalesce("e", F.lit(_STILL_OPEN)).alias("e")).filter("e > s")
-    activities = rows.filter("NOT shift AND e > s")
+    activities = rows.filter("NOT shift AND e > s").drop("shift")
     periods = _periods(shifts, bucket_seconds).checkpoint()
-    nothing = F.lit(None).cast("bigint")
-    marks = periods.select(
-        "k", F.col("period").alias("t"), (F.col("end") - F.col("period")).alias("length"), "end"
+    at_start = _covered_until(periods, activities.select("k", F.col("s").alias("t")), bucket_seconds)
+    leaving = (
+        activities.join(at_start.withColumnsRenamed({"t": "s", "covered": "covered_to_start"}), ["k", "s"])
+        .filter("last_end IS NULL OR e > last_end").drop("last_end").checkpoint()
     )
-    for at in ("s", "e"):
-        marks = marks.unionByName(
-            activities.select("k", F.col(at).alias("t"), nothing.alias("length"), nothing.alias("end"))
-        )
-    begun = _prefix(marks, {"length_begun": ("length", True, "sum"), "last_end": ("end", True, "max")}, bucket_seconds)
-    ahead = F.greatest(F.lit(0), F.coalesce(F.col("last_end") - F.col("t"), F.lit(0)))
-    covered = begun.select("k", "t", (F.col("length_begun") - ahead).alias("covered")).checkpoint()
-    uncovered = F.col("e") - F.col("s") - (F.col("covered_to_end") - F.col("covered_to_start"))
+    at_end = _covered_until(periods, leaving.select("k", F.col("e").alias("t")), bucket_seconds)
+    uncovered = F.col("e") - F.col("s") - (F.col("covered") - F.col("covered_to_start"))
     return (
-        activities.join(covered.select("k", F.col("t").alias("s"), F.col("covered").alias("covered_to_start")), ["k", "s"])
-        .join(covered.select("k", F.col("t").alias("e"), F.col("covered").alias("covered_to_end")), ["k", "e"])
+        leaving.join(at_end.withColumnRenamed("t", "e"), ["k", "e"])
         .select("rec_id", "emp_id", "Event", "CreatedAt", "UpdatedAt", uncovered.cast("bigint").alias("uncovered_s"))
         .filter("uncovered_s > 0")
     )

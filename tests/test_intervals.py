@@ -119,3 +119,12 @@ def test_merging_periods_puts_only_starts_in_order(spark):
     plan = intervals._periods(rows, 10)._jdf.queryExecution().executedPlan().toString()
     assert "Union" not in plan  # no marks for the ends
     assert plan.count("Exchange") <= 14
+
+
+def test_marks_are_shuffled_once_for_windows_and_totals(spark):
+    rows = [("E1", 5, 1), ("E1", 70, 2), ("E2", 6, 4), (None, 6, 4)]
+    marks = spark.createDataFrame(rows, "k string, t bigint, v bigint").checkpoint()
+    totals = intervals._prefix(marks, {"so_far": ("v", True, "sum")}, 60)
+    assert sorted(map(tuple, totals.collect())) == [("E1", 5, 1), ("E1", 70, 3), ("E2", 6, 4)]
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan.partition("== Initial Plan ==")[0]
